@@ -1,0 +1,25 @@
+"""Reference SQL for DuckDB stating what each job returns, used to test the Spark jobs.
+
+``model.sql`` holds the model as one CTE chain over the raw tables; each ``<job>.sql`` file is
+the final part of one job's query and is appended to that chain.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_MODEL = "model.sql"
+
+
+def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and p.name != _MODEL)
+
+
+def reference_sql(name: str) -> str:
+    """Complete DuckDB query for job ``name`` over views ``customers``,
+    ``subscription_events`` and ``usage_events``."""
+    root = resources.files(__name__)
+    body = (root / f"{name}.sql").read_text()
+    return (root / _MODEL).read_text().rstrip() + "\n" + body

@@ -1,0 +1,4 @@
+SELECT churn_reason, count(*)::BIGINT AS n_customers,
+       count(*)::DOUBLE / (SELECT count(*) FROM lifecycle WHERE is_churned) AS share,
+       avg(lifetime_months) AS avg_lifetime_months
+FROM lifecycle WHERE is_churned GROUP BY 1

@@ -1,0 +1,3 @@
+SELECT customer_id, acquisition_channel, current_plan, risk_segment, latest_health_score,
+       latest_logins_slope_3m, company_size_employees, months_since_last_active
+FROM dimension WHERE NOT is_churned AND latest_health_score IS NOT NULL

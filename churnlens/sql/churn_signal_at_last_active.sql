@@ -1,0 +1,18 @@
+, fin AS (
+    SELECT customer_id, max(usage_month) AS final_month FROM scored
+    WHERE is_churned AND monthly_logins > 0
+      AND usage_month <= date_trunc('month', churn_date)::DATE
+    GROUP BY 1
+), pop AS (
+    SELECT s.customer_id, bool_or(coalesce(s.logins_slope_3m < 0, FALSE)) AS neg,
+           bool_or(coalesce(s.health_score < 50, FALSE)) AS low
+    FROM scored s JOIN fin ON s.customer_id = fin.customer_id
+         AND s.usage_month = fin.final_month
+    GROUP BY 1
+)
+SELECT count(*)::BIGINT AS n_customers,
+       CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE neg) / count(*) * 10.0)
+                                   / 10.0 END AS pct_negative_slope,
+       CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE low) / count(*) * 10.0)
+                                   / 10.0 END AS pct_health_below_50
+FROM pop

@@ -1,0 +1,12 @@
+, km AS (SELECT lifetime_months AS d, is_churned FROM lifecycle
+         WHERE signup_date IS NOT NULL AND lifetime_months >= 0),
+t AS (SELECT range AS t FROM range(0, (SELECT max(d) FROM km) + 1)),
+steps AS (
+    SELECT t.t, (SELECT count(*) FROM km WHERE km.d >= t.t)::BIGINT AS at_risk,
+           (SELECT count(*) FROM km WHERE km.d = t.t AND km.is_churned)::BIGINT AS churned
+    FROM t
+)
+SELECT t AS months_since_signup, at_risk, churned,
+       product(CASE WHEN at_risk > 0 THEN 1.0 - churned::DOUBLE / at_risk ELSE 1.0 END)
+           OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM steps

@@ -1,0 +1 @@
+SELECT * FROM customers_clean

@@ -1,0 +1 @@
+SELECT * FROM usage_clean

@@ -1,0 +1 @@
+SELECT * FROM month_fact

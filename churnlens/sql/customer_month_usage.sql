@@ -1,0 +1,4 @@
+SELECT customer_id, usage_month, monthly_logins, is_login_gap, active_users, support_tickets,
+       months_since_signup, churn_date, is_churned, is_churn_month, is_post_churn,
+       baseline_logins, logins_slope_3m, health_score
+FROM scored

@@ -1,0 +1 @@
+SELECT * FROM events_dedup

@@ -1,0 +1 @@
+SELECT * FROM after_churn

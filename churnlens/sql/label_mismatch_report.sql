@@ -1,0 +1,6 @@
+SELECT event_type, derived_direction, event_type = derived_direction AS label_matches,
+       count(*)::BIGINT AS n_events,
+       count(*)::DOUBLE / (SELECT count(*) FROM staged WHERE derived_direction <> 'cancellation')
+           AS share
+FROM staged WHERE derived_direction <> 'cancellation'
+GROUP BY 1, 2

@@ -1,0 +1,2 @@
+SELECT customer_id, usage_month, months_since_signup, monthly_logins, logins_slope_3m
+FROM scored

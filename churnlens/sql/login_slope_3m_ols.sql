@@ -1,0 +1,9 @@
+SELECT customer_id, usage_month, months_since_signup, monthly_logins,
+       CASE WHEN regr_count(monthly_logins, months_since_signup) OVER w >= 2
+                 AND regr_sxx(monthly_logins, months_since_signup) OVER w > 0
+            THEN regr_slope(monthly_logins, months_since_signup) OVER w END AS logins_slope_3m
+FROM aligned
+WINDOW w AS (PARTITION BY customer_id
+             ORDER BY usage_month, monthly_logins NULLS FIRST, active_users NULLS FIRST,
+                      support_tickets NULLS FIRST
+             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)

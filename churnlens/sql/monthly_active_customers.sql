@@ -1,0 +1,5 @@
+SELECT c.calendar_month,
+       count(DISTINCT CASE WHEN f.is_active THEN f.customer_id END)::BIGINT AS active_customers,
+       count(DISTINCT f.customer_id)::BIGINT AS tracked_customers
+FROM calendar c LEFT JOIN month_fact f ON f.calendar_month = c.calendar_month
+GROUP BY 1

@@ -1,0 +1,10 @@
+SELECT d.signup_month AS cohort_month, f.months_since_signup, cs.cohort_size,
+       count(DISTINCT f.customer_id)::BIGINT AS active_customers,
+       round(count(DISTINCT f.customer_id)::DOUBLE / cs.cohort_size * 1000.0) / 1000.0
+           AS retention_rate
+FROM month_fact f
+JOIN dimension d ON f.customer_id = d.customer_id
+JOIN (SELECT signup_month, count(*)::BIGINT AS cohort_size FROM dimension
+      WHERE signup_month IS NOT NULL GROUP BY 1) cs ON d.signup_month = cs.signup_month
+WHERE f.is_active
+GROUP BY 1, 2, 3

@@ -1,0 +1,14 @@
+SELECT calendar_month, customers_at_start, churned,
+       CASE WHEN customers_at_start > 0 THEN churned::DOUBLE / customers_at_start END
+           AS churn_rate
+FROM (
+    SELECT c.calendar_month,
+           (SELECT count(*) FROM lifecycle l WHERE l.signup_date IS NOT NULL
+                AND l.signup_date < c.calendar_month
+                AND (l.churn_date IS NULL OR l.churn_date >= c.calendar_month))::BIGINT
+               AS customers_at_start,
+           (SELECT count(*) FROM lifecycle l WHERE l.signup_date IS NOT NULL
+                AND l.churn_date >= c.calendar_month
+                AND l.churn_date < c.calendar_month + INTERVAL 1 MONTH)::BIGINT AS churned
+    FROM calendar c
+)

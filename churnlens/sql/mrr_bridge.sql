@@ -1,0 +1,13 @@
+, wide AS (
+    SELECT month,
+           coalesce(sum(mrr_change) FILTER (WHERE movement = 'new'), 0)::BIGINT AS new,
+           coalesce(sum(mrr_change) FILTER (WHERE movement = 'expansion'), 0)::BIGINT AS expansion,
+           coalesce(sum(mrr_change) FILTER (WHERE movement = 'contraction'), 0)::BIGINT
+               AS contraction,
+           coalesce(sum(mrr_change) FILTER (WHERE movement = 'churn_loss'), 0)::BIGINT
+               AS churn_loss
+    FROM mrr_moves WHERE month IS NOT NULL GROUP BY month
+)
+SELECT *, sum(new + expansion + contraction + churn_loss) OVER (ORDER BY month)::BIGINT
+    AS ending_mrr
+FROM wide

@@ -1,0 +1 @@
+SELECT * FROM mrr_moves

@@ -1,0 +1,3 @@
+SELECT r.month, d.acquisition_channel, r.movement, sum(r.amount)::BIGINT AS mrr_change
+FROM mrr_rows r LEFT JOIN dimension d ON r.customer_id = d.customer_id
+GROUP BY 1, 2, 3

@@ -1,0 +1,10 @@
+SELECT event_id, customer_id, event_date, event_type,
+       CASE WHEN plan_from IS NULL THEN NULL ELSE
+           array_to_string(list_transform(string_split(plan_from, ' '),
+               lambda w: upper(w[1:1]) || lower(w[2:])), ' ') END AS plan_from,
+       CASE WHEN plan_to IS NULL THEN NULL ELSE
+           array_to_string(list_transform(string_split(plan_to, ' '),
+               lambda w: upper(w[1:1]) || lower(w[2:])), ' ') END AS plan_to,
+       cancellation_reason, plan_from_rank, plan_to_rank, derived_direction,
+       event_type_matches_derived
+FROM staged

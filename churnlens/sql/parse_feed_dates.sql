@@ -1,0 +1,14 @@
+SELECT 'customers' AS source, customer_id AS record_id, signup_date_raw AS raw,
+       signup_date AS parsed_date
+FROM customers_clean
+UNION ALL
+SELECT 'subscription_events', event_id, event_date,
+       CASE
+           WHEN regexp_full_match(trim(event_date, ' '), '\d{4}-\d{1,2}-\d{1,2}')
+               THEN try_strptime(trim(event_date, ' '), '%Y-%m-%d')::DATE
+           WHEN regexp_full_match(trim(event_date, ' '), '\d{1,2}/\d{1,2}/\d{4}')
+               THEN try_strptime(trim(event_date, ' '), '%m/%d/%Y')::DATE
+           WHEN regexp_full_match(trim(event_date, ' '), '\d{1,2}-[A-Za-z]{3}-\d{4}')
+               THEN try_strptime(trim(event_date, ' '), '%d-%b-%Y')::DATE
+       END
+FROM subscription_events

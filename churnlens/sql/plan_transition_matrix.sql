@@ -1,0 +1,7 @@
+SELECT pf.plan AS from_plan, pt.plan AS to_plan, count(*)::BIGINT AS n_events,
+       count(*) FILTER (WHERE NOT s.event_type_matches_derived)::BIGINT AS n_mislabeled
+FROM staged s
+JOIN plan_catalogue pf ON s.plan_from_rank = pf.plan_rank
+JOIN plan_catalogue pt ON s.plan_to_rank = pt.plan_rank
+WHERE s.derived_direction IN ('upgrade', 'downgrade')
+GROUP BY 1, 2

@@ -1,0 +1,12 @@
+, qc AS (
+    SELECT customer_id, acquisition_channel FROM dimension
+    WHERE signup_date IS NOT NULL AND acquisition_channel IS NOT NULL
+), qs AS (SELECT acquisition_channel, count(*)::BIGINT AS cohort_size FROM qc GROUP BY 1)
+SELECT qc.acquisition_channel, f.months_since_signup, qs.cohort_size,
+       count(DISTINCT CASE WHEN f.is_active THEN f.customer_id END)::BIGINT AS active_customers,
+       count(DISTINCT CASE WHEN f.is_active THEN f.customer_id END)::DOUBLE / qs.cohort_size
+           AS retention_rate
+FROM month_fact f JOIN qc ON f.customer_id = qc.customer_id
+JOIN qs ON qc.acquisition_channel = qs.acquisition_channel
+WHERE f.months_since_signup <= 12
+GROUP BY 1, 2, 3

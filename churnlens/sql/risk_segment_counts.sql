@@ -1,0 +1,5 @@
+SELECT s.risk_segment, count(d.customer_id)::BIGINT AS n_customers
+FROM (VALUES ('high_risk'), ('watch'), ('healthy')) s(risk_segment)
+LEFT JOIN dimension d ON d.risk_segment = s.risk_segment AND NOT d.is_churned
+     AND d.latest_health_score IS NOT NULL
+GROUP BY 1

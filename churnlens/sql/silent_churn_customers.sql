@@ -1,0 +1,3 @@
+SELECT customer_id, current_plan, acquisition_channel, last_active_month,
+       months_since_last_active, latest_health_score
+FROM dimension WHERE NOT is_churned AND months_since_last_active >= 3

@@ -1,0 +1 @@
+SELECT * FROM event_fact
