@@ -34,8 +34,17 @@ def parse_mixed_date(c: Column | str) -> Column:
 
 
 def parse_usage_month(c: Column | str) -> Column:
-    """``yyyy-MM`` text to the month's first day; malformed text raises instead of giving NULL."""
-    return F.to_date(F.concat(_col(c), F.lit("-01")), "yyyy-MM-dd")
+    """``yyyy-MM`` text to the month's first day; malformed text raises instead of giving NULL.
+
+    Built from integer fields rather than a date-pattern parse: the shape is checked by a
+    regular expression (month 01 to 12) before the date is assembled.
+    """
+    m = _col(c)
+    ok = m.rlike(r"^\d{4}-(0[1-9]|1[0-2])$")
+    return F.when(m.isNull(), F.lit(None).cast("date")).when(
+        ok, F.make_date(F.substring(m, 1, 4).cast("int"), F.substring(m, 6, 2).cast("int"),
+                        F.lit(1))
+    ).otherwise(F.raise_error(F.concat(F.lit("malformed usage month: "), m)).cast("date"))
 
 
 def month_index(c: Column | str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.functions import first_of_month, md5_key, round_half_away
-from churnlens.operators.skew import skew_safe_join
 
 CUSTOMER_DIMENSION_COLUMNS = (
     "customer_key", "customer_id", "signup_date", "signup_month", "initial_plan",
@@ -113,11 +112,21 @@ def customer_month_fact(spine: DataFrame, scored: DataFrame) -> DataFrame:
 def subscription_event_fact(staged: DataFrame, lifecycle: DataFrame,
                             settings: Settings = DEFAULT) -> DataFrame:
     """Staged events priced at assumed plan prices, with MRR delta, sequence and churn flag."""
+    # The per-customer sequence needs all of a customer's events in one partition; the join
+    # shares that hash partitioning, so it adds no shuffle and no skew of its own.
     lc = lifecycle.select("customer_id", "churn_date")
-    j = skew_safe_join(staged, lc, "customer_id", "left")
+    return _price_and_sequence(staged.join(lc, "customer_id", "left"), settings)
+
+
+def _price_and_sequence(j: DataFrame, settings: Settings) -> DataFrame:
+    # Rows equal in date and id (the same event re-sent in another form) are ordered by their
+    # remaining columns so that the numbering is reproducible.
     seq = F.row_number().over(Window.partitionBy("customer_id")
                               .orderBy(F.col("event_date").asc_nulls_last(),
-                                       F.col("event_id").asc()))
+                                       F.col("event_id").asc(),
+                                       *[F.col(c).asc_nulls_first() for c in
+                                         ("event_type", "plan_from", "plan_to",
+                                          "cancellation_reason")]))
     from_price = plan_price(F.col("plan_from"), settings)
     to_price = plan_price(F.col("plan_to"), settings)
     return j.select(

@@ -13,6 +13,8 @@ broadcast slice has fewer than ``max_keys`` rows whatever the data size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,29 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
             .select(key))
 
 
+def split_hot(big: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
+              min_rows: int = HOT_KEY_MIN_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of ``big`` split into (cold rows, hot rows, broadcast hot-key table)."""
+    hot = F.broadcast(hot_keys(big, key, max_keys, min_rows))
+    return big.join(hot, key, "left_anti"), big.join(hot, key, "left_semi"), hot
+
+
+def drop_orphan_hot_keys(big: DataFrame, small: DataFrame, key: str,
+                         max_keys: int = HOT_KEY_LIMIT,
+                         min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``big`` without the rows of hot keys that ``small`` lacks, removed before any shuffle.
+
+    For an inner join to ``small`` (or a semi join) this changes nothing in the result, but a
+    placeholder key holding a large share of ``big`` is dropped map-side instead of being sent
+    to one reducer. The orphan-key table has fewer than ``max_keys`` rows and is broadcast.
+    """
+    hot = hot_keys(big, key, max_keys, min_rows)
+    orphans = hot.join(small.select(key), key, "left_anti")
+    return big.join(F.broadcast(orphans), key, "left_anti")
+
+
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   then: Callable[[DataFrame], DataFrame] | None = None,
                    max_keys: int = HOT_KEY_LIMIT,
                    min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined map-side.
@@ -44,13 +68,18 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     ``small`` must be unique on ``key``. ``how`` is one of inner, left, left_semi, left_anti;
     each of these keeps or drops a ``big`` row by its own key alone, so the two halves can be
     joined separately and concatenated.
+
+    ``then`` is an optional per-key step (windows or aggregates partitioned by ``key``) applied
+    to each half before the concatenation. Every key lies wholly in one half, so the result is
+    the same as applying it after the join, but the cold half reuses the join's hash
+    partitioning and only the hot rows that survive the join are shuffled again.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(big, key, max_keys, min_rows))
-    cold_rows = big.join(hot, key, "left_anti")
-    hot_rows = big.join(hot, key, "left_semi")
+    cold_rows, hot_rows, hot = split_hot(big, key, max_keys, min_rows)
     small_hot = F.broadcast(small.join(hot, key, "left_semi"))
     cold = cold_rows.join(small, key, how)
     warm = hot_rows.join(small_hot, key, how)
+    if then is not None:
+        cold, warm = then(cold), then(warm)
     return cold.unionByName(warm)

@@ -1,18 +1,21 @@
 """Usage signals: align usage to the lifecycle, early baseline, login trend and health score.
 
-The per-customer window is the only customer-keyed shuffle of the usage rows. The placeholder
-tenant, which carries a large share of all usage, never reaches it: usage is joined to the
-lifecycle with a skew-safe join that drops unknown customers map-side.
+The join to the lifecycle is the only customer-keyed shuffle of the usage rows: the per-customer
+windows run on the join's partitioning. The placeholder tenant, which carries a large share of
+all usage but has no customer record, is never shuffled: hot keys without a customer are found by
+a map-side-combined count and dropped before the join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.functions import clip01, first_of_month, month_diff, round_half_away
-from churnlens.operators.skew import skew_safe_join
+from churnlens.operators.skew import drop_orphan_hot_keys
 
 ALIGNED_COLUMNS = ("customer_id", "usage_month", "monthly_logins", "is_login_gap",
                    "active_users", "support_tickets", "months_since_signup", "churn_date",
@@ -24,14 +27,11 @@ SCORED_COLUMNS = ALIGNED_COLUMNS + ("baseline_logins", "logins_slope_3m", "healt
 LAST_ROW = "_is_last_row"
 
 
-def align_usage(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
-    """Attach months since signup and churn flags; usage of unknown customers is dropped.
+def _lifecycle_side(lifecycle: DataFrame) -> DataFrame:
+    return lifecycle.select("customer_id", "signup_date", "churn_date", "is_churned")
 
-    ``is_churn_month`` is NULL for customers who never churned while ``is_post_churn`` is
-    false. Usage before the signup month stays, with a negative age.
-    """
-    lc = lifecycle.select("customer_id", "signup_date", "churn_date", "is_churned")
-    joined = skew_safe_join(usage_clean, lc, "customer_id", "inner")
+
+def _aligned_columns(joined: DataFrame) -> DataFrame:
     churn_month = first_of_month("churn_date")
     return joined.select(
         "customer_id", "usage_month", "monthly_logins", "is_login_gap", "active_users",
@@ -45,6 +45,35 @@ def align_usage(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def _join_known(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    lc = _lifecycle_side(lifecycle)
+    return drop_orphan_hot_keys(usage_clean, lc, "customer_id").join(lc, "customer_id", "inner")
+
+
+def align_usage(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Attach months since signup and churn flags; usage of unknown customers is dropped.
+
+    ``is_churn_month`` is NULL for customers who never churned while ``is_post_churn`` is
+    false. Usage before the signup month stays, with a negative age.
+    """
+    return _aligned_columns(_join_known(usage_clean, lifecycle))
+
+
+def align_then(usage_clean: DataFrame, lifecycle: DataFrame,
+               per_customer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``per_customer(align_usage(...))`` for a step partitioned by customer.
+
+    The join and the per-customer windows share one hash partitioning of the usage rows.
+    """
+    return per_customer(align_usage(usage_clean, lifecycle))
+
+
+def align_and_score(usage_clean: DataFrame, lifecycle: DataFrame,
+                    settings: Settings = DEFAULT, keep_last_flag: bool = False) -> DataFrame:
+    """``score_usage(align_usage(...))``."""
+    return score_usage(align_usage(usage_clean, lifecycle), settings, keep_last_flag)
+
+
 def _baseline_filter(settings: Settings) -> Column:
     lo, hi = settings.baseline_months
     return F.col("months_since_signup").between(lo, hi) & F.col("monthly_logins").isNotNull()
@@ -136,8 +165,9 @@ def score_usage(aligned: DataFrame, settings: Settings = DEFAULT,
     The baseline is a whole-partition window on the same customer partitioning as the slope
     window, so both come from one shuffle and one sort of the usage rows, with no extra join.
     """
-    by_customer = Window.partitionBy("customer_id")
+    # All windows share one partitioning and ordering, so a single sort serves them all.
     ordered = Window.partitionBy("customer_id").orderBy(*row_order())
+    by_customer = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base = _baseline_filter(settings)
     avg_l = F.avg(F.when(base, F.col("monthly_logins"))).over(by_customer)
     avg_u = F.avg(F.when(base, F.col("active_users"))).over(by_customer)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.config import DEFAULT
-from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
+from churnlens.operators import analyses, cleaning, lifecycle, marts, quality, usage
 from churnlens.plans.model import Model
 
 
@@ -56,12 +56,11 @@ def first_cancellation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_plan_change(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.latest_plan_change(_model(spark, folder).staged_events)
+    return lifecycle.latest_plan_change(_model(spark, folder).event_summary)
 
 
 def events_after_churn_count(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    return lifecycle.events_after_churn_count(m.staged_events, m.churn)
+    return lifecycle.events_after_churn_count(_model(spark, folder).event_summary)
 
 
 def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,17 +75,20 @@ def align_usage_to_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_baseline(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.usage_baseline(m.aligned_usage, m.settings)
+    return usage.align_then(m.usage_clean, m.lifecycle,
+                            lambda a: usage.usage_baseline(a, m.settings))
 
 
 def login_slope_3m(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.login_slope(m.aligned_usage, m.settings, "reference")
+    return usage.align_then(m.usage_clean, m.lifecycle,
+                            lambda a: usage.login_slope(a, m.settings, "reference"))
 
 
 def login_slope_3m_ols(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.login_slope(m.aligned_usage, m.settings, "ols")
+    return usage.align_then(m.usage_clean, m.lifecycle,
+                            lambda a: usage.login_slope(a, m.settings, "ols"))
 
 
 def customer_month_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,3 +228,77 @@ def top_at_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def silent_churn_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.silent_churn(_model(spark, folder).customer_dimension)
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.unique_key_checks(m.customers_clean, m.staged_events, m.customer_dimension,
+                                     m.customer_month_fact, m.subscription_event_fact)
+
+
+def check_required_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.required_not_null_checks(m.customers_clean, m.staged_events, m.usage_clean,
+                                            m.customer_dimension, m.customer_month_fact,
+                                            m.subscription_event_fact)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.accepted_value_checks(m.customers_clean, m.staged_events, m.settings)
+
+
+def check_event_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.check_event_customer_exists(m.staged_events, m.customers_clean)
+
+
+def check_fact_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.check_fact_customer_exists(m.customer_month_fact, m.subscription_event_fact,
+                                              m.customer_dimension)
+
+
+def check_usage_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.check_usage_customer_exists(m.usage_clean, m.customers_clean)
+
+
+def check_usage_month_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_usage_month_unique(_model(spark, folder).usage_clean)
+
+
+def check_events_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.check_events_before_signup(m.staged_events, m.customers_clean)
+
+
+def check_usage_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.check_usage_before_signup(m.usage_clean, m.customers_clean)
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.run_data_tests(m.customers_clean, m.staged_events, m.usage_clean,
+                                  m.customer_dimension, m.customer_month_fact,
+                                  m.subscription_event_fact, m.settings)
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    after = lifecycle.events_after_churn_count(m.event_summary)
+    return quality.data_quality_profile(m.feeds.customers, m.feeds.subscription_events,
+                                        m.feeds.usage_events, m.customers_clean,
+                                        m.events_deduped, m.staged_events, after, m.settings)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return quality.late_arrival_report(m.feeds.subscription_events, m.feeds.usage_events)
+
+
+def usage_correction_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.usage_correction_report(_model(spark, folder).feeds.usage_events)

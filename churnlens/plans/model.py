@@ -45,13 +45,17 @@ class Model:
         return cleaning.clean_usage(self.feeds.usage_events)
 
     # lifecycle
+    @cached_property
+    def event_summary(self) -> DataFrame:
+        return lifecycle.event_summary(self.staged_events)
+
     @cached_property
     def churn(self) -> DataFrame:
-        return lifecycle.first_cancellation(self.staged_events)
+        return lifecycle.first_cancellation(self.event_summary)
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return lifecycle.customer_lifecycle(self.customers_clean, self.staged_events,
+        return lifecycle.customer_lifecycle(self.customers_clean, self.event_summary,
                                             self.settings)
 
     # usage
@@ -61,7 +65,8 @@ class Model:
 
     @cached_property
     def scored_with_flag(self) -> DataFrame:
-        return usage.score_usage(self.aligned_usage, self.settings, keep_last_flag=True)
+        return usage.align_and_score(self.usage_clean, self.lifecycle, self.settings,
+                                     keep_last_flag=True)
 
     @cached_property
     def customer_month_usage(self) -> DataFrame:

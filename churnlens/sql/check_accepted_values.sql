@@ -1,0 +1,10 @@
+SELECT 'clean_customers.initial_plan' AS "check", initial_plan AS bad_value,
+       count(*)::BIGINT AS n_rows
+FROM customers_clean
+WHERE initial_plan IS NOT NULL AND initial_plan NOT IN ('Starter', 'Growth', 'Pro', 'Enterprise')
+GROUP BY 2
+UNION ALL
+SELECT 'stage_subscription_events.event_type', event_type, count(*)::BIGINT
+FROM staged
+WHERE event_type IS NOT NULL AND event_type NOT IN ('upgrade', 'downgrade', 'cancellation')
+GROUP BY 2

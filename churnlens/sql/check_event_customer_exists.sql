@@ -1,0 +1,2 @@
+SELECT event_id, customer_id FROM staged s
+WHERE NOT EXISTS (SELECT 1 FROM customers_clean c WHERE c.customer_id = s.customer_id)

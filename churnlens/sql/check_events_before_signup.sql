@@ -1,0 +1,3 @@
+SELECT s.event_id, s.customer_id, s.event_date, c.signup_date
+FROM staged s JOIN customers_clean c ON s.customer_id = c.customer_id
+WHERE s.event_date < c.signup_date

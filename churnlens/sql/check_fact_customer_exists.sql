@@ -1,0 +1,8 @@
+SELECT 'customer_month_fact.customer_id' AS "check", customer_month_key AS record_key,
+       customer_id
+FROM month_fact f
+WHERE NOT EXISTS (SELECT 1 FROM dimension d WHERE d.customer_id = f.customer_id)
+UNION ALL
+SELECT 'subscription_event_fact.customer_id', event_id, customer_id
+FROM event_fact f
+WHERE NOT EXISTS (SELECT 1 FROM dimension d WHERE d.customer_id = f.customer_id)

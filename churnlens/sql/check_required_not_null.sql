@@ -1,0 +1,20 @@
+SELECT 'clean_customers.customer_id' AS "check", customer_id AS record_id,
+       NULL::DATE AS record_month FROM customers_clean WHERE customer_id IS NULL
+UNION ALL SELECT 'clean_customers.signup_date', customer_id, NULL FROM customers_clean
+    WHERE signup_date IS NULL
+UNION ALL SELECT 'stage_subscription_events.event_id', event_id, NULL FROM staged
+    WHERE event_id IS NULL
+UNION ALL SELECT 'stage_subscription_events.event_date', event_id, NULL FROM staged
+    WHERE event_date IS NULL
+UNION ALL SELECT 'clean_usage.customer_id', customer_id, usage_month FROM usage_clean
+    WHERE customer_id IS NULL
+UNION ALL SELECT 'clean_usage.usage_month', customer_id, usage_month FROM usage_clean
+    WHERE usage_month IS NULL
+UNION ALL SELECT 'clean_usage.active_users', customer_id, usage_month FROM usage_clean
+    WHERE active_users IS NULL
+UNION ALL SELECT 'customer_dimension.customer_id', customer_id, NULL FROM dimension
+    WHERE customer_id IS NULL
+UNION ALL SELECT 'customer_month_fact.customer_month_key', customer_id, NULL FROM month_fact
+    WHERE customer_month_key IS NULL
+UNION ALL SELECT 'subscription_event_fact.event_id', event_id, NULL FROM event_fact
+    WHERE event_id IS NULL

@@ -1,0 +1,14 @@
+SELECT 'clean_customers.customer_id' AS "check", customer_id AS key_value, count(*)::BIGINT AS n_rows
+FROM customers_clean WHERE customer_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_subscription_events.event_id', event_id, count(*)::BIGINT
+FROM staged WHERE event_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'customer_dimension.customer_id', customer_id, count(*)::BIGINT
+FROM dimension WHERE customer_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'customer_month_fact.customer_month_key', customer_month_key, count(*)::BIGINT
+FROM month_fact WHERE customer_month_key IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'subscription_event_fact.event_id', event_id, count(*)::BIGINT
+FROM event_fact WHERE event_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1

@@ -1,0 +1,3 @@
+SELECT u.customer_id, u.usage_month, c.signup_date
+FROM usage_clean u JOIN customers_clean c ON u.customer_id = c.customer_id
+WHERE u.usage_month < date_trunc('month', c.signup_date)::DATE

@@ -1,0 +1,5 @@
+SELECT customer_id, count(*)::BIGINT AS n_rows, min(usage_month) AS first_month,
+       max(usage_month) AS last_month
+FROM usage_clean u
+WHERE NOT EXISTS (SELECT 1 FROM customers_clean c WHERE c.customer_id = u.customer_id)
+GROUP BY 1

@@ -1,0 +1,2 @@
+SELECT customer_id, usage_month, count(*)::BIGINT AS n_rows
+FROM usage_clean GROUP BY 1, 2 HAVING count(*) > 1

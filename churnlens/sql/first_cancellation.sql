@@ -1,5 +1,6 @@
 SELECT customer_id, churn_date, churn_reason FROM (
     SELECT customer_id, event_date AS churn_date, cancellation_reason AS churn_reason,
-           row_number() OVER (PARTITION BY customer_id ORDER BY event_date, event_id) AS rn
+           row_number() OVER (PARTITION BY customer_id ORDER BY event_date, event_id,
+                                                 cancellation_reason) AS rn
     FROM staged WHERE event_type = 'cancellation' AND event_date IS NOT NULL
 ) WHERE rn = 1

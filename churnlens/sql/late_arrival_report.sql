@@ -1,0 +1,21 @@
+, lat AS (
+    SELECT 'subscription_events' AS table_name, e.event_date AS b,
+           (timezone('UTC', s.loaded_at))::DATE AS l
+    FROM subscription_events s
+    JOIN LATERAL (SELECT CASE
+           WHEN regexp_full_match(trim(s.event_date, ' '), '\d{4}-\d{1,2}-\d{1,2}')
+               THEN try_strptime(trim(s.event_date, ' '), '%Y-%m-%d')::DATE
+           WHEN regexp_full_match(trim(s.event_date, ' '), '\d{1,2}/\d{1,2}/\d{4}')
+               THEN try_strptime(trim(s.event_date, ' '), '%m/%d/%Y')::DATE
+           WHEN regexp_full_match(trim(s.event_date, ' '), '\d{1,2}-[A-Za-z]{3}-\d{4}')
+               THEN try_strptime(trim(s.event_date, ' '), '%d-%b-%Y')::DATE
+         END AS event_date) e ON TRUE
+    UNION ALL
+    SELECT 'usage_events', strptime(usage_month || '-01', '%Y-%m-%d')::DATE,
+           (timezone('UTC', loaded_at))::DATE
+    FROM usage_events
+)
+SELECT table_name,
+       ((year(l) * 12 + month(l)) - (year(b) * 12 + month(b)))::BIGINT AS months_late,
+       count(*)::BIGINT AS n_rows, max(l - b)::BIGINT AS max_days_late
+FROM lat GROUP BY 1, 2

@@ -1,0 +1,66 @@
+, t(test_name, severity, failures) AS (
+    SELECT 'clean_customers.customer_id.unique', 'error',
+        (SELECT count(*) FROM (SELECT customer_id FROM customers_clean WHERE customer_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'clean_customers.customer_id.not_null', 'error',
+        (SELECT count(*) FROM customers_clean WHERE customer_id IS NULL)
+    UNION ALL SELECT 'clean_customers.signup_date.not_null', 'error',
+        (SELECT count(*) FROM customers_clean WHERE signup_date IS NULL)
+    UNION ALL SELECT 'clean_customers.initial_plan.accepted_values', 'error',
+        (SELECT count(DISTINCT initial_plan) FROM customers_clean
+         WHERE initial_plan NOT IN ('Starter', 'Growth', 'Pro', 'Enterprise'))
+    UNION ALL SELECT 'stage_subscription_events.event_id.unique', 'error',
+        (SELECT count(*) FROM (SELECT event_id FROM staged WHERE event_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'stage_subscription_events.event_id.not_null', 'error',
+        (SELECT count(*) FROM staged WHERE event_id IS NULL)
+    UNION ALL SELECT 'stage_subscription_events.event_date.not_null', 'error',
+        (SELECT count(*) FROM staged WHERE event_date IS NULL)
+    UNION ALL SELECT 'stage_subscription_events.customer_id.relationships', 'error',
+        (SELECT count(*) FROM staged s WHERE s.customer_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM customers_clean c WHERE c.customer_id = s.customer_id))
+    UNION ALL SELECT 'stage_subscription_events.event_type.accepted_values', 'error',
+        (SELECT count(DISTINCT event_type) FROM staged
+         WHERE event_type NOT IN ('upgrade', 'downgrade', 'cancellation'))
+    UNION ALL SELECT 'clean_usage.customer_id.not_null', 'error',
+        (SELECT count(*) FROM usage_clean WHERE customer_id IS NULL)
+    UNION ALL SELECT 'clean_usage.usage_month.not_null', 'error',
+        (SELECT count(*) FROM usage_clean WHERE usage_month IS NULL)
+    UNION ALL SELECT 'clean_usage.active_users.not_null', 'error',
+        (SELECT count(*) FROM usage_clean WHERE active_users IS NULL)
+    UNION ALL SELECT 'customer_dimension.customer_id.unique', 'error',
+        (SELECT count(*) FROM (SELECT customer_id FROM dimension WHERE customer_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'customer_dimension.customer_id.not_null', 'error',
+        (SELECT count(*) FROM dimension WHERE customer_id IS NULL)
+    UNION ALL SELECT 'customer_month_fact.customer_month_key.unique', 'error',
+        (SELECT count(*) FROM (SELECT customer_month_key FROM month_fact
+                               WHERE customer_month_key IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'customer_month_fact.customer_month_key.not_null', 'error',
+        (SELECT count(*) FROM month_fact WHERE customer_month_key IS NULL)
+    UNION ALL SELECT 'customer_month_fact.customer_id.relationships', 'error',
+        (SELECT count(*) FROM month_fact f WHERE f.customer_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM dimension d WHERE d.customer_id = f.customer_id))
+    UNION ALL SELECT 'subscription_event_fact.event_id.unique', 'error',
+        (SELECT count(*) FROM (SELECT event_id FROM event_fact WHERE event_id IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'subscription_event_fact.event_id.not_null', 'error',
+        (SELECT count(*) FROM event_fact WHERE event_id IS NULL)
+    UNION ALL SELECT 'subscription_event_fact.customer_id.relationships', 'error',
+        (SELECT count(*) FROM event_fact f WHERE f.customer_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM dimension d WHERE d.customer_id = f.customer_id))
+    UNION ALL SELECT 'usage_month_unique', 'error',
+        (SELECT count(*) FROM (SELECT 1 FROM usage_clean GROUP BY customer_id, usage_month
+                               HAVING count(*) > 1))
+    UNION ALL SELECT 'events_before_signup', 'warn',
+        (SELECT count(*) FROM staged s JOIN customers_clean c ON s.customer_id = c.customer_id
+         WHERE s.event_date < c.signup_date)
+    UNION ALL SELECT 'usage_before_signup', 'warn',
+        (SELECT count(*) FROM usage_clean u JOIN customers_clean c ON u.customer_id = c.customer_id
+         WHERE u.usage_month < date_trunc('month', c.signup_date)::DATE)
+)
+SELECT test_name, severity, failures::BIGINT AS failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END
+           AS status
+FROM t

@@ -1,0 +1,4 @@
+SELECT customer_id, usage_month, count(*)::BIGINT AS n_rows,
+       count(DISTINCT (monthly_logins, active_users, support_tickets))::BIGINT AS n_versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM usage_events GROUP BY 1, 2 HAVING count(*) > 1

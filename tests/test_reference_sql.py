@@ -1,0 +1,31 @@
+"""Every job with reference SQL returns what DuckDB computes from the same feeds.
+
+Run on the smallest scale and on the odd tables, whose nulls, repeated rows and repeated keys
+exercise the edge cases.
+"""
+
+import os
+
+import pytest
+
+from churnlens import sql as reference
+from churnlens.plans import jobs
+from churnlens.testing import compare_frames, duckdb_views
+
+NAMES = reference.available()
+
+
+@pytest.fixture(scope="module")
+def connections(small_folder, odd_folder):
+    return {small_folder: duckdb_views(small_folder), odd_folder: duckdb_views(odd_folder)}
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_job_matches_reference_sql(spark, connections, small_folder, odd_folder, name, which):
+    folder = small_folder if which == "small" else odd_folder
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables under {folder}")
+    got = getattr(jobs, name)(spark, folder).toPandas()
+    want = connections[folder].execute(reference.reference_sql(name)).df()
+    assert compare_frames(got, want) is None, compare_frames(got, want)
