@@ -117,7 +117,11 @@ def normalize_plan_case(staged: DataFrame) -> DataFrame:
 
 
 def clean_usage(usage: DataFrame) -> DataFrame:
-    """Month text to its first day and a tracking-gap flag; values kept exactly as delivered."""
+    """Month text to its first day and a tracking-gap flag; values kept exactly as delivered.
+
+    A ``_copies`` column (copy counts of stored deduplicated rows) is carried through.
+    """
+    extra = ["_copies"] if "_copies" in usage.columns else []
     return usage.select(
         "customer_id",
         parse_usage_month("usage_month").alias("usage_month"),
@@ -125,4 +129,5 @@ def clean_usage(usage: DataFrame) -> DataFrame:
         F.col("monthly_logins").isNull().alias("is_login_gap"),
         "active_users",
         "support_tickets",
+        *extra,
     )

@@ -7,11 +7,17 @@ reused on any source with the same columns.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT
 from churnlens.operators import analyses, cleaning, lifecycle, marts, quality, usage
+from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
+from churnlens.session import output_root
 
 
 def _model(spark: SparkSession, folder: str) -> Model:
@@ -302,3 +308,78 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_correction_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.usage_correction_report(_model(spark, folder).feeds.usage_events)
+
+
+# ---------------------------------------------------------------- builds
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six marts into a fresh folder under the session's output root.
+
+    The dirty feeds fail several error-level tests by design, so this entry point records the
+    test results beside the marts instead of raising; ``warehouse.build_warehouse`` raises by
+    default.
+    """
+    return warehouse.build_warehouse(spark, folder, fail_on_error=False)
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts, then answer the four dashboard questions from the stored tables."""
+    root = output_root(spark, f"dashboard-{uuid.uuid4().hex[:12]}")
+    warehouse.build_warehouse(spark, folder, root=root, fail_on_error=False)
+    return warehouse.refresh_dashboard(spark, root)
+
+
+# ---------------------------------------------------------------- incremental
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    return output_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def quarantine_usage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return incremental.quarantine_usage(spark, m.feeds.usage_events, m.customers_clean,
+                                        _fresh_root(spark, "quarantine-usage"))
+
+
+def quarantine_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return incremental.quarantine_events(spark, m.events_deduped, m.customers_clean,
+                                         _fresh_root(spark, "quarantine-events"))
+
+
+# Usage deliveries are merged in this many batches, in reverse batch order, to exercise
+# order independence of the upsert.
+MERGE_BATCHES = 3
+
+
+def merge_usage_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the whole usage feed into a per-customer-month table, batch by batch."""
+    usage_events = _model(spark, folder).feeds.usage_events
+    table = os.path.join(_fresh_root(spark, "usage-latest"), "usage")
+    batch_of = F.pmod(F.xxhash64(*usage_events.columns), F.lit(MERGE_BATCHES))
+    for b in reversed(range(MERGE_BATCHES)):
+        incremental.merge_usage_batch(spark, table, usage_events.where(batch_of == b))
+    return incremental.read_usage_table(spark, table)
+
+
+# Cutoffs used by the runnable incremental jobs: two partial loads, then everything.
+INCREMENT_CUTOFFS = ("2023-07-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 00:00:00")
+
+
+def ingest_feed_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feeds in three increments; the staged tables end equal to full staging."""
+    m = _model(spark, folder)
+    root = _fresh_root(spark, "ingest")
+    out = None
+    for cutoff in INCREMENT_CUTOFFS:
+        out = incremental.ingest_increment(spark, m.feeds, cutoff, root)
+    return out
+
+
+def refresh_marts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the marts at each increment cutoff; the last refresh covers every row."""
+    root = _fresh_root(spark, "marts")
+    out = None
+    for cutoff in INCREMENT_CUTOFFS:
+        out = incremental.refresh_marts(spark, folder, cutoff, root)
+    return out

@@ -33,3 +33,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """Shared folder for a job's tables: ``spark.churnlens.output.dir`` if set, else a folder
+    under the checkpoint folder, else under Spark's warehouse folder."""
+    import os
+
+    base = spark.conf.get("spark.churnlens.output.dir", None)
+    if not base:
+        ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        base = os.path.join(ckpt, "churnlens-output") if ckpt else os.path.join(
+            spark.conf.get("spark.sql.warehouse.dir"), "churnlens")
+    return os.path.join(base, name)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is configured, one under ``output_root``."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = output_root(spark, "_checkpoints")
+        spark.sparkContext.setCheckpointDir(path)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path

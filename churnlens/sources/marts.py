@@ -69,13 +69,19 @@ def current_version(spark: SparkSession, root: str) -> dict | None:
     return json.loads(text) if text else None
 
 
+def new_version() -> str:
+    return uuid.uuid4().hex
+
+
 def write_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str,
-                partition_by: dict[str, str] | None = None) -> dict[str, str]:
-    """Write every mart under a new version folder of ``root``, then publish that version.
+                partition_by: dict[str, str] | None = None, version: str | None = None,
+                publish_now: bool = True) -> dict[str, str]:
+    """Write every mart under a version folder of ``root``, then publish that version.
 
-    Returns the table-to-path map that was published.
+    Returns the table-to-path map. With ``publish_now=False`` the caller publishes later, after
+    adding tables of the same version.
     """
-    version = uuid.uuid4().hex
+    version = version or new_version()
     paths: dict[str, str] = {}
     for name in MART_TABLES:
         if name not in marts:
@@ -86,9 +92,15 @@ def write_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str,
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(path)
         paths[name] = path
+    if publish_now:
+        publish(spark, root, version, paths)
+    return paths
+
+
+def publish(spark: SparkSession, root: str, version: str, paths: dict[str, str]) -> None:
+    """Point readers of ``root`` at the given version's tables."""
     _write_text(spark, os.path.join(root, CURRENT), json.dumps({"version": version,
                                                                 "tables": paths}))
-    return paths
 
 
 def load_marts(spark: SparkSession, root: str, register: bool = True) -> dict[str, DataFrame]:

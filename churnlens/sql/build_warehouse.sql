@@ -1,0 +1,9 @@
+SELECT 'plan_dimension' AS table_name, (SELECT count(*) FROM plan_catalogue)::BIGINT AS row_count
+UNION ALL SELECT 'calendar_dimension', (SELECT count(*) FROM calendar)::BIGINT
+UNION ALL SELECT 'customer_dimension', (SELECT count(*) FROM dimension)::BIGINT
+UNION ALL SELECT 'customer_month_fact', (SELECT count(*) FROM month_fact)::BIGINT
+UNION ALL SELECT 'subscription_event_fact', (SELECT count(*) FROM event_fact)::BIGINT
+UNION ALL SELECT 'monthly_cohort_retention', (SELECT count(*) FROM (
+    SELECT d.signup_month, f.months_since_signup FROM month_fact f
+    JOIN dimension d ON f.customer_id = d.customer_id
+    WHERE f.is_active AND d.signup_month IS NOT NULL GROUP BY 1, 2))::BIGINT

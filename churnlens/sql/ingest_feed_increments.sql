@@ -1,0 +1,2 @@
+SELECT 'staged_events' AS table_name, (SELECT count(*) FROM staged)::BIGINT AS row_count
+UNION ALL SELECT 'staged_usage', (SELECT count(*) FROM usage_clean)::BIGINT

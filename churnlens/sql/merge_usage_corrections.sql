@@ -1,0 +1,8 @@
+SELECT customer_id, usage_month, monthly_logins, active_users, support_tickets, loaded_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, usage_month
+                                 ORDER BY loaded_at DESC, monthly_logins DESC NULLS LAST,
+                                          active_users DESC NULLS LAST,
+                                          support_tickets DESC NULLS LAST) AS rn
+    FROM usage_events
+) WHERE rn = 1

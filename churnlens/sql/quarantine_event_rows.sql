@@ -1,0 +1,22 @@
+, ids AS (SELECT event_id, count(*) AS n FROM events_dedup GROUP BY 1),
+q AS (
+    SELECT d.*,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = d.customer_id)
+                    THEN 'unknown_customer'
+                WHEN e.event_date IS NULL THEN 'unparsed_date'
+                WHEN lower(trim(d.event_type, ' ' || chr(160))) IS NULL
+                     OR lower(trim(d.event_type, ' ' || chr(160)))
+                        NOT IN ('upgrade', 'downgrade', 'cancellation') THEN 'unknown_type'
+                WHEN ids.n > 1 THEN 'repeated_id' END AS reason
+    FROM events_dedup d
+    JOIN ids ON d.event_id = ids.event_id
+    JOIN LATERAL (SELECT CASE
+           WHEN regexp_full_match(trim(d.event_date, ' '), '\d{4}-\d{1,2}-\d{1,2}')
+               THEN try_strptime(trim(d.event_date, ' '), '%Y-%m-%d')::DATE
+           WHEN regexp_full_match(trim(d.event_date, ' '), '\d{1,2}/\d{1,2}/\d{4}')
+               THEN try_strptime(trim(d.event_date, ' '), '%m/%d/%Y')::DATE
+           WHEN regexp_full_match(trim(d.event_date, ' '), '\d{1,2}-[A-Za-z]{3}-\d{4}')
+               THEN try_strptime(trim(d.event_date, ' '), '%d-%b-%Y')::DATE
+         END AS event_date) e ON TRUE
+)
+SELECT * FROM q WHERE reason IS NOT NULL

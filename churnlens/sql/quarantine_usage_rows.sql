@@ -1,0 +1,11 @@
+, pairs AS (SELECT customer_id, usage_month, count(*) AS n FROM usage_events GROUP BY 1, 2)
+SELECT u.customer_id, u.usage_month, u.monthly_logins, u.active_users, u.support_tickets,
+       u.loaded_at,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = u.customer_id)
+                THEN 'unknown_customer'
+            WHEN p.n > 1 THEN 'repeated_month'
+            WHEN u.active_users IS NULL THEN 'null_active_users' END AS reason
+FROM usage_events u JOIN pairs p ON u.customer_id = p.customer_id
+     AND u.usage_month = p.usage_month
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = u.customer_id)
+   OR p.n > 1 OR u.active_users IS NULL
