@@ -277,20 +277,24 @@ def plan_transition_matrix(staged: DataFrame, settings: Settings = DEFAULT) -> D
 
 # ---------------------------------------------------------------- MRR
 
-def mrr_contributions(dimension: DataFrame, event_fact: DataFrame,
-                      settings: Settings = DEFAULT, repair_case: bool = False) -> DataFrame:
-    """One row per MRR contribution: customer, month label, movement and amount.
+def new_business_contributions(dimension: DataFrame, settings: Settings = DEFAULT,
+                               repair_case: bool = False) -> DataFrame:
+    """Each customer's initial plan price in its signup month (plans spelled exactly as in the
+    catalogue; with ``repair_case`` the plan is trimmed and title-cased first)."""
+    plan = title_case(strip_blank("initial_plan")) if repair_case else F.col("initial_plan")
+    return (dimension.select("customer_id", "signup_date",
+                             plan_price(plan, settings).alias("mrr_change"))
+            .where(F.col("mrr_change").isNotNull())
+            .select("customer_id", month_label("signup_date").alias("month"),
+                    F.lit("new").alias("movement"), "mrr_change"))
+
+
+def event_contributions(event_fact: DataFrame) -> DataFrame:
+    """Plan changes and cancellations as MRR contributions.
 
-    New business is the initial plan's price in the signup month. Plan changes and cancellations
-    after churn, and ``no_change`` events, contribute nothing. A NULL delta adds 0 for a plan
-    change and NULL (skipped by sums) for a cancellation.
+    Events after churn and ``no_change`` events contribute nothing. A NULL delta adds 0 for a
+    plan change and NULL (skipped by sums) for a cancellation.
     """
-    plan = title_case(strip_blank("initial_plan")) if repair_case else F.col("initial_plan")
-    new = (dimension.select("customer_id", "signup_date", plan_price(plan, settings)
-                            .alias("mrr_change"))
-           .where(F.col("mrr_change").isNotNull())
-           .select("customer_id", month_label("signup_date").alias("month"),
-                   F.lit("new").alias("movement"), "mrr_change"))
     delta = F.col("mrr_delta")
     d = F.col("derived_direction")
     amount = (F.when(d == "upgrade", F.coalesce(F.greatest(delta, F.lit(0)), F.lit(0)))
@@ -299,11 +303,17 @@ def mrr_contributions(dimension: DataFrame, event_fact: DataFrame,
     movement = (F.when(d == "upgrade", F.lit("expansion"))
                 .when(d == "downgrade", F.lit("contraction"))
                 .otherwise(F.lit("churn_loss")))
-    ev = (event_fact.where((F.col("is_event_after_churn") == F.lit(False))
-                           & (d != "no_change"))
-          .select("customer_id", month_label("event_date").alias("month"),
-                  movement.alias("movement"), amount.cast("long").alias("mrr_change")))
-    return new.unionByName(ev)
+    return (event_fact.where((F.col("is_event_after_churn") == F.lit(False))
+                             & (d != "no_change"))
+            .select("customer_id", month_label("event_date").alias("month"),
+                    movement.alias("movement"), amount.cast("long").alias("mrr_change")))
+
+
+def mrr_contributions(dimension: DataFrame, event_fact: DataFrame,
+                      settings: Settings = DEFAULT, repair_case: bool = False) -> DataFrame:
+    """One row per MRR contribution: customer, month label, movement and amount."""
+    return new_business_contributions(dimension, settings, repair_case) \
+        .unionByName(event_contributions(event_fact))
 
 
 def mrr_movements(contributions: DataFrame) -> DataFrame:

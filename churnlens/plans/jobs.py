@@ -18,6 +18,7 @@ from churnlens.operators import analyses, cleaning, lifecycle, marts, quality, u
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
+from churnlens.streaming import jobs as streams
 
 
 def _model(spark: SparkSession, folder: str) -> Model:
@@ -383,3 +384,24 @@ def refresh_marts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     for cutoff in INCREMENT_CUTOFFS:
         out = incremental.refresh_marts(spark, folder, cutoff, root)
     return out
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.dedupe_event_stream(spark, folder, _fresh_root(spark, "stream-dedupe"))
+
+
+def stream_usage_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    out = streams.score_usage_stream(spark, folder, _fresh_root(spark, "stream-scoring"))
+    return out["customer_month_usage"]
+
+
+def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    out = streams.score_usage_stream(spark, folder, _fresh_root(spark, "stream-alerts"),
+                                     with_alerts=True)
+    return out["risk_alerts"]
+
+
+def stream_mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.mrr_stream(spark, folder, _fresh_root(spark, "stream-mrr"))

@@ -1,0 +1,8 @@
+, low AS (
+    SELECT s.customer_id, s.usage_month, s.health_score FROM scored s
+    JOIN lifecycle l ON s.customer_id = l.customer_id
+    WHERE NOT l.is_churned AND s.health_score < 60
+), first_low AS (SELECT customer_id, min(usage_month) AS m FROM low GROUP BY 1)
+SELECT f.customer_id, f.m AS first_alert_month, min(low.health_score) AS alert_score
+FROM first_low f JOIN low ON low.customer_id = f.customer_id AND low.usage_month = f.m
+GROUP BY 1, 2
