@@ -7,6 +7,7 @@ reused on any source with the same columns.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT
-from churnlens.operators import analyses, cleaning, lifecycle, marts, quality, usage
+from churnlens.operators import analyses, cleaning, lifecycle, marts, models, quality, usage
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
 from churnlens.streaming import jobs as streams
 
 
+log = logging.getLogger(__name__)
+
+
 def _model(spark: SparkSession, folder: str) -> Model:
     return Model.from_folder(spark, folder, DEFAULT)
 
@@ -405,3 +409,31 @@ def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
     return streams.mrr_stream(spark, folder, _fresh_root(spark, "stream-mrr"))
+
+
+# ---------------------------------------------------------------- learned views
+
+def churn_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on usage up to 2024-12 and score 2025-01 to 2025-03; the held-out ROC area is
+    written beside the scores and logged."""
+    m = _model(spark, folder)
+    scores, auc = models.churn_propensity(m.customer_month_usage, m.lifecycle)
+    root = _fresh_root(spark, "propensity")
+    scores.write.mode("overwrite").parquet(os.path.join(root, "scores"))
+    spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double") \
+        .write.mode("overwrite").json(os.path.join(root, "metrics"))
+    log.info("churn propensity held-out ROC area: %.4f", auc)
+    return spark.read.parquet(os.path.join(root, "scores"))
+
+
+def usage_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.usage_segments(_model(spark, folder).customer_month_usage)
+
+
+def health_weight_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    base_users = usage.align_then(m.usage_clean, m.lifecycle,
+                                  lambda a: usage.usage_baseline(a, m.settings)) \
+        .select("customer_id", "baseline_users")
+    comps = models.health_components(m.customer_month_usage, base_users, m.settings)
+    return models.calibrate_health_weights(comps, m.settings)

@@ -1,0 +1,60 @@
+, raw_dates AS (
+    SELECT 'customers' AS t, signup_date AS raw FROM customers
+    UNION ALL SELECT 'subscription_events', event_date FROM subscription_events
+), date_counts AS (
+    SELECT t,
+        count(*) FILTER (WHERE regexp_full_match(trim(raw, ' '), '\d{4}-\d{1,2}-\d{1,2}')
+            AND try_strptime(trim(raw, ' '), '%Y-%m-%d') IS NOT NULL) AS date_iso,
+        count(*) FILTER (WHERE regexp_full_match(trim(raw, ' '), '\d{1,2}/\d{1,2}/\d{4}')
+            AND try_strptime(trim(raw, ' '), '%m/%d/%Y') IS NOT NULL) AS date_us,
+        count(*) FILTER (WHERE regexp_full_match(trim(raw, ' '), '\d{1,2}-[A-Za-z]{3}-\d{4}')
+            AND try_strptime(trim(raw, ' '), '%d-%b-%Y') IS NOT NULL) AS date_dmy,
+        count(*) AS n
+    FROM raw_dates GROUP BY t
+), m AS (
+    SELECT 'customers' AS table_name, 'rows' AS metric, (SELECT count(*) FROM customers) AS value
+    UNION ALL SELECT 'customers', 'date_iso', (SELECT date_iso FROM date_counts WHERE t = 'customers')
+    UNION ALL SELECT 'customers', 'date_us', (SELECT date_us FROM date_counts WHERE t = 'customers')
+    UNION ALL SELECT 'customers', 'date_dmy', (SELECT date_dmy FROM date_counts WHERE t = 'customers')
+    UNION ALL SELECT 'customers', 'date_unparsed',
+        (SELECT count(*) FROM customers_clean WHERE signup_date IS NULL)
+    UNION ALL SELECT 'customers', 'plan_miscased',
+        (SELECT count(*) FROM customers_clean
+         WHERE lower(initial_plan) IN ('starter', 'growth', 'pro', 'enterprise')
+           AND initial_plan NOT IN ('Starter', 'Growth', 'Pro', 'Enterprise'))
+    UNION ALL SELECT 'subscription_events', 'rows', (SELECT count(*) FROM subscription_events)
+    UNION ALL SELECT 'subscription_events', 'duplicate_rows',
+        (SELECT count(*) FROM subscription_events) - (SELECT count(*) FROM events_dedup)
+    UNION ALL SELECT 'subscription_events', 'date_iso',
+        (SELECT date_iso FROM date_counts WHERE t = 'subscription_events')
+    UNION ALL SELECT 'subscription_events', 'date_us',
+        (SELECT date_us FROM date_counts WHERE t = 'subscription_events')
+    UNION ALL SELECT 'subscription_events', 'date_dmy',
+        (SELECT date_dmy FROM date_counts WHERE t = 'subscription_events')
+    UNION ALL SELECT 'subscription_events', 'date_unparsed',
+        (SELECT n - date_iso - date_us - date_dmy FROM date_counts
+         WHERE t = 'subscription_events')
+    UNION ALL SELECT 'subscription_events', 'plan_miscased',
+        (SELECT count(*) FROM staged
+         WHERE (lower(plan_from) IN ('starter', 'growth', 'pro', 'enterprise')
+                AND plan_from NOT IN ('Starter', 'Growth', 'Pro', 'Enterprise'))
+            OR (lower(plan_to) IN ('starter', 'growth', 'pro', 'enterprise')
+                AND plan_to NOT IN ('Starter', 'Growth', 'Pro', 'Enterprise')))
+    UNION ALL SELECT 'subscription_events', 'mislabeled',
+        (SELECT count(*) FROM staged WHERE event_type_matches_derived = FALSE)
+    UNION ALL SELECT 'subscription_events', 'no_op_changes',
+        (SELECT count(*) FROM staged WHERE derived_direction = 'no_change'
+            AND event_type IN ('upgrade', 'downgrade'))
+    UNION ALL SELECT 'subscription_events', 'events_after_churn',
+        (SELECT coalesce(sum(n_events_after_churn), 0) FROM after_churn)
+    UNION ALL SELECT 'usage_events', 'rows', (SELECT count(*) FROM usage_events)
+    UNION ALL SELECT 'usage_events', 'null_logins',
+        (SELECT count(*) FROM usage_events WHERE monthly_logins IS NULL)
+    UNION ALL SELECT 'usage_events', 'repeated_customer_months',
+        (SELECT count(*) FROM usage_events)
+        - (SELECT count(*) FROM (SELECT DISTINCT customer_id, usage_month FROM usage_events))
+    UNION ALL SELECT 'usage_events', 'unknown_customer_rows',
+        (SELECT count(*) FROM usage_events u
+         WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = u.customer_id))
+)
+SELECT table_name, metric, value::BIGINT AS value FROM m

@@ -1,0 +1,28 @@
+, qc AS (
+    SELECT customer_id, year(signup_date) || '-Q' || quarter(signup_date) AS cohort
+    FROM dimension WHERE signup_date IS NOT NULL
+), qs AS (SELECT cohort, count(*)::BIGINT AS cohort_size FROM qc GROUP BY 1)
+, qr AS (
+SELECT qc.cohort, f.months_since_signup, qs.cohort_size,
+       count(DISTINCT CASE WHEN f.is_active THEN f.customer_id END)::BIGINT AS active_customers,
+       count(DISTINCT CASE WHEN f.is_active THEN f.customer_id END)::DOUBLE / qs.cohort_size
+           AS retention_rate
+FROM month_fact f JOIN qc ON f.customer_id = qc.customer_id JOIN qs ON qc.cohort = qs.cohort
+WHERE f.months_since_signup <= 12
+GROUP BY 1, 2, 3
+)
+SELECT cohort, cohort_size,
+       max(CASE WHEN months_since_signup = 0 THEN retention_rate END) AS m0,
+       max(CASE WHEN months_since_signup = 1 THEN retention_rate END) AS m1,
+       max(CASE WHEN months_since_signup = 2 THEN retention_rate END) AS m2,
+       max(CASE WHEN months_since_signup = 3 THEN retention_rate END) AS m3,
+       max(CASE WHEN months_since_signup = 4 THEN retention_rate END) AS m4,
+       max(CASE WHEN months_since_signup = 5 THEN retention_rate END) AS m5,
+       max(CASE WHEN months_since_signup = 6 THEN retention_rate END) AS m6,
+       max(CASE WHEN months_since_signup = 7 THEN retention_rate END) AS m7,
+       max(CASE WHEN months_since_signup = 8 THEN retention_rate END) AS m8,
+       max(CASE WHEN months_since_signup = 9 THEN retention_rate END) AS m9,
+       max(CASE WHEN months_since_signup = 10 THEN retention_rate END) AS m10,
+       max(CASE WHEN months_since_signup = 11 THEN retention_rate END) AS m11,
+       max(CASE WHEN months_since_signup = 12 THEN retention_rate END) AS m12
+FROM qr GROUP BY cohort, cohort_size
