@@ -6,9 +6,9 @@ key holding a third of the rows would make one task do a third of the work. Here
 keys never shuffle: they are joined map-side against a broadcast of the matching rows of the
 other side, while all other rows take the ordinary shuffle join.
 
-Why the broadcast is bounded: a key is hot only if it holds more than ``1 / max_keys`` of the
-rows, so fewer than ``max_keys`` keys qualify, and the other side is unique on the key, so its
-broadcast slice has fewer than ``max_keys`` rows whatever the data size.
+Why the broadcast is bounded: at most ``max_keys`` keys are treated as hot (the heaviest ones,
+which include every key holding more than ``1 / max_keys`` of the rows), and the other side is
+unique on the key, so its broadcast slice has at most ``max_keys`` rows whatever the data size.
 """
 
 from __future__ import annotations
@@ -18,23 +18,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot above this share of the rows (1 / HOT_KEY_LIMIT) ...
+# At most this many keys are treated as hot: the heaviest, which include every key holding
+# more than 1 / HOT_KEY_LIMIT of the rows ...
 HOT_KEY_LIMIT = 100
-# ... and only when it also holds at least this many rows.
+# ... and only keys holding at least this many rows.
 HOT_KEY_MIN_ROWS = 1000
 
 
 def hot_keys(df: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
              min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Keys holding more than ``1/max_keys`` of the rows and at least ``min_rows`` rows.
-
-    The count is a map-side-combined aggregate, so even the hottest key adds one row per task to
-    the shuffle. The result has fewer than ``max_keys`` rows by construction.
+    """The heaviest keys: the ``max_keys`` keys with most rows, among those with at least
+    ``min_rows`` rows.
+
+    Any key holding more than ``1/max_keys`` of all rows is among them, since fewer than
+    ``max_keys`` keys can each hold that much. The count is a map-side-combined aggregate and
+    the selection a per-partition top-k, so this is one pass over the key column and the result
+    has at most ``max_keys`` rows whatever the data size. It only steers how rows are joined;
+    every row is still joined.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return (counts
-            .where((F.col("_rows") * F.lit(max_keys) > total) & (F.col("_rows") >= min_rows))
+    return (counts.where(F.col("_rows") >= min_rows)
+            .orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys)
             .select(key))
 
 

@@ -98,11 +98,6 @@ def row_order() -> list[Column]:
             F.col("active_users").asc_nulls_first(), F.col("support_tickets").asc_nulls_first()]
 
 
-def _window(settings: Settings) -> Window:
-    return (Window.partitionBy("customer_id").orderBy(*row_order())
-            .rowsBetween(-(settings.slope_rows - 1), Window.currentRow))
-
-
 def slope_expr(settings: Settings = DEFAULT, mode: str = "reference") -> Column:
     """Least-squares slope of logins on months since signup over the trailing window rows.
 
@@ -110,23 +105,30 @@ def slope_expr(settings: Settings = DEFAULT, mode: str = "reference") -> Column:
     present, which reproduces the established figures (x 4,5,6 with y 30,NULL,10 gives 240/71).
     ``mode="ols"`` uses only rows where both values are present (the same case gives -10).
     All sums are exact longs; the slope is NULL below two points or for a zero denominator.
+
+    The trailing rows are read with ``lag`` and summed in an ordinary projection, which Spark
+    compiles with the rest of the stage, instead of re-aggregating a sliding frame per row.
     """
-    w = _window(settings)
-    x = F.col("months_since_signup")
-    y = F.col("monthly_logins")
-    if mode == "reference":
-        n = F.count(y).over(w)
-        sx = F.sum(x).over(w)
-        sxx = F.sum(x * x).over(w)
-    elif mode == "ols":
-        both = x.isNotNull() & y.isNotNull()
-        n = F.count(F.when(both, F.lit(1))).over(w)
-        sx = F.sum(F.when(both, x)).over(w)
-        sxx = F.sum(F.when(both, x * x)).over(w)
-    else:
+    if mode not in ("reference", "ols"):
         raise ValueError(f"unknown slope mode {mode!r}")
-    sy = F.sum(y).over(w) if mode == "reference" else F.sum(F.when(x.isNotNull(), y)).over(w)
-    sxy = F.sum(x * y).over(w)
+    order = Window.partitionBy("customer_id").orderBy(*row_order())
+    xs = [F.col("months_since_signup")] + [
+        F.lag("months_since_signup", k).over(order) for k in range(1, settings.slope_rows)]
+    ys = [F.col("monthly_logins")] + [
+        F.lag("monthly_logins", k).over(order) for k in range(1, settings.slope_rows)]
+    # A lagged value is NULL both before the first row and for a NULL value; sums skip both.
+    if mode == "ols":
+        xs = [F.when(y.isNotNull(), x) for x, y in zip(xs, ys)]
+        ys = [F.when(x.isNotNull(), y) for x, y in zip(xs, ys)]
+
+    def total(cols: list[Column]) -> Column:
+        return sum((F.coalesce(c, F.lit(0)) for c in cols[1:]), F.coalesce(cols[0], F.lit(0)))
+
+    n = total([y.isNotNull().cast("long") for y in ys])
+    sx = total(xs)
+    sxx = total([x * x for x in xs])
+    sy = total(ys)
+    sxy = total([x * y for x, y in zip(xs, ys)])
     den = n * sxx - sx * sx
     return F.when((n >= 2) & (den != 0), (n * sxy - sx * sy) / den)
 
