@@ -98,10 +98,10 @@ def row_order() -> list[Column]:
             F.col("active_users").asc_nulls_first(), F.col("support_tickets").asc_nulls_first()]
 
 
-def slope_expr(settings: Settings = DEFAULT, mode: str = "reference") -> Column:
+def slope_expr(settings: Settings = DEFAULT, mode: str = "established") -> Column:
     """Least-squares slope of logins on months since signup over the trailing window rows.
 
-    ``mode="reference"`` sums x and x² over every window row but xy and y only where logins are
+    ``mode="established"`` sums x and x² over every window row but xy and y only where logins are
     present, which reproduces the established figures (x 4,5,6 with y 30,NULL,10 gives 240/71).
     ``mode="ols"`` uses only rows where both values are present (the same case gives -10).
     All sums are exact longs; the slope is NULL below two points or for a zero denominator.
@@ -109,7 +109,7 @@ def slope_expr(settings: Settings = DEFAULT, mode: str = "reference") -> Column:
     The trailing rows are read with ``lag`` and summed in an ordinary projection, which Spark
     compiles with the rest of the stage, instead of re-aggregating a sliding frame per row.
     """
-    if mode not in ("reference", "ols"):
+    if mode not in ("established", "ols"):
         raise ValueError(f"unknown slope mode {mode!r}")
     order = Window.partitionBy("customer_id").orderBy(*row_order())
     xs = [F.col("months_since_signup")] + [
@@ -154,7 +154,7 @@ def health_score(logins: Column, users: Column, tickets: Column, base_logins: Co
 
 
 def login_slope(aligned: DataFrame, settings: Settings = DEFAULT,
-                mode: str = "reference") -> DataFrame:
+                mode: str = "established") -> DataFrame:
     """Per usage row, the trailing three-row login slope."""
     return aligned.select("customer_id", "usage_month", "months_since_signup", "monthly_logins",
                           slope_expr(settings, mode).alias("logins_slope_3m"))
@@ -176,7 +176,7 @@ def score_usage(aligned: DataFrame, settings: Settings = DEFAULT,
     scored = aligned.withColumns({
         "baseline_logins": F.when(avg_l != 0, avg_l),
         "_baseline_users": F.when(avg_u != 0, avg_u),
-        "logins_slope_3m": slope_expr(settings, "reference"),
+        "logins_slope_3m": slope_expr(settings, "established"),
         LAST_ROW: F.lead(F.lit(1), 1).over(ordered).isNull(),
     })
     scored = scored.withColumn("health_score", health_score(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
-from churnlens.session import ensure_checkpoint_dir
+from churnlens.session import cut_lineage, ensure_checkpoint_dir
 from churnlens.sources.feeds import Feeds, read_feeds
 from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
 
@@ -48,7 +48,7 @@ def quarantine_usage(spark: SparkSession, usage: DataFrame, customers_clean: Dat
     return the quarantined rows."""
     split = quality.split_usage(usage, customers_clean)
     ensure_checkpoint_dir(spark)
-    split = split.checkpoint()
+    split = cut_lineage(split)
     split.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("overwrite").parquet(os.path.join(root, "accepted_usage"))
     split.where(F.col("reason").isNotNull()) \
@@ -62,7 +62,7 @@ def quarantine_events(spark: SparkSession, deduped: DataFrame, customers_clean:
     quarantined rows."""
     split = quality.split_events(deduped, customers_clean)
     ensure_checkpoint_dir(spark)
-    split = split.checkpoint()
+    split = cut_lineage(split)
     split.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("overwrite").parquet(os.path.join(root, "accepted_events"))
     split.where(F.col("reason").isNotNull()) \
@@ -110,7 +110,7 @@ def merge_usage_batch(spark: SparkSession, table: str, batch: DataFrame,
         merged = latest_delivery(batch.drop(BUCKET))
     merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
     # Cut the lineage to the files being replaced before overwriting them.
-    merged = merged.checkpoint()
+    merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
 

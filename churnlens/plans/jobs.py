@@ -93,7 +93,7 @@ def usage_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def login_slope_3m(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return usage.align_then(m.usage_clean, m.lifecycle,
-                            lambda a: usage.login_slope(a, m.settings, "reference"))
+                            lambda a: usage.login_slope(a, m.settings, "established"))
 
 
 def login_slope_3m_ols(spark: SparkSession, folder: str) -> DataFrame:

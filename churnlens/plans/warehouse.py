@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, marts, quality, usage
 from churnlens.plans.model import Model
-from churnlens.session import ensure_checkpoint_dir, output_root
+from churnlens.session import cut_lineage, ensure_checkpoint_dir, output_root
 from churnlens.sources.feeds import read_feeds
 from churnlens.sources.marts import MART_TABLES, load_marts, new_version, publish, write_marts
 
@@ -34,8 +34,8 @@ def build_marts(model: Model, root: str) -> dict[str, str]:
     """Compute and write the six marts under ``root``; return the published table paths."""
     spark = model.spark
     ensure_checkpoint_dir(spark)
-    lifecycle = model.lifecycle.checkpoint()
-    scored = model.scored_with_flag.checkpoint()
+    lifecycle = cut_lineage(model.lifecycle)
+    scored = cut_lineage(model.scored_with_flag)
     scored_plain = scored.drop(usage.LAST_ROW)
     recency = usage.usage_recency(scored)
     dimension = marts.customer_dimension(lifecycle, recency, model.settings)

@@ -57,3 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the session's checkpoint folder and return the checkpointed frame.
+
+    The frame is persisted first so that writing the checkpoint files reuses the computed
+    partitions instead of computing the plan a second time; the cache is released afterwards.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
-from churnlens.session import ensure_checkpoint_dir
+from churnlens.session import cut_lineage, ensure_checkpoint_dir
 from churnlens.sources.feeds import SCHEMAS, read_feed
 
 BUCKET = "_bucket"
@@ -52,11 +52,12 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
      .partitionBy(BUCKET).parquet(path))
 
 
-def _with_sentinels(df: DataFrame, buckets: DataFrame) -> DataFrame:
+def _with_sentinels(df: DataFrame, buckets: list[int]) -> DataFrame:
     """Rows tagged with their bucket, plus one marker row (NULL customer) per touched bucket so
     that a bucket whose rows all disappear is still rewritten, as empty."""
-    markers = buckets.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields], BUCKET)
+    markers = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+        F.explode(F.array(*[F.lit(b).cast("long") for b in buckets])).alias(BUCKET))
     return df.withColumn(BUCKET, _bucket()).unionByName(markers)
 
 
@@ -100,16 +101,33 @@ def dedupe_event_stream(spark: SparkSession, folder: str, root: str,
 # ---------------------------------------------------------------- usage scoring and alerts
 
 def _land(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+    """Write a micro-batch under its own folder, partitioned by customer bucket; a replayed
+    batch overwrites exactly its own folder."""
+    (batch.withColumn(BUCKET, _bucket()).write.mode("overwrite").partitionBy(BUCKET)
+     .parquet(os.path.join(path, f"batch={batch_id}")))
 
 
-def _touched_buckets(batch: DataFrame) -> DataFrame:
-    return batch.select(_bucket().alias(BUCKET)).distinct()
+def _touched_buckets(spark: SparkSession, path: str, batch_id: int) -> list[int]:
+    """Buckets present in a landed batch: a folder listing, at most ``BUCKETS`` numbers."""
+    names = _hadoop_list(spark, os.path.join(path, f"batch={batch_id}"))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BUCKET}="))
 
 
-def _rows_of_buckets(df: DataFrame, buckets: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, _bucket()).join(F.broadcast(buckets), BUCKET, "left_semi") \
-        .drop(BUCKET)
+def _hadoop_list(spark: SparkSession, folder: str) -> list[str]:
+    from churnlens.sources.marts import _hadoop_fs
+
+    fs, p = _hadoop_fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _landed_rows(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
+    """Everything landed so far for the given buckets; other buckets' files are not read."""
+    return (spark.read.option("basePath", path).parquet(path)
+            .where(F.col(BUCKET).isin(buckets)).drop(BUCKET, "batch"))
+
+
+def _rows_of_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
+    return df.where(_bucket().isin(buckets))
 
 
 def alerts_from_scores(scored: DataFrame, lifecycle_df: DataFrame,
@@ -140,16 +158,18 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
     staged = cleaning.stage_subscription_events(read_feed(spark, os.path.join(
         folder, "subscription_events.parquet"), "subscription_events"), settings)
     lc = lifecycle.customer_lifecycle(customers, lifecycle.event_summary(staged), settings)
-    lc = lc.checkpoint()
+    lc = cut_lineage(lc)
     landed = os.path.join(root, "landed_usage")
     scored_path = os.path.join(root, "customer_month_usage")
     alerts_path = os.path.join(root, "risk_alerts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, landed)
-        buckets = _touched_buckets(batch).checkpoint()
-        history = _rows_of_buckets(spark.read.parquet(landed), buckets)
-        scored = usage.align_and_score(cleaning.clean_usage(history), lc, settings).checkpoint()
+        buckets = _touched_buckets(spark, landed, batch_id)
+        if not buckets:
+            return
+        history = _landed_rows(spark, landed, buckets)
+        scored = cut_lineage(usage.align_and_score(cleaning.clean_usage(history), lc, settings))
         _overwrite_buckets(_with_sentinels(scored, buckets), scored_path)
         if with_alerts:
             alerts = alerts_from_scores(scored, lc)
@@ -177,8 +197,8 @@ def mrr_stream(spark: SparkSession, folder: str, root: str, settings: Settings =
     every event landed so far (deduplicated as in staging), then re-aggregates the movements.
     """
     ensure_checkpoint_dir(spark)
-    customers = cleaning.clean_customers(read_feed(spark, os.path.join(
-        folder, "customers.parquet"), "customers")).checkpoint()
+    customers = cut_lineage(cleaning.clean_customers(read_feed(spark, os.path.join(
+        folder, "customers.parquet"), "customers")))
     landed = os.path.join(root, "landed_events")
     contrib_path = os.path.join(root, "event_contributions")
     moves_path = os.path.join(root, "mrr_movements")
@@ -186,13 +206,15 @@ def mrr_stream(spark: SparkSession, folder: str, root: str, settings: Settings =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, landed)
-        buckets = _touched_buckets(batch).checkpoint()
-        events = _rows_of_buckets(spark.read.parquet(landed), buckets)
+        buckets = _touched_buckets(spark, landed, batch_id)
+        if not buckets:
+            return
+        events = _landed_rows(spark, landed, buckets)
         staged = cleaning.stage_subscription_events(events, settings)
         cust = _rows_of_buckets(customers, buckets)
         lc = lifecycle.customer_lifecycle(cust, lifecycle.event_summary(staged), settings)
         fact = marts.subscription_event_fact(staged, lc, settings)
-        contrib = _with_sentinels(analyses.event_contributions(fact), buckets).checkpoint()
+        contrib = cut_lineage(_with_sentinels(analyses.event_contributions(fact), buckets))
         _overwrite_buckets(contrib, contrib_path)
         analyses.mrr_movements(_contributions(spark, contrib_path, new_business)) \
             .write.mode("overwrite").parquet(moves_path)

@@ -102,17 +102,17 @@ def test_baseline_skips_signup_month_and_null_logins(spark):
     assert b.baseline_logins == 40 and b.baseline_users == 10
 
 
-@pytest.mark.parametrize("ys, reference, ols", [
+@pytest.mark.parametrize("ys, established, ols", [
     ((30, 20, 10), [None, -10.0, -10.0], [None, -10.0, -10.0]),
     ((30, None, 10), [None, None, 240 / 71], [None, None, -10.0]),
 ])
-def test_slope_modes(spark, ys, reference, ols):
+def test_slope_modes(spark, ys, established, ols):
     a = aligned_rows(spark, [(4 + k, y, 5, 0) for k, y in enumerate(ys)])
-    ref = [r.logins_slope_3m for r in usage.login_slope(a, mode="reference")
+    ref = [r.logins_slope_3m for r in usage.login_slope(a, mode="established")
            .orderBy("usage_month").collect()]
     fix = [r.logins_slope_3m for r in usage.login_slope(a, mode="ols")
            .orderBy("usage_month").collect()]
-    assert ref == [x if x is None else pytest.approx(x) for x in reference]
+    assert ref == [x if x is None else pytest.approx(x) for x in established]
     assert fix == [x if x is None else pytest.approx(x) for x in ols]
 
 
