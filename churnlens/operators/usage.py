@@ -190,16 +190,22 @@ def usage_recency(scored: DataFrame) -> DataFrame:
     """Latest health and slope, last month with logins, and months since then.
 
     ``scored`` must carry the last-row flag (``score_usage(..., keep_last_flag=True)``).
-    Recency is measured to the latest usage month of the whole table, found by a scalar
-    subquery rather than a join.
+    Recency is measured to the latest usage month of the whole table. That month is the maximum
+    of the per-customer latest months; it is attached through a one-row broadcast joined on a
+    constant key, so the per-customer aggregate is computed once and reused (a scalar subquery
+    would recompute the scoring).
     """
-    latest_month = scored.agg(F.max("usage_month")).scalar()
     last = F.col(LAST_ROW).cast("int")
     per_customer = scored.groupBy("customer_id").agg(
         F.max_by("health_score", last).alias("latest_health_score"),
         F.max_by("logins_slope_3m", last).alias("latest_logins_slope_3m"),
         F.max(F.when(F.col("monthly_logins") > 0, F.col("usage_month")))
         .alias("last_active_month"),
-    )
-    return per_customer.withColumn(
-        "months_since_last_active", month_diff(F.col("last_active_month"), latest_month))
+        F.max("usage_month").alias("_last_seen"),
+    ).withColumn("_one", F.lit(1))
+    latest = per_customer.agg(F.max("_last_seen").alias("_latest")).withColumn("_one", F.lit(1))
+    return (per_customer.join(F.broadcast(latest), "_one")
+            .select("customer_id", "latest_health_score", "latest_logins_slope_3m",
+                    "last_active_month",
+                    month_diff(F.col("last_active_month"), F.col("_latest"))
+                    .alias("months_since_last_active")))
