@@ -84,6 +84,28 @@ def churn_signal(dimension_or_scored: DataFrame, at: str = "churn_month",
                             pct("_low").alias("pct_health_below_50"))
 
 
+def churn_signal_by_channel(scored: DataFrame, lifecycle: DataFrame,
+                            health_below: float = 50.0) -> DataFrame:
+    """The churn-month signal per acquisition channel: among cancelled customers with a
+    churn-month usage row, the share with a falling login slope and with low health there.
+
+    Channels are as staged (trimmed, case kept); customers without a channel form a NULL group.
+    """
+    flags = (scored.where(F.col("is_churned") & F.col("is_churn_month"))
+             .groupBy("customer_id").agg(
+                 F.max(F.coalesce(F.col("logins_slope_3m") < 0, F.lit(False))).alias("_neg"),
+                 F.max(F.coalesce(F.col("health_score") < health_below, F.lit(False)))
+                 .alias("_low")))
+    joined = flags.join(lifecycle.select("customer_id", "acquisition_channel"), "customer_id")
+    n = F.count(F.lit(1))
+    return joined.groupBy("acquisition_channel").agg(
+        n.cast("long").alias("n_customers"),
+        round_half_away(F.lit(100.0) * F.count_if(F.col("_neg")) / n, 1)
+        .alias("pct_negative_slope"),
+        round_half_away(F.lit(100.0) * F.count_if(F.col("_low")) / n, 1)
+        .alias("pct_health_below_50"))
+
+
 # ---------------------------------------------------------------- retention
 
 def _cohort_retention(dimension: DataFrame, month_fact: DataFrame, cohort: Column,

@@ -437,3 +437,8 @@ def health_weight_calibration(spark: SparkSession, folder: str) -> DataFrame:
         .select("customer_id", "baseline_users")
     comps = models.health_components(m.customer_month_usage, base_users, m.settings)
     return models.calibrate_health_weights(comps, m.settings)
+
+
+def churn_signal_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analyses.churn_signal_by_channel(m.customer_month_usage, m.lifecycle)

@@ -6,12 +6,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution coalesces small shuffle partitions,
 # turns joins whose runtime size is small into broadcasts, and splits skewed shuffle partitions.
+# On a large cluster, set spark.sql.shuffle.partitions generously (about total shuffle bytes /
+# 256 MB, e.g. several tens of thousands for the usage feed at 100 TB) and let adaptive
+# execution coalesce towards the advisory size below.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 

@@ -1,0 +1,10 @@
+, pop AS (
+    SELECT customer_id, bool_or(coalesce(logins_slope_3m < 0, FALSE)) AS neg,
+           bool_or(coalesce(health_score < 50, FALSE)) AS low
+    FROM scored WHERE is_churned AND is_churn_month GROUP BY 1
+)
+SELECT l.acquisition_channel, count(*)::BIGINT AS n_customers,
+       round(100.0 * count(*) FILTER (WHERE neg) / count(*) * 10.0) / 10.0 AS pct_negative_slope,
+       round(100.0 * count(*) FILTER (WHERE low) / count(*) * 10.0) / 10.0 AS pct_health_below_50
+FROM pop JOIN lifecycle l ON pop.customer_id = l.customer_id
+GROUP BY 1
