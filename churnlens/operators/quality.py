@@ -297,7 +297,9 @@ def data_quality_profile(customers: DataFrame, events: DataFrame, usage: DataFra
 def late_arrival_report(events: DataFrame, usage: DataFrame) -> DataFrame:
     """How late rows land, in months after their business month, with the worst lag in days."""
     def lateness(df: DataFrame, table: str, business: Column) -> DataFrame:
-        loaded = F.to_date(F.col("loaded_at"))
+        # The UTC calendar day of the landing instant, whatever the session time zone.
+        loaded = F.date_add(F.lit("1970-01-01").cast("date"),
+                            F.floor(F.col("loaded_at").cast("long") / 86400).cast("int"))
         return (df.select(business.alias("_b"), loaded.alias("_l"))
                 .select((month_index("_l") - month_index("_b")).alias("months_late"),
                         F.datediff("_l", "_b").alias("_days"))
