@@ -87,3 +87,19 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     if then is not None:
         cold, warm = then(cold), then(warm)
     return cold.unionByName(warm)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Every row of ``df`` with the columns of the single-row frame ``one_row`` appended.
+
+    A hash join against a one-row broadcast. The join key is 1 on both sides but derived from
+    each side's first column (the length of its empty prefix, plus one), so the optimizer cannot
+    prove it constant and keeps an equi-join instead of turning it into a nested-loop join.
+    """
+    def key(frame: DataFrame) -> F.Column:
+        empty = F.substring(F.col(frame.columns[0]).cast("string"), 1, 0)
+        return F.coalesce(F.length(empty), F.lit(0)) + F.lit(1)
+
+    left = df.withColumn("_attach", key(df))
+    right = F.broadcast(one_row.withColumn("_attach", key(one_row)))
+    return left.join(right, "_attach", "inner").drop("_attach")

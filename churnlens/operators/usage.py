@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.functions import clip01, first_of_month, month_diff, round_half_away
-from churnlens.operators.skew import drop_orphan_hot_keys
+from churnlens.operators.skew import attach_row, drop_orphan_hot_keys
 
 ALIGNED_COLUMNS = ("customer_id", "usage_month", "monthly_logins", "is_login_gap",
                    "active_users", "support_tickets", "months_since_signup", "churn_date",
@@ -191,9 +191,8 @@ def usage_recency(scored: DataFrame) -> DataFrame:
 
     ``scored`` must carry the last-row flag (``score_usage(..., keep_last_flag=True)``).
     Recency is measured to the latest usage month of the whole table. That month is the maximum
-    of the per-customer latest months; it is attached through a one-row broadcast joined on a
-    constant key, so the per-customer aggregate is computed once and reused (a scalar subquery
-    would recompute the scoring).
+    of the per-customer latest months; it is attached with ``attach_row``, so the per-customer
+    aggregate is computed once and reused (a scalar subquery would recompute the scoring).
     """
     last = F.col(LAST_ROW).cast("int")
     per_customer = scored.groupBy("customer_id").agg(
@@ -202,9 +201,9 @@ def usage_recency(scored: DataFrame) -> DataFrame:
         F.max(F.when(F.col("monthly_logins") > 0, F.col("usage_month")))
         .alias("last_active_month"),
         F.max("usage_month").alias("_last_seen"),
-    ).withColumn("_one", F.lit(1))
-    latest = per_customer.agg(F.max("_last_seen").alias("_latest")).withColumn("_one", F.lit(1))
-    return (per_customer.join(F.broadcast(latest), "_one")
+    )
+    latest = per_customer.agg(F.max("_last_seen").alias("_latest"))
+    return (attach_row(per_customer, latest)
             .select("customer_id", "latest_health_score", "latest_logins_slope_3m",
                     "last_active_month",
                     month_diff(F.col("last_active_month"), F.col("_latest"))
