@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.functions import first_of_month, md5_key, round_half_away
+from churnlens.operators.skew import sequence_hot_keys, split_hot
 
 CUSTOMER_DIMENSION_COLUMNS = (
     "customer_key", "customer_id", "signup_date", "signup_month", "initial_plan",
@@ -109,24 +110,34 @@ def customer_month_fact(spine: DataFrame, scored: DataFrame) -> DataFrame:
     }).select(*MONTH_FACT_COLUMNS)
 
 
+def _event_order() -> list[Column]:
+    # Rows equal in date and id (the same event re-sent in another form) are ordered by their
+    # remaining columns so that the numbering is reproducible.
+    return [F.col("event_date").asc_nulls_last(), F.col("event_id").asc(),
+            *[F.col(c).asc_nulls_first() for c in
+              ("event_type", "plan_from", "plan_to", "cancellation_reason")]]
+
+
 def subscription_event_fact(staged: DataFrame, lifecycle: DataFrame,
                             settings: Settings = DEFAULT) -> DataFrame:
-    """Staged events priced at assumed plan prices, with MRR delta, sequence and churn flag."""
-    # The per-customer sequence needs all of a customer's events in one partition; the join
-    # shares that hash partitioning, so it adds no shuffle and no skew of its own.
+    """Staged events priced at assumed plan prices, with MRR delta, sequence and churn flag.
+
+    Ordinary customers are numbered with a per-customer window on the join's partitioning. The
+    events of hot customers (see ``skew.hot_keys``) are joined map-side and numbered in
+    parallel date ranges, so no customer's events have to fit in one task.
+    """
     lc = lifecycle.select("customer_id", "churn_date")
-    return _price_and_sequence(staged.join(lc, "customer_id", "left"), settings)
+    cold_rows, hot_rows, hot = split_hot(staged, "customer_id")
+    seq = F.row_number().over(Window.partitionBy("customer_id").orderBy(*_event_order()))
+    cold = cold_rows.join(lc, "customer_id", "left").withColumn("_seq", seq)
+    warm = sequence_hot_keys(
+        hot_rows.join(F.broadcast(lc.join(hot, "customer_id", "left_semi")), "customer_id",
+                      "left"),
+        "customer_id", "event_date", _event_order())
+    return _price(cold, settings).unionByName(_price(warm, settings))
 
 
-def _price_and_sequence(j: DataFrame, settings: Settings) -> DataFrame:
-    # Rows equal in date and id (the same event re-sent in another form) are ordered by their
-    # remaining columns so that the numbering is reproducible.
-    seq = F.row_number().over(Window.partitionBy("customer_id")
-                              .orderBy(F.col("event_date").asc_nulls_last(),
-                                       F.col("event_id").asc(),
-                                       *[F.col(c).asc_nulls_first() for c in
-                                         ("event_type", "plan_from", "plan_to",
-                                          "cancellation_reason")]))
+def _price(j: DataFrame, settings: Settings) -> DataFrame:
     from_price = plan_price(F.col("plan_from"), settings)
     to_price = plan_price(F.col("plan_to"), settings)
     return j.select(
@@ -141,7 +152,7 @@ def _price_and_sequence(j: DataFrame, settings: Settings) -> DataFrame:
         to_price.alias("plan_to_price"),
         (F.coalesce(to_price, F.lit(0).cast("long")) - from_price).alias("mrr_delta"),
         "cancellation_reason",
-        seq.cast("long").alias("customer_event_seq"),
+        F.col("_seq").cast("long").alias("customer_event_seq"),
         F.when(F.col("churn_date").isNull(), F.lit(False))
         .otherwise(F.col("event_date") > F.col("churn_date")).alias("is_event_after_churn"),
     )

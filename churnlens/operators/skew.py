@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # At most this many keys are treated as hot: the heaviest, which include every key holding
@@ -103,3 +103,30 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn("_attach", key(df))
     right = F.broadcast(one_row.withColumn("_attach", key(one_row)))
     return left.join(right, "_attach", "inner").drop("_attach")
+
+
+def sequence_hot_keys(df: DataFrame, key: str, date_col: str, order: list,
+                      out: str = "_seq", parts: int = 64) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order`` (which starts with ``date_col`` ascending,
+    NULL last) without putting a whole key in one task.
+
+    Meant for the rows of hot keys. Each key's rows are cut into ``parts`` date ranges of equal
+    width between its first and last date (undated rows form a final part). The cut is monotone
+    in the order and needs no sampling, so it is the same on every recomputation. Rows are
+    numbered within their (key, part), and the row counts of the key's earlier parts are added
+    from a table of at most (keys x parts) rows, which is broadcast.
+    """
+    span = df.groupBy(key).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
+    width = F.datediff(F.col("_hi"), F.col("_lo")) + F.lit(1)
+    part = F.when(F.col(date_col).isNull(), F.lit(parts)).otherwise(
+        F.floor(F.datediff(F.col(date_col), F.col("_lo")) * F.lit(parts) / width).cast("int"))
+    cut = df.join(F.broadcast(span), key).withColumn("_part", part).drop("_lo", "_hi")
+    local = cut.withColumn("_local", F.row_number().over(
+        Window.partitionBy(key, "_part").orderBy(*order)))
+    counts = cut.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_part",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), [key, "_part"])
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
+            .drop("_part", "_local", "_offset"))
