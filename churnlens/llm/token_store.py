@@ -40,14 +40,15 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, width: int, id_c
                      text_column: str) -> bytes:
     """A dictionary for the store, trained on a bounded sample.
 
-    The sample is the first ``SAMPLE_CHARS`` characters of the ``SAMPLE_DOCUMENTS`` rows with the
-    smallest hash of their id. A corpus too small for training serves as the dictionary itself.
-    The choice affects the store's size only, never its content.
+    The sample is the first ``SAMPLE_CHARS`` characters of about ``SAMPLE_DOCUMENTS`` texts, those whose
+    id has a hash in the matching share of the hash range. A corpus too small for training serves as
+    the dictionary itself. The choice affects the store's size only, never its content.
     """
-    rows = (documents.where(F.length(text_column) > 0)
-            .select(F.xxhash64(id_column).alias("rank"),
-                    F.substring(text_column, 1, SAMPLE_CHARS).alias("text"))
-            .orderBy("rank", "text").limit(SAMPLE_DOCUMENTS).collect())
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    bound = int(share * (2**64 - 1)) - 2**63
+    rows = (documents.where((F.xxhash64(id_column) <= bound) & (F.length(text_column) > 0))
+            .select(F.substring(text_column, 1, SAMPLE_CHARS).alias("text"))
+            .limit(2 * SAMPLE_DOCUMENTS).collect())
     samples = [serialized(ids, width) for ids in encoder(tokenizer_path).encode(r.text for r in rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
