@@ -94,7 +94,7 @@ class Packer:
         starts = stops - lengths
 
         penalty = np.full(len(ids) + 1, np.inf)
-        penalty[::INNER_STEP] = INNER_CUT
+        penalty[::min(INNER_STEP, self.window)] = INNER_CUT
         inside = np.flatnonzero(self.ends[ids[:-1]] & self.begins[ids[1:]]) + 1
         penalty[inside] = SENTENCE_CUT
         penalty[0] = 0
@@ -168,7 +168,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 2048
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            texts = (t or "" for t in batch.column(1).to_pylist())
+            texts = (t.as_py() or "" for t in batch.column(1))
             for doc, ids in zip(batch.column(0).to_pylist(), tokens.encode(texts), strict=True):
                 packer.add(doc, ids)
                 if packer.held >= BLOCK_TOKENS and (found := packer.cut(last=False)):

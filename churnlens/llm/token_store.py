@@ -44,8 +44,8 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, width: int, id_c
     id has a hash in the matching share of the hash range. A corpus too small for training serves as
     the dictionary itself. The choice affects the store's size only, never its content.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    bound = int(share * (2**64 - 1)) - 2**63
+    rows_in_all = max(SAMPLE_DOCUMENTS, documents.count())
+    bound = (2**64 - 1) * SAMPLE_DOCUMENTS // rows_in_all - 2**63
     rows = (documents.where((F.xxhash64(id_column) <= bound) & (F.length(text_column) > 0))
             .select(F.substring(text_column, 1, SAMPLE_CHARS).alias("text"))
             .limit(2 * SAMPLE_DOCUMENTS).collect())
@@ -105,7 +105,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            texts = (t or "" for t in batch.column(1).to_pylist())
+            texts = (t.as_py() or "" for t in batch.column(1))
             for doc, ids in zip(batch.column(0).to_pylist(), tokens.encode(texts), strict=True):
                 frame = compressor.compress(serialized(np.append(ids, np.uint32(end_id)), width))
                 index.append({"id": doc, "offset": size, "size": len(frame),
@@ -174,7 +174,8 @@ def read_document(spark: SparkSession, path: str, doc_id) -> DataFrame:
     ``start`` counts from the start of the document's shard."""
     dictionary, width = read_dictionary(spark, path)
     blocks = (spark.read.parquet(f"{path}/blocks")
-              .where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)))
+              .where((F.col("first_id").isNull() | (F.col("first_id") <= doc_id))
+                     & (F.col("last_id") >= doc_id)))
     entry = F.filter("documents", lambda d: d["id"] == doc_id)
     before = F.aggregate(F.filter("documents", lambda d: d["id"] < doc_id), F.lit(0).cast("long"),
                          lambda total, d: total + d["n_tokens"])

@@ -9,7 +9,7 @@ import numpy as np
 
 from churnlens.llm.hashing import StretchHasher, scattered
 
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 NEWLINE = 0x0A
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
