@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
 from churnlens.session import cut_lineage, ensure_checkpoint_dir
-from churnlens.sources.feeds import Feeds, read_feeds
+from churnlens.sources.feeds import Feeds, read_feeds, require_load_times
 from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
 
 BUCKET = "_bucket"
@@ -130,7 +130,9 @@ def _copies(df: DataFrame, columns: list[str]) -> DataFrame:
     Counting copies is an aggregate that combines map-side, so even a group of identical rows
     holding a large share of the feed never has to be numbered row by row in one task.
     """
-    fp = F.sha2(F.to_json(F.struct(*columns)), 256)
+    # Times enter as microseconds, so that the session's time zone makes no difference.
+    fp = F.sha2(F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c)
+                                     for c in columns])), 256)
     return (df.select(*columns).withColumn("_fp", fp)
             .groupBy("_fp").agg(F.first(F.struct(*columns)).alias("_row"),
                                 F.count(F.lit(1)).alias("_copies"))
@@ -154,7 +156,7 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
     The durable record of processed rows is the number of copies of each distinct row landed by
     committed runs, so rows arriving late with an old ``loaded_at`` are still picked up and no
     copy is landed twice. Staged events are deduplicated against everything staged before on
-    the seven raw columns; staged usage keeps repeats (as copy counts), as full staging does.
+    the seven raw columns; staged usage keeps repeats, as full staging does.
     Returns row counts of the two staged tables.
     """
     runs = _committed_runs(spark, root)
@@ -165,6 +167,7 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
                                              "active_users", "support_tickets", "loaded_at"])}
     ensure_checkpoint_dir(spark)
     for name, (df, cols) in tables.items():
+        require_load_times(df, name)
         rows = _copies(df.where(F.col("loaded_at") <= cut), cols)
         landed_dirs = [os.path.join(root, "landed", name, f"run={r}") for r in runs]
         if landed_dirs:
@@ -179,14 +182,13 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
         if name == "events":
             key = F.sha2(F.to_json(F.struct(*RAW_EVENT_COLUMNS)), 256)
             raw = new.select(*RAW_EVENT_COLUMNS).distinct().withColumn("_raw_key", key)
-            staged_dirs = [os.path.join(root, "staged_events", f"run={r}") for r in runs]
-            if staged_dirs:
-                before = spark.read.parquet(*staged_dirs).select("_raw_key")
+            if landed_dirs:
+                before = spark.read.parquet(*landed_dirs).select(key.alias("_raw_key"))
                 raw = raw.join(before, "_raw_key", "left_anti")
-            cleaning.derive_direction(_clean_keep_key(raw)).write.mode("overwrite").parquet(
+            cleaning.derive_direction(_clean_distinct(raw)).write.mode("overwrite").parquet(
                 os.path.join(root, "staged_events", f"run={run}"))
         else:
-            cleaning.clean_usage(new) \
+            cleaning.clean_usage(expand_copies(new).drop("_fp")) \
                 .write.mode("overwrite").parquet(os.path.join(root, "staged_usage",
                                                               f"run={run}"))
     _write_text(spark, os.path.join(root, "_commits", f"{run}.json"),
@@ -194,8 +196,8 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
     return staged_counts(spark, root)
 
 
-def _clean_keep_key(raw: DataFrame) -> DataFrame:
-    """``clean_events`` without its dedupe step (already done), keeping the raw-row key."""
+def _clean_distinct(raw: DataFrame) -> DataFrame:
+    """``clean_events`` without its dedupe step, which is already done."""
     from churnlens.functions import blank_to_null, parse_mixed_date, strip_blank
 
     reason = strip_blank("cancellation_reason")
@@ -204,8 +206,7 @@ def _clean_keep_key(raw: DataFrame) -> DataFrame:
         F.lower(strip_blank("event_type")).alias("event_type"),
         strip_blank("plan_from").alias("plan_from"),
         blank_to_null(strip_blank("plan_to")).alias("plan_to"),
-        F.coalesce(blank_to_null(reason), F.lit("Unknown")).alias("cancellation_reason"),
-        "_raw_key")
+        F.coalesce(blank_to_null(reason), F.lit("Unknown")).alias("cancellation_reason"))
 
 
 def staged_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -217,8 +218,8 @@ def staged_counts(spark: SparkSession, root: str) -> DataFrame:
     events = staged_table(spark, root, "staged_events")
     usage = staged_table(spark, root, "staged_usage")
     n_events = events.count() if events is not None else 0
-    n_usage = (usage.agg(F.sum("_copies")).collect()[0][0] or 0) if usage is not None else 0
-    out = [("staged_events", n_events), ("staged_usage", int(n_usage))]
+    n_usage = usage.count() if usage is not None else 0
+    out = [("staged_events", n_events), ("staged_usage", n_usage)]
     return spark.createDataFrame(out, "table_name string, row_count long")
 
 
@@ -240,9 +241,10 @@ def refresh_marts(spark: SparkSession, folder: str, cutoff, root: str,
 
     feeds = read_feeds(spark, folder)
     cut = F.lit(cutoff).cast("timestamp")
-    upto = Feeds(feeds.customers,
-                 feeds.subscription_events.where(F.col("loaded_at") <= cut),
-                 feeds.usage_events.where(F.col("loaded_at") <= cut))
+    events = require_load_times(feeds.subscription_events, "subscription_events")
+    usage = require_load_times(feeds.usage_events, "usage_events")
+    upto = Feeds(feeds.customers, events.where(F.col("loaded_at") <= cut),
+                 usage.where(F.col("loaded_at") <= cut))
     paths = build_marts(Model(spark, upto, settings), root)
     _write_text(spark, os.path.join(root, "_LAST_CUTOFF.json"),
                 json.dumps({"cutoff": str(cutoff)}))

@@ -7,9 +7,9 @@ reused on any source with the same columns.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from churnlens.operators import analyses, cleaning, lifecycle, marts, models, qu
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
+from churnlens.sources.marts import current_version
 from churnlens.streaming import jobs as streams
 
 
@@ -324,32 +325,38 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     test results beside the marts instead of raising; ``warehouse.build_warehouse`` raises by
     default.
     """
-    return warehouse.build_warehouse(spark, folder, fail_on_error=False)
+    return warehouse.build_warehouse(spark, folder, root=_job_root(spark, "warehouse", folder),
+                                     fail_on_error=False)
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the marts, then answer the four dashboard questions from the stored tables."""
-    root = output_root(spark, f"dashboard-{uuid.uuid4().hex[:12]}")
-    warehouse.build_warehouse(spark, folder, root=root, fail_on_error=False)
+    """Answer the four dashboard questions from the marts that ``build_warehouse`` stored.
+
+    The marts are built first only if there are none yet for this folder.
+    """
+    root = _job_root(spark, "warehouse", folder)
+    if current_version(spark, root) is None:
+        warehouse.build_warehouse(spark, folder, root=root, fail_on_error=False)
     return warehouse.refresh_dashboard(spark, root)
 
 
 # ---------------------------------------------------------------- incremental
 
-def _fresh_root(spark: SparkSession, name: str) -> str:
-    return output_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+def _job_root(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job keeps its tables and progress: the same place in every run over a folder."""
+    return output_root(spark, f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
 
 
 def quarantine_usage_rows(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return incremental.quarantine_usage(spark, m.feeds.usage_events, m.customers_clean,
-                                        _fresh_root(spark, "quarantine-usage"))
+                                        _job_root(spark, "quarantine-usage", folder))
 
 
 def quarantine_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return incremental.quarantine_events(spark, m.events_deduped, m.customers_clean,
-                                         _fresh_root(spark, "quarantine-events"))
+                                         _job_root(spark, "quarantine-events", folder))
 
 
 # Usage deliveries are merged in this many batches, in reverse batch order, to exercise
@@ -360,7 +367,7 @@ MERGE_BATCHES = 3
 def merge_usage_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the whole usage feed into a per-customer-month table, batch by batch."""
     usage_events = _model(spark, folder).feeds.usage_events
-    table = os.path.join(_fresh_root(spark, "usage-latest"), "usage")
+    table = os.path.join(_job_root(spark, "usage-latest", folder), "usage")
     batch_of = F.pmod(F.xxhash64(*usage_events.columns), F.lit(MERGE_BATCHES))
     for b in reversed(range(MERGE_BATCHES)):
         incremental.merge_usage_batch(spark, table, usage_events.where(batch_of == b))
@@ -374,7 +381,7 @@ INCREMENT_CUTOFFS = ("2023-07-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 0
 def ingest_feed_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feeds in three increments; the staged tables end equal to full staging."""
     m = _model(spark, folder)
-    root = _fresh_root(spark, "ingest")
+    root = _job_root(spark, "ingest", folder)
     out = None
     for cutoff in INCREMENT_CUTOFFS:
         out = incremental.ingest_increment(spark, m.feeds, cutoff, root)
@@ -383,7 +390,7 @@ def ingest_feed_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_marts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the marts at each increment cutoff; the last refresh covers every row."""
-    root = _fresh_root(spark, "marts")
+    root = _job_root(spark, "marts", folder)
     out = None
     for cutoff in INCREMENT_CUTOFFS:
         out = incremental.refresh_marts(spark, folder, cutoff, root)
@@ -393,22 +400,22 @@ def refresh_marts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def stream_event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.dedupe_event_stream(spark, folder, _fresh_root(spark, "stream-dedupe"))
+    return streams.dedupe_event_stream(spark, folder, _job_root(spark, "stream-dedupe", folder))
 
 
 def stream_usage_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    out = streams.score_usage_stream(spark, folder, _fresh_root(spark, "stream-scoring"))
+    out = streams.score_usage_stream(spark, folder, _job_root(spark, "stream-scoring", folder))
     return out["customer_month_usage"]
 
 
 def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    out = streams.score_usage_stream(spark, folder, _fresh_root(spark, "stream-alerts"),
+    out = streams.score_usage_stream(spark, folder, _job_root(spark, "stream-alerts", folder),
                                      with_alerts=True)
     return out["risk_alerts"]
 
 
 def stream_mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.mrr_stream(spark, folder, _fresh_root(spark, "stream-mrr"))
+    return streams.mrr_stream(spark, folder, _job_root(spark, "stream-mrr", folder))
 
 
 # ---------------------------------------------------------------- learned views
@@ -418,7 +425,7 @@ def churn_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     written beside the scores and logged."""
     m = _model(spark, folder)
     scores, auc = models.churn_propensity(m.customer_month_usage, m.lifecycle)
-    root = _fresh_root(spark, "propensity")
+    root = _job_root(spark, "propensity", folder)
     scores.write.mode("overwrite").parquet(os.path.join(root, "scores"))
     spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double") \
         .write.mode("overwrite").json(os.path.join(root, "metrics"))

@@ -94,17 +94,20 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -
     if feed not in SCHEMAS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(SCHEMAS)}")
     if fmt == "csv":
+        # Columns are matched by their header; quoted values may hold commas, quotes and newlines.
         raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-               .schema(SCHEMAS[feed]).csv(path))
-        header = spark.read.option("header", True).csv(path).columns
-        missing = [c for c in REQUIRED[feed] if c not in header]
-        if missing:
-            raise MissingColumnError(
-                f"{feed} is missing required column(s): {', '.join(missing)}")
-        return raw
+               .option("multiLine", True).option("escape", '"').csv(path))
+        return conform(raw, feed)
     return conform(spark.read.format(fmt).load(path), feed)
 
 
+def require_load_times(df: DataFrame, feed: str) -> DataFrame:
+    """``df`` itself; raises if a row has no ``loaded_at``, which incremental jobs select rows by."""
+    if df.where(F.col("loaded_at").isNull()).limit(1).count():
+        raise MissingColumnError(f"{feed} has rows without loaded_at")
+    return df
+
+
 def feed_path(folder: str, feed: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{feed}.{fmt}")
 

@@ -33,7 +33,10 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through Hadoop's file system API (works on any shared store)."""
+    """Write a small text file through Hadoop's file system API (works on any shared store).
+
+    The new file replaces the old one in one step, so readers always find one of them.
+    """
     fs, jpath = _hadoop_fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex)
     out = fs.create(tmp, True)
@@ -41,9 +44,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    tmp, jpath = fs.makeQualified(tmp), fs.makeQualified(jpath)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(tmp, jpath, options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:

@@ -24,6 +24,7 @@ from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
 from churnlens.session import cut_lineage, ensure_checkpoint_dir
 from churnlens.sources.feeds import SCHEMAS, read_feed
+from churnlens.sources.marts import _hadoop_fs
 
 BUCKET = "_bucket"
 # Customer hash buckets of maintained tables; a micro-batch rewrites only those it touches.
@@ -32,14 +33,18 @@ BUCKETS = 64
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed as a stream: ``folder/feed`` if it is a landing directory of Parquet files,
-    otherwise the single ``folder/feed.parquet`` file."""
+    """A feed as a stream, with every file it has.
+
+    A feed is a landing directory ``folder/feed``, a Parquet folder ``folder/feed.parquet`` or a
+    single file of that name; which of them it is, is asked of the store that holds it.
+    """
     reader = spark.readStream.schema(SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landing = os.path.join(folder, feed)
-    if os.path.isdir(landing):
-        return reader.parquet(landing)
+    for path in (os.path.join(folder, feed), os.path.join(folder, f"{feed}.parquet")):
+        fs, at = _hadoop_fs(spark, path)
+        if fs.exists(at) and fs.getFileStatus(at).isDirectory():
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(folder)
 
 
@@ -114,8 +119,6 @@ def _touched_buckets(spark: SparkSession, path: str, batch_id: int) -> list[int]
 
 
 def _hadoop_list(spark: SparkSession, folder: str) -> list[str]:
-    from churnlens.sources.marts import _hadoop_fs
-
     fs, p = _hadoop_fs(spark, folder)
     return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
@@ -150,7 +153,8 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
 
     Customers and events are read in full. Late or corrected usage rows change the baseline,
     slope and score of other months of the same customer, so each batch recomputes the whole
-    history of the customers in the buckets it touches.
+    history of the customers in the buckets it touches. Buckets whose customers changed since the
+    last run, for example by a cancellation, are recomputed too, with or without new usage.
     """
     ensure_checkpoint_dir(spark)
     customers = cleaning.clean_customers(read_feed(spark, os.path.join(
@@ -165,7 +169,9 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, landed)
-        buckets = _touched_buckets(spark, landed, batch_id)
+        score(_touched_buckets(spark, landed, batch_id))
+
+    def score(buckets: list[int]) -> None:
         if not buckets:
             return
         history = _landed_rows(spark, landed, buckets)
@@ -180,6 +186,15 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
          .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .trigger(availableNow=True).start())
     _run(q)
+    states = os.path.join(root, "lifecycle_states")
+    now = cut_lineage(lc.groupBy(_bucket().alias(BUCKET)).agg(
+        F.sum(F.xxhash64(*lc.columns).cast("decimal(38,0)")).alias("state")))
+    before = _read_buckets(spark, states)
+    if before is not None:
+        changed = now.join(before.withColumnRenamed("state", "old"), BUCKET, "full").where(
+            ~F.col("state").eqNullSafe(F.col("old"))).select(BUCKET).collect()
+        score(sorted(r[0] for r in changed))
+    now.write.mode("overwrite").parquet(states)
     out = {"customer_month_usage": _live(spark.read.parquet(scored_path))}
     if with_alerts:
         out["risk_alerts"] = _live(spark.read.parquet(alerts_path))

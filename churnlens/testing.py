@@ -10,18 +10,6 @@ import pandas as pd
 FEEDS = ("customers", "subscription_events", "usage_events")
 
 
-def duckdb_views(folder: str):
-    """A DuckDB connection with the three feeds of ``folder`` registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in FEEDS:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 def _norm(v):
     """Engine-neutral value: None for every NULL flavour, floats for numbers, dates for
     midnight timestamps."""
