@@ -20,7 +20,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
-from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,11 +55,14 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens the parts of one message; ``content`` is the result, a placeholder per attachment."""
+    """Flattens the parts of one message; ``content`` is the result, a placeholder per attachment.
 
-    def __init__(self, count_text) -> None:
-        self.count_text = count_text
+    ``n_tokens`` counts what the attachments expand to; ``texts`` are left to be counted together.
+    """
+
+    def __init__(self) -> None:
         self.content = ""
+        self.texts: list[str] = []
         self.text = ""                # not yet in ``content``: neighbouring texts are escaped as one
         self.n_tokens = 0
         self.attachments: list[dict] = []
@@ -86,7 +89,7 @@ class PartVisitor:
 
     def finish_text(self) -> None:
         self.content += escape(self.text)
-        self.n_tokens += self.count_text(self.text)
+        self.texts.append(self.text)
         self.text = ""
 
     def attach(self, part: dict, n_tokens: int) -> None:
@@ -122,15 +125,12 @@ def format_messages(messages: DataFrame, tokenizer_path: str) -> DataFrame:
     attachment = pa.struct([("type", pa.string()), ("uri", pa.string()), ("offset", pa.int64()),
                             ("n_tokens", pa.int64())])
 
-    def count(tokens, text: str) -> int:
-        return len(next(tokens.encode([text])))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count_text = partial(count, encoder(tokenizer_path))
+        tokens = encoder(tokenizer_path)
         for batch in batches:
-            texts, starts, lengths, attached, totals = [], [], [], [], []
+            texts, starts, lengths, attached, visitors = [], [], [], [], []
             for role, parts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                visitor = PartVisitor(count_text)
+                visitor = PartVisitor()
                 for part in parts or []:
                     visitor.visit(part)
                 visitor.finish_text()
@@ -139,7 +139,9 @@ def format_messages(messages: DataFrame, tokenizer_path: str) -> DataFrame:
                 starts.append(len(head))
                 lengths.append(len(visitor.content) if role == TRAINED_ROLE else 0)
                 attached.append([a | {"offset": a["offset"] + len(head)} for a in visitor.attachments])
-                totals.append(visitor.n_tokens)
+                visitors.append(visitor)
+            counts = map(len, tokens.encode(text for v in visitors for text in v.texts))
+            totals = [v.n_tokens + sum(islice(counts, len(v.texts))) for v in visitors]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
