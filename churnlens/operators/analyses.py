@@ -311,24 +311,32 @@ def new_business_contributions(dimension: DataFrame, settings: Settings = DEFAUL
                     F.lit("new").alias("movement"), "mrr_change"))
 
 
+def event_movement(direction: Column) -> Column:
+    """The MRR movement that an event of this derived direction belongs to."""
+    return (F.when(direction == "upgrade", F.lit("expansion"))
+            .when(direction == "downgrade", F.lit("contraction"))
+            .otherwise(F.lit("churn_loss")))
+
+
+def event_amount(direction: Column, delta: Column) -> Column:
+    """What an event adds to its movement: a NULL delta adds 0 for a plan change and NULL (skipped
+    by sums) for a cancellation."""
+    return (F.when(direction == "upgrade", F.coalesce(F.greatest(delta, F.lit(0)), F.lit(0)))
+            .when(direction == "downgrade", F.coalesce(F.least(delta, F.lit(0)), F.lit(0)))
+            .otherwise(delta).cast("long"))
+
+
 def event_contributions(event_fact: DataFrame) -> DataFrame:
     """Plan changes and cancellations as MRR contributions.
 
-    Events after churn and ``no_change`` events contribute nothing. A NULL delta adds 0 for a
-    plan change and NULL (skipped by sums) for a cancellation.
+    Events after churn and ``no_change`` events contribute nothing.
     """
-    delta = F.col("mrr_delta")
     d = F.col("derived_direction")
-    amount = (F.when(d == "upgrade", F.coalesce(F.greatest(delta, F.lit(0)), F.lit(0)))
-              .when(d == "downgrade", F.coalesce(F.least(delta, F.lit(0)), F.lit(0)))
-              .otherwise(delta))
-    movement = (F.when(d == "upgrade", F.lit("expansion"))
-                .when(d == "downgrade", F.lit("contraction"))
-                .otherwise(F.lit("churn_loss")))
     return (event_fact.where((F.col("is_event_after_churn") == F.lit(False))
                              & (d != "no_change"))
             .select("customer_id", month_label("event_date").alias("month"),
-                    movement.alias("movement"), amount.cast("long").alias("mrr_change")))
+                    event_movement(d).alias("movement"),
+                    event_amount(d, F.col("mrr_delta")).alias("mrr_change")))
 
 
 def mrr_contributions(dimension: DataFrame, event_fact: DataFrame,

@@ -58,10 +58,14 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Deduplicate, then parse dates, normalise labels, blank empty targets, default reasons."""
-    d = dedupe_events(events)
+    return clean_distinct_events(dedupe_events(events))
+
+
+def clean_distinct_events(distinct: DataFrame, *keep: str) -> DataFrame:
+    """``clean_events`` for events that are distinct already; columns in ``keep`` stay as they are."""
     plan_to = strip_blank("plan_to")
     reason = strip_blank("cancellation_reason")
-    return d.select(
+    return distinct.select(
         "event_id",
         "customer_id",
         parse_mixed_date("event_date").alias("event_date"),
@@ -69,6 +73,7 @@ def clean_events(events: DataFrame) -> DataFrame:
         strip_blank("plan_from").alias("plan_from"),
         blank_to_null(plan_to).alias("plan_to"),
         F.coalesce(blank_to_null(reason), F.lit("Unknown")).alias("cancellation_reason"),
+        *keep,
     )
 
 

@@ -54,6 +54,12 @@ def plan_price(plan: Column, settings: Settings = DEFAULT) -> Column:
     return expr.cast("long")
 
 
+def mrr_delta(plan_from: Column, plan_to: Column, settings: Settings = DEFAULT) -> Column:
+    """Price of the new plan (0 if unpriced or none) minus the old one's, NULL if that is unpriced."""
+    return (F.coalesce(plan_price(plan_to, settings), F.lit(0).cast("long"))
+            - plan_price(plan_from, settings))
+
+
 def risk_segment(is_churned: Column, health: Column, slope: Column,
                  settings: Settings = DEFAULT) -> Column:
     """First match wins: churned, high_risk, watch, else healthy (also when unscored)."""
@@ -150,7 +156,7 @@ def _price(j: DataFrame, settings: Settings) -> DataFrame:
         "plan_from", "plan_to",
         from_price.alias("plan_from_price"),
         to_price.alias("plan_to_price"),
-        (F.coalesce(to_price, F.lit(0).cast("long")) - from_price).alias("mrr_delta"),
+        mrr_delta(F.col("plan_from"), F.col("plan_to"), settings).alias("mrr_delta"),
         "cancellation_reason",
         F.col("_seq").cast("long").alias("customer_event_seq"),
         F.when(F.col("churn_date").isNull(), F.lit(False))

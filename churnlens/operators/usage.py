@@ -23,8 +23,9 @@ ALIGNED_COLUMNS = ("customer_id", "usage_month", "monthly_logins", "is_login_gap
 
 SCORED_COLUMNS = ALIGNED_COLUMNS + ("baseline_logins", "logins_slope_3m", "health_score")
 
-# Internal flag: the row is the last of its customer in window order.
+# Internal flags: the row is the last of its customer, or of its customer and month, in window order.
 LAST_ROW = "_is_last_row"
+LAST_OF_MONTH = "_is_last_of_month"
 
 
 def _lifecycle_side(lifecycle: DataFrame) -> DataFrame:
@@ -178,11 +179,12 @@ def score_usage(aligned: DataFrame, settings: Settings = DEFAULT,
         "_baseline_users": F.when(avg_u != 0, avg_u),
         "logins_slope_3m": slope_expr(settings, "established"),
         LAST_ROW: F.lead(F.lit(1), 1).over(ordered).isNull(),
+        LAST_OF_MONTH: ~F.lead("usage_month").over(ordered).eqNullSafe(F.col("usage_month")),
     })
     scored = scored.withColumn("health_score", health_score(
         F.col("monthly_logins"), F.col("active_users"), F.col("support_tickets"),
         F.col("baseline_logins"), F.col("_baseline_users"), settings))
-    cols = list(SCORED_COLUMNS) + ([LAST_ROW] if keep_last_flag else [])
+    cols = list(SCORED_COLUMNS) + ([LAST_ROW, LAST_OF_MONTH] if keep_last_flag else [])
     return scored.select(*cols)
 
 

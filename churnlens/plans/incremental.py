@@ -185,7 +185,7 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
             if landed_dirs:
                 before = spark.read.parquet(*landed_dirs).select(key.alias("_raw_key"))
                 raw = raw.join(before, "_raw_key", "left_anti")
-            cleaning.derive_direction(_clean_distinct(raw)).write.mode("overwrite").parquet(
+            cleaning.derive_direction(cleaning.clean_distinct_events(raw)).write.mode("overwrite").parquet(
                 os.path.join(root, "staged_events", f"run={run}"))
         else:
             cleaning.clean_usage(expand_copies(new).drop("_fp")) \
@@ -196,19 +196,6 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
     return staged_counts(spark, root)
 
 
-def _clean_distinct(raw: DataFrame) -> DataFrame:
-    """``clean_events`` without its dedupe step, which is already done."""
-    from churnlens.functions import blank_to_null, parse_mixed_date, strip_blank
-
-    reason = strip_blank("cancellation_reason")
-    return raw.select(
-        "event_id", "customer_id", parse_mixed_date("event_date").alias("event_date"),
-        F.lower(strip_blank("event_type")).alias("event_type"),
-        strip_blank("plan_from").alias("plan_from"),
-        blank_to_null(strip_blank("plan_to")).alias("plan_to"),
-        F.coalesce(blank_to_null(reason), F.lit("Unknown")).alias("cancellation_reason"))
-
-
 def staged_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     dirs = [os.path.join(root, name, f"run={r}") for r in _committed_runs(spark, root)]
     return spark.read.parquet(*dirs) if dirs else None

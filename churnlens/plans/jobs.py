@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT
-from churnlens.operators import analyses, cleaning, lifecycle, marts, models, quality, usage
+from churnlens.operators import analyses, cleaning, history, lifecycle, marts, models, quality, usage
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
@@ -242,6 +242,30 @@ def silent_churn_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.silent_churn(_model(spark, folder).customer_dimension)
 
 
+# ---------------------------------------------------------------- looking back
+
+def customer_plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return history.customer_plan_history(m.lifecycle, m.staged_events, m.settings)
+
+
+def cohort_mrr_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return history.cohort_mrr_retention(
+        m.lifecycle, analyses.event_contributions(m.subscription_event_fact), m.settings)
+
+
+def mrr_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return history.mrr_restatement(m.feeds.subscription_events, m.customers_clean,
+                                   settings=m.settings)
+
+
+def risk_segment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return history.risk_segment_backtest(m.scored_with_flag, settings=m.settings)
+
+
 # ---------------------------------------------------------------- data quality
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ class Model:
 
     @cached_property
     def customer_month_usage(self) -> DataFrame:
-        return self.scored_with_flag.drop(usage.LAST_ROW)
+        return self.scored_with_flag.drop(usage.LAST_ROW, usage.LAST_OF_MONTH)
 
     @cached_property
     def recency(self) -> DataFrame:

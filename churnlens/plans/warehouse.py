@@ -36,7 +36,7 @@ def build_marts(model: Model, root: str) -> dict[str, str]:
     ensure_checkpoint_dir(spark)
     lifecycle = cut_lineage(model.lifecycle)
     scored = cut_lineage(model.scored_with_flag)
-    scored_plain = scored.drop(usage.LAST_ROW)
+    scored_plain = scored.drop(usage.LAST_ROW, usage.LAST_OF_MONTH)
     recency = usage.usage_recency(scored)
     dimension = marts.customer_dimension(lifecycle, recency, model.settings)
     spine = marts.customer_month_spine(lifecycle, scored_plain, model.settings)

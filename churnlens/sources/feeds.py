@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,15 +89,25 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _typed(name: str, to: T.DataType) -> Column:
+    """A text column as the given type; a value that does not fit raises, whatever the session's mode."""
+    text, value = F.col(name), F.col(name).try_cast(to)
+    misfit = F.concat(F.lit(f"{name} does not hold "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(misfit).cast(to)) \
+        .otherwise(value).alias(name)
+
+
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one feed from ``path`` (a file or folder) with its declared schema."""
     if feed not in SCHEMAS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(SCHEMAS)}")
     if fmt == "csv":
-        # Columns are matched by their header; quoted values may hold commas, quotes and newlines.
+        # Columns are matched by their header, which all files of an export must share; quoted values
+        # may hold commas, quotes and newlines.
         raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-               .option("multiLine", True).option("escape", '"').csv(path))
-        return conform(raw, feed)
+               .option("enforceSchema", False).option("multiLine", True).option("escape", '"').csv(path))
+        types = {f.name: f.dataType for f in SCHEMAS[feed].fields}
+        return conform(raw.select(*[_typed(c, types[c]) for c in raw.columns if c in types]), feed)
     return conform(spark.read.format(fmt).load(path), feed)
 
 
