@@ -82,21 +82,20 @@ def customer_dimension(lifecycle: DataFrame, recency: DataFrame,
     }).select(*CUSTOMER_DIMENSION_COLUMNS)
 
 
-def customer_month_spine(lifecycle: DataFrame, scored: DataFrame,
+def customer_month_spine(lifecycle: DataFrame, summary: DataFrame,
                          settings: Settings = DEFAULT) -> DataFrame:
     """Every calendar month from signup month to the earlier of churn and last usage.
 
+    ``summary`` has each customer's ``last_month`` with usage (see ``usage.usage_summary``).
+
     Months are generated per customer (at most the calendar's length each) instead of joining
     customers to the calendar on a range condition, which would be a nested-loop join.
     """
-    last_seen = scored.groupBy("customer_id").agg(F.max("usage_month").alias("_last_seen"))
     lc = lifecycle.where(F.col("signup_date").isNotNull()) \
         .select("customer_id", "signup_date", "churn_date")
-    j = lc.join(last_seen, "customer_id", "inner")
+    j = lc.join(summary, "customer_id", "inner")
     lo = F.greatest(first_of_month("signup_date"), F.lit(settings.calendar_start))
-    hi = F.least(F.col("_last_seen"),
-                 F.coalesce(first_of_month("churn_date"), F.col("_last_seen")),
-                 F.lit(settings.calendar_end))
+    hi = F.least("last_month", first_of_month("churn_date"), F.lit(settings.calendar_end))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))) \
         .otherwise(F.array().cast("array<date>"))
     return j.select("customer_id", F.explode(months).alias("calendar_month"))

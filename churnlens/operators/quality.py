@@ -177,44 +177,25 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
         return (df.where(F.col(col).isNotNull()).groupBy(col)
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
 
-    def not_null(df: DataFrame, col: str) -> DataFrame:
-        return df.where(F.col(col).isNull())
-
     def accepted(df: DataFrame, col: str, values: tuple[str, ...]) -> DataFrame:
         return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values)).select(col) \
             .distinct()
 
     tests: list[tuple[str, str, DataFrame]] = [
         ("clean_customers.customer_id.unique", "error", unique(customers_clean, "customer_id")),
-        ("clean_customers.customer_id.not_null", "error",
-         not_null(customers_clean, "customer_id")),
-        ("clean_customers.signup_date.not_null", "error",
-         not_null(customers_clean, "signup_date")),
         ("clean_customers.initial_plan.accepted_values", "error",
          accepted(customers_clean, "initial_plan", plans)),
         ("stage_subscription_events.event_id.unique", "error", unique(staged, "event_id")),
-        ("stage_subscription_events.event_id.not_null", "error", not_null(staged, "event_id")),
-        ("stage_subscription_events.event_date.not_null", "error",
-         not_null(staged, "event_date")),
         ("stage_subscription_events.customer_id.relationships", "error",
          check_relationship(staged, customers_clean, "customer_id")),
         ("stage_subscription_events.event_type.accepted_values", "error",
          accepted(staged, "event_type", EVENT_TYPES)),
-        ("clean_usage.customer_id.not_null", "error", not_null(usage_clean, "customer_id")),
-        ("clean_usage.usage_month.not_null", "error", not_null(usage_clean, "usage_month")),
-        ("clean_usage.active_users.not_null", "error", not_null(usage_clean, "active_users")),
         ("customer_dimension.customer_id.unique", "error", unique(dimension, "customer_id")),
-        ("customer_dimension.customer_id.not_null", "error",
-         not_null(dimension, "customer_id")),
         ("customer_month_fact.customer_month_key.unique", "error",
          unique(month_fact, "customer_month_key")),
-        ("customer_month_fact.customer_month_key.not_null", "error",
-         not_null(month_fact, "customer_month_key")),
         ("customer_month_fact.customer_id.relationships", "error",
          check_relationship(month_fact, dimension, "customer_id")),
         ("subscription_event_fact.event_id.unique", "error", unique(event_fact, "event_id")),
-        ("subscription_event_fact.event_id.not_null", "error",
-         not_null(event_fact, "event_id")),
         ("subscription_event_fact.customer_id.relationships", "error",
          check_relationship(event_fact, dimension, "customer_id")),
         ("usage_month_unique", "error", check_usage_month_unique(usage_clean)),
@@ -222,9 +203,25 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
         ("usage_before_signup", "warn", check_usage_before_signup(usage_clean,
                                                                  customers_clean)),
     ]
+    required = {
+        "clean_customers": (customers_clean, ("customer_id", "signup_date")),
+        "stage_subscription_events": (staged, ("event_id", "event_date")),
+        "clean_usage": (usage_clean, ("customer_id", "usage_month", "active_users")),
+        "customer_dimension": (dimension, ("customer_id",)),
+        "customer_month_fact": (month_fact, ("customer_month_key",)),
+        "subscription_event_fact": (event_fact, ("event_id",)),
+    }
+
+    def missing(table: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        return counts.unpivot([], list(columns), "column", "failures").select(
+            F.concat(F.lit(f"{table}."), "column", F.lit(".not_null")).alias("test_name"),
+            F.lit("error").alias("severity"), "failures")
+
     counts = [df.agg(F.count(F.lit(1)).cast("long").alias("failures"))
               .select(F.lit(name).alias("test_name"), F.lit(sev).alias("severity"), "failures")
               for name, sev, df in tests]
+    counts += [missing(table, *what) for table, what in required.items()]
     out = _union(counts)
     status = (F.when(F.col("failures") == 0, F.lit("pass"))
               .when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail")))
@@ -338,18 +335,20 @@ def split_usage(usage: DataFrame, customers_clean: DataFrame) -> DataFrame:
     Reasons in order: unknown_customer, repeated_month (every row of a repeated pair),
     null_active_users.
     """
-    known = customers_clean.select("customer_id").distinct() \
-        .withColumn("_known", F.lit(True))
-    flagged = skew_safe_join(usage, known, "customer_id", "left")
-    pairs = (usage.groupBy("customer_id", "usage_month").agg(F.count(F.lit(1)).alias("_n"))
+    columns = ["customer_id", "usage_month", "monthly_logins", "active_users", "support_tickets",
+               "loaded_at"]
+    known = customers_clean.select("customer_id").distinct()
+    # Set aside first: the placeholder id has a large share of all rows in few months.
+    unknown = skew_safe_join(usage.select(*columns), known, "customer_id", "left_anti") \
+        .withColumn("reason", F.lit("unknown_customer"))
+    rest = skew_safe_join(usage.select(*columns), known, "customer_id", "left_semi")
+    pairs = (rest.groupBy("customer_id", "usage_month").agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > 1).select("customer_id", "usage_month",
                                             F.lit(True).alias("_repeated")))
-    flagged = flagged.join(pairs, ["customer_id", "usage_month"], "left")
-    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
-              .when(F.col("_repeated").isNotNull(), F.lit("repeated_month"))
+    reason = (F.when(F.col("_repeated").isNotNull(), F.lit("repeated_month"))
               .when(F.col("active_users").isNull(), F.lit("null_active_users")))
-    return flagged.select("customer_id", "usage_month", "monthly_logins", "active_users",
-                          "support_tickets", "loaded_at", reason.alias("reason"))
+    return unknown.unionByName(rest.join(pairs, ["customer_id", "usage_month"], "left")
+                               .select(*columns, reason.alias("reason")))
 
 
 def split_events(deduped: DataFrame, customers_clean: DataFrame) -> DataFrame:

@@ -36,9 +36,14 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
     has at most ``max_keys`` rows whatever the data size. It only steers how rows are joined;
     every row is still joined.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= min_rows)
-            .orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys)
+    return heaviest(df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")), key, max_keys, min_rows)
+
+
+def heaviest(counts: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
+             min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``hot_keys`` from a table of keys and their ``n_rows``."""
+    return (counts.where(F.col("n_rows") >= min_rows)
+            .orderBy(F.col("n_rows").desc(), F.col(key)).limit(max_keys)
             .select(key))
 
 
@@ -50,15 +55,17 @@ def split_hot(big: DataFrame, key: str, max_keys: int = HOT_KEY_LIMIT,
 
 
 def drop_orphan_hot_keys(big: DataFrame, small: DataFrame, key: str,
-                         max_keys: int = HOT_KEY_LIMIT,
-                         min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                         max_keys: int = HOT_KEY_LIMIT, min_rows: int = HOT_KEY_MIN_ROWS,
+                         counts: DataFrame | None = None) -> DataFrame:
     """``big`` without the rows of hot keys that ``small`` lacks, removed before any shuffle.
 
     For an inner join to ``small`` (or a semi join) this changes nothing in the result, but a
     placeholder key holding a large share of ``big`` is dropped map-side instead of being sent
     to one reducer. The orphan-key table has fewer than ``max_keys`` rows and is broadcast.
+    ``counts``, if at hand, holds the keys of ``big`` and their ``n_rows`` and saves a pass over it.
     """
-    hot = hot_keys(big, key, max_keys, min_rows)
+    hot = (hot_keys(big, key, max_keys, min_rows) if counts is None
+           else heaviest(counts, key, max_keys, min_rows))
     orphans = hot.join(small.select(key), key, "left_anti")
     return big.join(F.broadcast(orphans), key, "left_anti")
 
@@ -89,22 +96,6 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     return cold.unionByName(warm)
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Every row of ``df`` with the columns of the single-row frame ``one_row`` appended.
-
-    A hash join against a one-row broadcast. The join key is 1 on both sides but derived from
-    each side's first column (the length of its empty prefix, plus one), so the optimizer cannot
-    prove it constant and keeps an equi-join instead of turning it into a nested-loop join.
-    """
-    def key(frame: DataFrame) -> F.Column:
-        empty = F.substring(F.col(frame.columns[0]).cast("string"), 1, 0)
-        return F.coalesce(F.length(empty), F.lit(0)) + F.lit(1)
-
-    left = df.withColumn("_attach", key(df))
-    right = F.broadcast(one_row.withColumn("_attach", key(one_row)))
-    return left.join(right, "_attach", "inner").drop("_attach")
-
-
 def sequence_hot_keys(df: DataFrame, key: str, date_col: str, order: list,
                       out: str = "_seq", parts: int = 64) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (which starts with ``date_col`` ascending,

@@ -8,14 +8,12 @@ a map-side-combined count and dropped before the join.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.functions import clip01, first_of_month, month_diff, round_half_away
-from churnlens.operators.skew import attach_row, drop_orphan_hot_keys
+from churnlens.operators.skew import drop_orphan_hot_keys
 
 ALIGNED_COLUMNS = ("customer_id", "usage_month", "monthly_logins", "is_login_gap",
                    "active_users", "support_tickets", "months_since_signup", "churn_date",
@@ -46,33 +44,23 @@ def _aligned_columns(joined: DataFrame) -> DataFrame:
     )
 
 
-def _join_known(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
-    lc = _lifecycle_side(lifecycle)
-    return drop_orphan_hot_keys(usage_clean, lc, "customer_id").join(lc, "customer_id", "inner")
+def usage_summary(usage_clean: DataFrame) -> DataFrame:
+    """Rows and last month of every customer id in the usage feed, known or not."""
+    return usage_clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                  F.max("usage_month").alias("last_month"))
 
 
-def align_usage(usage_clean: DataFrame, lifecycle: DataFrame) -> DataFrame:
+def align_usage(usage_clean: DataFrame, lifecycle: DataFrame,
+                summary: DataFrame | None = None) -> DataFrame:
     """Attach months since signup and churn flags; usage of unknown customers is dropped.
 
     ``is_churn_month`` is NULL for customers who never churned while ``is_post_churn`` is
-    false. Usage before the signup month stays, with a negative age.
+    false. Usage before the signup month stays, with a negative age. ``summary`` (see
+    ``usage_summary``), if at hand, saves a pass over the usage.
     """
-    return _aligned_columns(_join_known(usage_clean, lifecycle))
-
-
-def align_then(usage_clean: DataFrame, lifecycle: DataFrame,
-               per_customer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``per_customer(align_usage(...))`` for a step partitioned by customer.
-
-    The join and the per-customer windows share one hash partitioning of the usage rows.
-    """
-    return per_customer(align_usage(usage_clean, lifecycle))
-
-
-def align_and_score(usage_clean: DataFrame, lifecycle: DataFrame,
-                    settings: Settings = DEFAULT, keep_last_flag: bool = False) -> DataFrame:
-    """``score_usage(align_usage(...))``."""
-    return score_usage(align_usage(usage_clean, lifecycle), settings, keep_last_flag)
+    lc = _lifecycle_side(lifecycle)
+    known = drop_orphan_hot_keys(usage_clean, lc, "customer_id", counts=summary)
+    return _aligned_columns(known.join(lc, "customer_id", "inner"))
 
 
 def _baseline_filter(settings: Settings) -> Column:
@@ -188,13 +176,11 @@ def score_usage(aligned: DataFrame, settings: Settings = DEFAULT,
     return scored.select(*cols)
 
 
-def usage_recency(scored: DataFrame) -> DataFrame:
+def usage_recency(scored: DataFrame, latest_month: Column) -> DataFrame:
     """Latest health and slope, last month with logins, and months since then.
 
     ``scored`` must carry the last-row flag (``score_usage(..., keep_last_flag=True)``).
-    Recency is measured to the latest usage month of the whole table. That month is the maximum
-    of the per-customer latest months; it is attached with ``attach_row``, so the per-customer
-    aggregate is computed once and reused (a scalar subquery would recompute the scoring).
+    Recency is measured to ``latest_month``, the latest month in which any known customer has usage.
     """
     last = F.col(LAST_ROW).cast("int")
     per_customer = scored.groupBy("customer_id").agg(
@@ -202,11 +188,6 @@ def usage_recency(scored: DataFrame) -> DataFrame:
         F.max_by("logins_slope_3m", last).alias("latest_logins_slope_3m"),
         F.max(F.when(F.col("monthly_logins") > 0, F.col("usage_month")))
         .alias("last_active_month"),
-        F.max("usage_month").alias("_last_seen"),
     )
-    latest = per_customer.agg(F.max("_last_seen").alias("_latest"))
-    return (attach_row(per_customer, latest)
-            .select("customer_id", "latest_health_score", "latest_logins_slope_3m",
-                    "last_active_month",
-                    month_diff(F.col("last_active_month"), F.col("_latest"))
-                    .alias("months_since_last_active")))
+    return per_customer.withColumn("months_since_last_active",
+                                   month_diff(F.col("last_active_month"), latest_month))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
-from churnlens.session import cut_lineage, ensure_checkpoint_dir
+from churnlens.session import stored
 from churnlens.sources.feeds import Feeds, read_feeds, require_load_times
 from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
 
@@ -46,9 +46,7 @@ def quarantine_usage(spark: SparkSession, usage: DataFrame, customers_clean: Dat
                      root: str) -> DataFrame:
     """Write accepted usage rows and quarantined rows (with reason) as two tables under ``root``;
     return the quarantined rows."""
-    split = quality.split_usage(usage, customers_clean)
-    ensure_checkpoint_dir(spark)
-    split = cut_lineage(split)
+    split = stored(quality.split_usage(usage, customers_clean), "split-usage")
     split.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("overwrite").parquet(os.path.join(root, "accepted_usage"))
     split.where(F.col("reason").isNotNull()) \
@@ -60,9 +58,7 @@ def quarantine_events(spark: SparkSession, deduped: DataFrame, customers_clean:
                       root: str) -> DataFrame:
     """Write accepted and quarantined deduplicated events under ``root``; return the
     quarantined rows."""
-    split = quality.split_events(deduped, customers_clean)
-    ensure_checkpoint_dir(spark)
-    split = cut_lineage(split)
+    split = stored(quality.split_events(deduped, customers_clean), "split-events")
     split.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("overwrite").parquet(os.path.join(root, "accepted_events"))
     split.where(F.col("reason").isNotNull()) \
@@ -100,7 +96,6 @@ def merge_usage_batch(spark: SparkSession, table: str, batch: DataFrame,
     batch = batch.select(*USAGE_KEY, "monthly_logins", "active_users", "support_tickets",
                          "loaded_at").withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"),
                                                                 F.lit(buckets)))
-    ensure_checkpoint_dir(spark)
     if _exists(spark, table):
         current = spark.read.parquet(table)
         touched = batch.select(BUCKET).distinct()
@@ -109,8 +104,8 @@ def merge_usage_batch(spark: SparkSession, table: str, batch: DataFrame,
     else:
         merged = latest_delivery(batch.drop(BUCKET))
     merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
-    # Cut the lineage to the files being replaced before overwriting them.
-    merged = cut_lineage(merged)
+    # Stored elsewhere first, since the rows come from the files being replaced.
+    merged = stored(merged, "merged-usage")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
 
@@ -165,7 +160,6 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
     tables = {"events": (feeds.subscription_events, list(RAW_EVENT_COLUMNS) + ["loaded_at"]),
               "usage": (feeds.usage_events, ["customer_id", "usage_month", "monthly_logins",
                                              "active_users", "support_tickets", "loaded_at"])}
-    ensure_checkpoint_dir(spark)
     for name, (df, cols) in tables.items():
         require_load_times(df, name)
         rows = _copies(df.where(F.col("loaded_at") <= cut), cols)

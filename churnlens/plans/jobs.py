@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder holding the three feeds.
 
-Every job reads the whole feeds and returns a lazy DataFrame; nothing is collected. These are the
+Every job reads the whole feeds and returns a DataFrame; layers that several parts of a job read are
+stored first, the rest stays lazy, and nothing is collected. These are the
 entry points for schedulers and notebooks; the operators they call take DataFrames and can be
 reused on any source with the same columns.
 """
@@ -87,20 +88,17 @@ def align_usage_to_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_baseline(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.align_then(m.usage_clean, m.lifecycle,
-                            lambda a: usage.usage_baseline(a, m.settings))
+    return usage.usage_baseline(m.aligned_usage, m.settings)
 
 
 def login_slope_3m(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.align_then(m.usage_clean, m.lifecycle,
-                            lambda a: usage.login_slope(a, m.settings, "established"))
+    return usage.login_slope(m.aligned_usage, m.settings, "established")
 
 
 def login_slope_3m_ols(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return usage.align_then(m.usage_clean, m.lifecycle,
-                            lambda a: usage.login_slope(a, m.settings, "ols"))
+    return usage.login_slope(m.aligned_usage, m.settings, "ols")
 
 
 def customer_month_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,6 +266,13 @@ def risk_segment_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+def _tested_model(spark: SparkSession, folder: str) -> Model:
+    """The model with the marts under test stored, as every check reads them again."""
+    return _model(spark, folder).store("staged_events", "lifecycle", "scored_with_flag",
+                                       "customer_dimension", "customer_month_fact",
+                                       "subscription_event_fact")
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return quality.unique_key_checks(m.customers_clean, m.staged_events, m.customer_dimension,
@@ -317,7 +322,7 @@ def check_usage_before_signup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _tested_model(spark, folder)
     return quality.run_data_tests(m.customers_clean, m.staged_events, m.usage_clean,
                                   m.customer_dimension, m.customer_month_fact,
                                   m.subscription_event_fact, m.settings)
@@ -463,8 +468,7 @@ def usage_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def health_weight_calibration(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    base_users = usage.align_then(m.usage_clean, m.lifecycle,
-                                  lambda a: usage.usage_baseline(a, m.settings)) \
+    base_users = usage.usage_baseline(m.aligned_usage, m.settings) \
         .select("customer_id", "baseline_users")
     comps = models.health_components(m.customer_month_usage, base_users, m.settings)
     return models.calibrate_health_weights(comps, m.settings)

@@ -2,17 +2,19 @@
 
 ``Model`` builds each layer lazily and at most once, so every job that needs, say, the customer
 dimension and the month fact uses the same logical sub-plans and Spark can reuse their exchanges.
-No layer is computed until an action runs.
+Only the small usage summary is computed at once; all else waits until an action runs.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, lifecycle, marts, usage
+from churnlens.session import stored
 from churnlens.sources.feeds import Feeds, read_feeds
 
 
@@ -24,9 +26,15 @@ class Model:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULT,
-                    fmt: str = "parquet") -> "Model":
+                    fmt: str = "parquet") -> Model:
         return cls(spark, read_feeds(spark, folder, fmt), settings)
 
+    def store(self, *layers: str) -> Model:
+        """Write the named layers once, in this order, for all that is built on them afterwards."""
+        for name in layers:
+            setattr(self, name, stored(getattr(self, name), name))
+        return self
+
     # staging
     @cached_property
     def customers_clean(self) -> DataFrame:
@@ -59,14 +67,23 @@ class Model:
                                             self.settings)
 
     # usage
+    @cached_property
+    def usage_summary(self) -> DataFrame:
+        return stored(usage.usage_summary(self.usage_clean), "usage_summary")
+
+    @cached_property
+    def latest_usage_month(self) -> Column:
+        known = self.customers_clean.select("customer_id")
+        return (self.usage_summary.join(known, "customer_id", "left_semi")
+                .agg(F.max("last_month")).scalar())
+
     @cached_property
     def aligned_usage(self) -> DataFrame:
-        return usage.align_usage(self.usage_clean, self.lifecycle)
+        return usage.align_usage(self.usage_clean, self.lifecycle, self.usage_summary)
 
     @cached_property
     def scored_with_flag(self) -> DataFrame:
-        return usage.align_and_score(self.usage_clean, self.lifecycle, self.settings,
-                                     keep_last_flag=True)
+        return usage.score_usage(self.aligned_usage, self.settings, keep_last_flag=True)
 
     @cached_property
     def customer_month_usage(self) -> DataFrame:
@@ -74,7 +91,7 @@ class Model:
 
     @cached_property
     def recency(self) -> DataFrame:
-        return usage.usage_recency(self.scored_with_flag)
+        return usage.usage_recency(self.scored_with_flag, self.latest_usage_month)
 
     # marts
     @cached_property
@@ -91,8 +108,7 @@ class Model:
 
     @cached_property
     def month_spine(self) -> DataFrame:
-        return marts.customer_month_spine(self.lifecycle, self.customer_month_usage,
-                                          self.settings)
+        return marts.customer_month_spine(self.lifecycle, self.usage_summary, self.settings)
 
     @cached_property
     def customer_month_fact(self) -> DataFrame:

@@ -1,9 +1,8 @@
 """Full warehouse build, the data tests after it, and answering the dashboard from stored marts.
 
 The build writes each mart once. The two layers every mart reads (the customer lifecycle and the
-scored monthly usage) are checkpointed to the shared checkpoint folder first, so the five
-consumers read them instead of recomputing them, and a lost executor re-reads files instead of
-replaying the whole lineage. Cohort retention is computed from the marts as written.
+scored monthly usage) are stored first, so the five consumers read them instead of computing them
+again, and a lost executor re-reads files instead of replaying the whole lineage. Cohort retention is computed from the marts as written.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
-from churnlens.operators import analyses, marts, quality, usage
+from churnlens.operators import analyses, marts, quality
 from churnlens.plans.model import Model
-from churnlens.session import cut_lineage, ensure_checkpoint_dir, output_root
+from churnlens.session import output_root
 from churnlens.sources.feeds import read_feeds
 from churnlens.sources.marts import MART_TABLES, load_marts, new_version, publish, write_marts
 
@@ -33,27 +32,13 @@ class DataTestFailure(RuntimeError):
 def build_marts(model: Model, root: str) -> dict[str, str]:
     """Compute and write the six marts under ``root``; return the published table paths."""
     spark = model.spark
-    ensure_checkpoint_dir(spark)
-    lifecycle = cut_lineage(model.lifecycle)
-    scored = cut_lineage(model.scored_with_flag)
-    scored_plain = scored.drop(usage.LAST_ROW, usage.LAST_OF_MONTH)
-    recency = usage.usage_recency(scored)
-    dimension = marts.customer_dimension(lifecycle, recency, model.settings)
-    spine = marts.customer_month_spine(lifecycle, scored_plain, model.settings)
-    month_fact = marts.customer_month_fact(spine, scored_plain)
-    event_fact = marts.subscription_event_fact(model.staged_events, lifecycle, model.settings)
-    first = {
-        "plan_dimension": model.plan_dimension,
-        "calendar_dimension": model.calendar_dimension,
-        "customer_dimension": dimension,
-        "customer_month_fact": month_fact,
-        "subscription_event_fact": event_fact,
-    }
+    model.store("lifecycle", "scored_with_flag")
+    first = model.marts()
+    del first["monthly_cohort_retention"]
     version = new_version()
     paths = write_marts(spark, first, root, version=version, publish_now=False)
-    stored = {k: spark.read.parquet(v) for k, v in paths.items()}
-    retention = marts.monthly_cohort_retention(stored["customer_dimension"],
-                                               stored["customer_month_fact"])
+    retention = marts.monthly_cohort_retention(spark.read.parquet(paths["customer_dimension"]),
+                                               spark.read.parquet(paths["customer_month_fact"]))
     paths.update(write_marts(spark, {"monthly_cohort_retention": retention}, root,
                              version=version, publish_now=False))
     publish(spark, root, version, paths)

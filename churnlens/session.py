@@ -1,8 +1,11 @@
-"""Session settings suited to the jobs, and the shared checkpoint folder."""
+"""Session settings suited to the jobs, and tables in the shared output folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution coalesces small shuffle partitions,
 # turns joins whose runtime size is small into broadcasts, and splits skewed shuffle partitions.
@@ -17,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Keeps the state of streams on disk instead of in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -30,21 +36,9 @@ def builder(master: str | None = None, app_name: str = "churnlens",
     return b
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage need it."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
-
-
 def output_root(spark: SparkSession, name: str) -> str:
-    """Shared folder for a job's tables: ``spark.churnlens.output.dir`` if set, else a folder
-    under the checkpoint folder, else under Spark's warehouse folder."""
-    import os
-
+    """A folder for a job's tables that all machines share: under ``spark.churnlens.output.dir`` if that
+    is set, else under the checkpoint folder, else under Spark's warehouse folder."""
     base = spark.conf.get("spark.churnlens.output.dir", None)
     if not base:
         ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -53,28 +47,12 @@ def output_root(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when none is configured, one under ``output_root``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = output_root(spark, "_checkpoints")
-        spark.sparkContext.setCheckpointDir(path)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and return the written table.
 
-
-def cut_lineage(df):
-    """Checkpoint ``df`` into the session's checkpoint folder and return the checkpointed frame.
-
-    The frame is persisted first so that writing the checkpoint files reuses the computed
-    partitions instead of computing the plan a second time; the cache is released afterwards.
+    What builds on it reads only the columns it needs instead of computing the plan again, and a lost
+    executor takes nothing with it.
     """
-    from pyspark import StorageLevel
-
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = output_root(df.sparkSession, f"steps/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

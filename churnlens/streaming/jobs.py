@@ -4,7 +4,7 @@ Every query keeps its progress (source offsets, and state where it has any) in a
 folder, so a restarted query resumes where it stopped without losing or repeating rows.
 
 * ``dedupe_event_stream`` keeps the distinct events with Spark's streaming deduplication: the
-  seven business columns form the state key, held in the state store and checkpointed with the
+  seven business columns' digest is the state key, held in the state store and checkpointed with the
   offsets. Repeats may arrive arbitrarily late, so the state has no watermark.
 * The scoring, MRR and alert streams must revise the past when late rows arrive. Each
   micro-batch is first landed under a folder named by its batch id (a replayed batch overwrites
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
-from churnlens.session import cut_lineage, ensure_checkpoint_dir
+from churnlens.session import stored
 from churnlens.sources.feeds import SCHEMAS, read_feed
 from churnlens.sources.marts import _hadoop_fs
 
@@ -94,7 +94,10 @@ def dedupe_event_stream(spark: SparkSession, folder: str, root: str,
     checkpoint. Returns the table as written.
     """
     src = read_feed_stream(spark, folder, "subscription_events", max_files_per_trigger)
-    distinct = cleaning.dedupe_events(src)
+    # The state then holds digests, not texts that can be long.
+    key = F.sha2(F.to_json(F.struct(*cleaning.EVENT_COLUMNS)), 256)
+    distinct = (src.select(*cleaning.EVENT_COLUMNS).withColumn("_key", key)
+                .dropDuplicates(["_key"]).drop("_key"))
     out = os.path.join(root, "distinct_events")
     q = (distinct.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", os.path.join(root, "_checkpoint"))
@@ -156,13 +159,12 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
     history of the customers in the buckets it touches. Buckets whose customers changed since the
     last run, for example by a cancellation, are recomputed too, with or without new usage.
     """
-    ensure_checkpoint_dir(spark)
     customers = cleaning.clean_customers(read_feed(spark, os.path.join(
         folder, "customers.parquet"), "customers"))
     staged = cleaning.stage_subscription_events(read_feed(spark, os.path.join(
         folder, "subscription_events.parquet"), "subscription_events"), settings)
-    lc = lifecycle.customer_lifecycle(customers, lifecycle.event_summary(staged), settings)
-    lc = cut_lineage(lc)
+    lc = stored(lifecycle.customer_lifecycle(customers, lifecycle.event_summary(staged), settings),
+                "lifecycle")
     landed = os.path.join(root, "landed_usage")
     scored_path = os.path.join(root, "customer_month_usage")
     alerts_path = os.path.join(root, "risk_alerts")
@@ -175,7 +177,8 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
         if not buckets:
             return
         history = _landed_rows(spark, landed, buckets)
-        scored = cut_lineage(usage.align_and_score(cleaning.clean_usage(history), lc, settings))
+        aligned = usage.align_usage(cleaning.clean_usage(history), lc)
+        scored = stored(usage.score_usage(aligned, settings), "scored")
         _overwrite_buckets(_with_sentinels(scored, buckets), scored_path)
         if with_alerts:
             alerts = alerts_from_scores(scored, lc)
@@ -187,8 +190,8 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
          .trigger(availableNow=True).start())
     _run(q)
     states = os.path.join(root, "lifecycle_states")
-    now = cut_lineage(lc.groupBy(_bucket().alias(BUCKET)).agg(
-        F.sum(F.xxhash64(*lc.columns).cast("decimal(38,0)")).alias("state")))
+    now = stored(lc.groupBy(_bucket().alias(BUCKET)).agg(
+        F.sum(F.xxhash64(*lc.columns).cast("decimal(38,0)")).alias("state")), "lifecycle-states")
     before = _read_buckets(spark, states)
     if before is not None:
         changed = now.join(before.withColumnRenamed("state", "old"), BUCKET, "full").where(
@@ -211,9 +214,8 @@ def mrr_stream(spark: SparkSession, folder: str, root: str, settings: Settings =
     batch recomputes the event contributions of the customers in the buckets it touches from
     every event landed so far (deduplicated as in staging), then re-aggregates the movements.
     """
-    ensure_checkpoint_dir(spark)
-    customers = cut_lineage(cleaning.clean_customers(read_feed(spark, os.path.join(
-        folder, "customers.parquet"), "customers")))
+    customers = stored(cleaning.clean_customers(read_feed(spark, os.path.join(
+        folder, "customers.parquet"), "customers")), "customers")
     landed = os.path.join(root, "landed_events")
     contrib_path = os.path.join(root, "event_contributions")
     moves_path = os.path.join(root, "mrr_movements")
@@ -229,7 +231,7 @@ def mrr_stream(spark: SparkSession, folder: str, root: str, settings: Settings =
         cust = _rows_of_buckets(customers, buckets)
         lc = lifecycle.customer_lifecycle(cust, lifecycle.event_summary(staged), settings)
         fact = marts.subscription_event_fact(staged, lc, settings)
-        contrib = cut_lineage(_with_sentinels(analyses.event_contributions(fact), buckets))
+        contrib = stored(_with_sentinels(analyses.event_contributions(fact), buckets), "contributions")
         _overwrite_buckets(contrib, contrib_path)
         analyses.mrr_movements(_contributions(spark, contrib_path, new_business)) \
             .write.mode("overwrite").parquet(moves_path)

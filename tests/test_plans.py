@@ -1,4 +1,4 @@
-"""Physical plans stay inside the JVM and never form Cartesian products."""
+"""Physical plans stay inside the JVM, never form Cartesian products and read the usage feed once."""
 
 import pytest
 
@@ -16,3 +16,9 @@ def test_plan_has_no_python_or_cartesian(spark, small_folder, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plan contains {bad}"
+
+
+@pytest.mark.parametrize("name", ["usage_recency", "customer_dimension", "customer_month_fact"])
+def test_marts_scan_the_usage_feed_once_beside_its_summary(spark, small_folder, name):
+    df = getattr(jobs, name)(spark, small_folder)
+    assert df._jdf.queryExecution().executedPlan().toString().count("usage_events.parquet") == 1
