@@ -5,7 +5,7 @@ and then records a small commit file; readers only see committed runs. A run tha
 leaves an uncommitted folder that the next run with the same number overwrites, so reruns never
 lose or double rows.
 
-Upserts rewrite only the hash buckets of the keys a batch touches (dynamic partition overwrite),
+Upserts rewrite only the hash buckets of the keys a batch touches,
 so the work of a batch grows with the batch, not with the table.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +22,13 @@ from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
 from churnlens.session import stored
 from churnlens.sources.feeds import Feeds, read_feeds, require_load_times
-from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
+from churnlens.sources.marts import CURRENT, _hadoop_fs, _read_text, _write_text
 
 BUCKET = "_bucket"
 # Hash buckets of a stored upsert table; a batch rewrites only the buckets its keys fall in.
 DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
 def _list(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
@@ -87,31 +83,37 @@ def latest_delivery(usage: DataFrame) -> DataFrame:
                     F.col("_b.loaded_at").alias("loaded_at")))
 
 
+def _usage_folders(spark: SparkSession, table: str) -> dict:
+    """The table's number of buckets and the folder that holds each bucket's current rows."""
+    text = _read_text(spark, os.path.join(table, CURRENT))
+    return json.loads(text) if text else {"buckets": None, "folders": {}}
+
+
 def merge_usage_batch(spark: SparkSession, table: str, batch: DataFrame,
                       buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert a batch of usage deliveries into the table at ``table``.
 
-    Only the buckets of the batch's customers are read, merged and rewritten.
+    Only the buckets of the batch's customers are read and merged. They are written to a new folder,
+    and one small file then switches readers to it, so a stopped run leaves the table as it was. The
+    table keeps the number of buckets it was made with; choose it so that a bucket has some 100 MB.
     """
-    batch = batch.select(*USAGE_KEY, "monthly_logins", "active_users", "support_tickets",
-                         "loaded_at").withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"),
-                                                                F.lit(buckets)))
-    if _exists(spark, table):
-        current = spark.read.parquet(table)
-        touched = batch.select(BUCKET).distinct()
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = latest_delivery(old.drop(BUCKET).unionByName(batch.drop(BUCKET)))
-    else:
-        merged = latest_delivery(batch.drop(BUCKET))
-    merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
-    # Stored elsewhere first, since the rows come from the files being replaced.
-    merged = stored(merged, "merged-usage")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    now = _usage_folders(spark, table)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(now["buckets"] or buckets))
+    batch = batch.select(*USAGE_KEY, "monthly_logins", "active_users", "support_tickets", "loaded_at")
+    touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
+    rows = batch
+    if old := [folder for number, folder in now["folders"].items() if number in touched]:
+        rows = batch.unionByName(spark.read.schema(batch.schema).parquet(*old))
+    version = os.path.join(table, f"v={uuid.uuid4().hex}")
+    latest_delivery(rows).withColumn(BUCKET, bucket).write.partitionBy(BUCKET).parquet(version)
+    folders = now["folders"] | {n: os.path.join(version, f"{BUCKET}={n}") for n in touched}
+    _write_text(spark, os.path.join(table, CURRENT),
+                json.dumps({"buckets": now["buckets"] or buckets, "folders": folders}))
 
 
 def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
+    """The table's current rows, one per customer and month."""
+    return spark.read.parquet(*_usage_folders(spark, table)["folders"].values())
 
 
 # ---------------------------------------------------------------- feed ingestion

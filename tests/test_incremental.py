@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning
@@ -26,6 +27,23 @@ def test_usage_upsert_is_order_independent_and_idempotent(spark, odd_folder):
     assert compare_frames(incremental.read_usage_table(spark, b).toPandas(), want) is None
 
 
+def test_stopped_upsert_leaves_the_table_as_it_was(spark, odd_folder, tmp_path, monkeypatch):
+    usage = spark.read.parquet(os.path.join(odd_folder, "usage_events.parquet"))
+    first, table = usage.where("usage_month < '2024'"), str(tmp_path / "usage")
+    incremental.merge_usage_batch(spark, table, first, buckets=4)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(incremental, "_write_text", stop)
+        incremental.merge_usage_batch(spark, table, usage, buckets=4)
+    for merged in (first, usage):
+        want = incremental.latest_delivery(merged).toPandas()
+        assert compare_frames(incremental.read_usage_table(spark, table).toPandas(), want) is None
+        incremental.merge_usage_batch(spark, table, usage, buckets=9)     # the table keeps its four buckets
+
+
 def test_ingestion_survives_a_stopped_run(spark, small_folder):
     feeds = read_feeds(spark, small_folder)
     root = tempfile.mkdtemp(prefix="ingest-")
