@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
 from churnlens.session import stored
-from churnlens.sources.feeds import Feeds, read_feeds, require_load_times
+from churnlens.sources.feeds import USAGE_SCHEMA, Feeds, read_feeds, require_load_times
 from churnlens.sources.marts import CURRENT, _hadoop_fs, _read_text, _write_text
 
 BUCKET = "_bucket"
@@ -113,7 +113,8 @@ def merge_usage_batch(spark: SparkSession, table: str, batch: DataFrame,
 
 def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
     """The table's current rows, one per customer and month."""
-    return spark.read.parquet(*_usage_folders(spark, table)["folders"].values())
+    folders = _usage_folders(spark, table)["folders"].values()
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], USAGE_SCHEMA)
 
 
 # ---------------------------------------------------------------- feed ingestion

@@ -30,6 +30,8 @@ def test_usage_upsert_is_order_independent_and_idempotent(spark, odd_folder):
 def test_stopped_upsert_leaves_the_table_as_it_was(spark, odd_folder, tmp_path, monkeypatch):
     usage = spark.read.parquet(os.path.join(odd_folder, "usage_events.parquet"))
     first, table = usage.where("usage_month < '2024'"), str(tmp_path / "usage")
+    incremental.merge_usage_batch(spark, table, usage.limit(0), buckets=4)
+    assert incremental.read_usage_table(spark, table).isEmpty()
     incremental.merge_usage_batch(spark, table, first, buckets=4)
 
     def stop(*_):
