@@ -6,7 +6,7 @@ out, and a document that then has too little text left is rejected.
 
 A group of copied documents shares all its lines too, yet its text is no boilerplate. So documents
 count as distinct for a line only if they differ around it: each document is known by the smallest
-of its line hashes, which copies and near copies mostly have in common.
+hash of its other lines, which copies and near copies mostly have in common.
 """
 
 from __future__ import annotations
@@ -104,9 +104,13 @@ def document_figures(documents: DataFrame, id_column: str, text_column: str,
 
 def boilerplate_words(figures: DataFrame, line_limit: int) -> DataFrame:
     """Words in lines above the limit: ``row``, ``n_common_words``; rows without any are left out."""
-    lines = figures.select("row", F.array_min("lines").alias("known_by"),
+    smallest = F.array_min("lines")
+    next_smallest = F.array_min(F.filter("lines", lambda line: line != smallest))
+    lines = figures.select("row", smallest.alias("smallest"), next_smallest.alias("next_smallest"),
                            F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        "row", "known_by", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"))
+        "row", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"),
+        F.when(F.col("x.lines") == F.col("smallest"), F.col("next_smallest"))
+        .otherwise(F.col("smallest")).alias("known_by"))
     many = lines.groupBy("line").count().where(F.col("count") > line_limit).select("line")
     held = stored(join_stored(lines, stored(many, "frequent-lines"), "line"), "held-lines")
     distinct = held.groupBy("line", "known_by").agg(F.count_distinct("row").alias("n"))
