@@ -72,7 +72,7 @@ def phone(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
 def url(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     """``at`` is the last slash of a scheme."""
     found = ADDRESS.match(text, at + 1)
-    start = max(text.rfind(scheme, 0, at + 1) for scheme in SCHEMES) if found else 0
+    start = max(at + 1 - len(scheme) for scheme in SCHEMES if text.endswith(scheme, 0, at + 1))
     return found and (start, found.end(), True)
 
 
