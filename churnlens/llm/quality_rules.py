@@ -106,8 +106,10 @@ def boilerplate_words(figures: DataFrame, line_limit: int) -> DataFrame:
     """Words in lines above the limit: ``row``, ``n_common_words``; rows without any are left out."""
     smallest = F.array_min("lines")
     next_smallest = F.array_min(F.filter("lines", lambda line: line != smallest))
-    lines = figures.select("row", smallest.alias("smallest"), next_smallest.alias("next_smallest"),
-                           F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
+    # Both are taken once for each document, before its lines become rows.
+    known = figures.select("row", smallest.alias("smallest"), next_smallest.alias("next_smallest"),
+                           F.arrays_zip("lines", "line_words").alias("x"))
+    lines = known.select("row", "smallest", "next_smallest", F.explode("x").alias("x")).select(
         "row", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"),
         F.when(F.col("x.lines") == F.col("smallest"), F.col("next_smallest"))
         .otherwise(F.col("smallest")).alias("known_by"))
