@@ -2,8 +2,9 @@
 
 A document holds an item if one of its windows, as long as the item, is similar to it: the weighted
 Jaccard similarity of their five-word shingles, each weighted by how often it occurs, reaches 0.8.
+The only window of a document shorter than the item is the document itself.
 
-A window that similar shares at least 2 * 0.8 / (1 + 0.8) of its shingles with the item, so only
+A window that similar shares at least 0.8 / (1 + 0.8) of both their shingles with the item, so only
 windows that hold enough shingles of an item are looked at. Their SimHash fingerprints are looked up
 in a multi-index: a fingerprint is cut into blocks, and if two differ in at most ``RADIUS`` bits, some
 block differs in at most RADIUS / BLOCKS bits; looking up the small Hamming ball around each block
@@ -73,11 +74,12 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
 
-    def needed(self, size: int) -> int:
-        return math.ceil(2 * self.threshold / (1 + self.threshold) * size - 1e-9)
+    def needed(self, size: int, item_size: int) -> int:
+        """How many shingles a window must share with an item to reach the threshold."""
+        return math.ceil(self.threshold / (1 + self.threshold) * (size + item_size) - 1e-9)
 
-    def windows(self, places: np.ndarray, shingles: np.ndarray, last: int) -> set[tuple[int, int]]:
-        """(first shingle, number of shingles) of windows with enough shingles of some item.
+    def windows(self, places: np.ndarray, shingles: np.ndarray, last: int) -> set[tuple[int, int, int]]:
+        """(first shingle, shingles, shingles of the item) of windows with enough shingles of some item.
 
         ``places`` are the positions of known ``shingles`` in a text of ``last`` shingles.
         """
@@ -87,11 +89,12 @@ class BenchmarkIndex:
                 held[number].append(place)
         found = set()
         for number, hits in held.items():
-            size = self.items[number][1]
-            needed = self.needed(size)
+            item_size = self.items[number][1]
+            size = min(item_size, last)
+            needed = self.needed(size, item_size)
             for low, high in zip(hits, hits[needed - 1:]):
                 for start in range(max(0, high - size + 1), min(low, last - size) + 1):
-                    found.add((start, size))
+                    found.add((start, size, item_size))
         return found
 
     def lookup(self, mark: int, size: int) -> set[int]:
@@ -113,16 +116,15 @@ class BenchmarkIndex:
             for own in np.split(hits, edges) if len(hits) else []:
                 text = int(text_of[own[0]])
                 begin, end = np.searchsorted(text_of, [text, text + 1])
-                best: dict[int, tuple[float, int]] = {}
-                for start, size in self.windows(own - begin, shingles[own], int(end - begin)):
+                best: dict[int, tuple[float, int, int]] = {}
+                for start, size, item_size in self.windows(own - begin, shingles[own], int(end - begin)):
                     window = shingles[begin + start:begin + start + size]
-                    for number in self.lookup(fingerprint(window), size):
+                    for number in self.lookup(fingerprint(window), item_size):
                         score = similarity(Counter(window.tolist()), self.items[number][2])
                         if score >= self.threshold:
-                            best[number] = max(best.get(number, (0.0, 0)), (score, -start))
-                for number, (score, start) in sorted(best.items()):
-                    item_id, size, _ = self.items[number]
-                    yield before + text, item_id, -start, size + SHINGLE - 1, score
+                            best[number] = max(best.get(number, (0.0, 0, 0)), (score, -start, size))
+                for number, (score, start, size) in sorted(best.items()):
+                    yield before + text, self.items[number][0], -start, size + SHINGLE - 1, score
             before += len(group)
 
 
