@@ -115,10 +115,8 @@ def boilerplate_words(figures: DataFrame, line_limit: int) -> DataFrame:
         .otherwise(F.col("smallest")).alias("known_by"))
     many = lines.groupBy("line").count().where(F.col("count") > line_limit).select("line")
     held = stored(join_stored(lines, stored(many, "frequent-lines"), "line"), "held-lines")
-    distinct = held.groupBy("line", "known_by").agg(F.count_distinct("row").alias("n"))
-    common = (distinct.groupBy("line").agg(F.count("*").alias("different"), F.sum("n").alias("all"))
-              .where((F.col("different") > line_limit) & (2 * F.col("different") > F.col("all")))
-              .select("line"))
+    common = (held.select("line", "known_by").distinct().groupBy("line").count()
+              .where(F.col("count") > line_limit).select("line"))
     return (join_stored(held, stored(common, "common-lines"), "line")
             .groupBy("row").agg(F.sum("n_words").alias("n_common_words")))
 
