@@ -5,8 +5,9 @@ and the distinct documents of each host that hold it are counted. Lines above th
 out, and a document that then has too little text left is rejected.
 
 A group of copied documents shares all its lines too, yet its text is no boilerplate. So documents
-count as distinct for a line only if they differ around it: each document is known by the smallest
-hash of its other lines, which copies and near copies mostly have in common.
+are told apart by what is their own: the text between the lines that many texts of the host share.
+Where most of these texts go on with a shared line, a line of another kind is an edit of a copied
+text and doesn't count. Pages of a menu and one line of their own thus differ, edited copies don't.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +33,17 @@ MAX_REPEAT_PERCENT = 50
 LINE_LIMIT = 50            # distinct documents of a host that may hold a line
 MIN_LEFT = 0.3             # share of a document's words that must be left
 
+SUMS = 1 << 40             # sums of line hashes are kept modulo this, so that they can be added up
+
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# A line's hash (with the host), words and place in the text, and the sums of hashes before and after it.
+LINE = T.StructType([T.StructField(name, T.LongType())
+                     for name in ("line", "n_words", "place", "before", "after")])
+
 
-def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) -> dict[str, np.ndarray | list]:
-    """The figures of each text, and its lines as hashes (with the host) and word counts."""
+def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) -> dict[str, np.ndarray | pa.Array]:
+    """The figures of each text, and its lines that hold words, as in ``LINE``."""
     words = Words(texts, WHITE_SPACE)
     count = len(texts)
     exact = words.hashes(hasher, lower=False)
@@ -44,13 +51,14 @@ def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) ->
     def own(hashes: np.ndarray, text: np.ndarray) -> pd.Series:
         return pd.Series(hashes ^ scattered(text))
 
-    stops = np.flatnonzero(words.data == NEWLINE)
+    stops = stops_of_all = np.flatnonzero(words.data == NEWLINE)
     starts = np.concatenate(([0], stops[:-1] + 1))
     first = np.searchsorted(words.starts, starts)
     last = np.searchsorted(words.starts, stops)
-    full = last > first
+    full = np.flatnonzero(last > first)
     starts, stops, first, last = starts[full], stops[full], first[full], last[full]
     line_text = words.text[first]
+    places = full - np.searchsorted(stops_of_all, words.text_starts)[line_text]
     again = own(hasher(CODES[words.data], starts, stops), line_text).duplicated().to_numpy()
 
     run, run_hashes = words.runs(hasher, exact, 3)
@@ -60,26 +68,28 @@ def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) ->
         repeated[run + shift] = True
 
     lines = hasher(words.hashes(hasher, lower=True), first, last) ^ hosts[line_text]
-    edges = np.searchsorted(line_text, np.arange(1, count))
+    edges = np.searchsorted(line_text, np.arange(count + 1))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines)))
+    before, after = ((x - sums[edges[line_text]]) % np.uint64(SUMS) for x in (sums[:-1], sums[1:]))
+    columns = [lines.view(np.int64), last - first, places, before, after]
     return {
         "n_words": np.bincount(words.text, minlength=count),
         "word_chars": words.total(words.in_word & LEADING[words.data]),
         "n_symbols": words.total(SYMBOLS[words.data]),
         "n_dup_lines": np.bincount(line_text[again], minlength=count),
         "n_repeat_words": np.bincount(words.text[repeated], minlength=count),
-        "lines": np.split(lines.view(np.int64), edges),
-        "line_words": np.split((last - first).astype(np.int32), edges),
+        "lines": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(x.astype(np.int64)) for x in columns], LINE.names)),
     }
 
 
 def document_figures(documents: DataFrame, id_column: str, text_column: str,
                      host_column: str) -> DataFrame:
-    """One row per document: ``row`` (its number), id, figures, ``lines`` and ``line_words``."""
+    """One row per document: ``row`` (its number), id, figures and ``lines``."""
     schema = T.StructType([
         T.StructField("row", T.LongType()), T.StructField(id_column, documents.schema[id_column].dataType),
         *[T.StructField(name, T.LongType()) for name in FIGURES],
-        T.StructField("lines", T.ArrayType(T.LongType())),
-        T.StructField("line_words", T.ArrayType(T.IntegerType()))])
+        T.StructField("lines", T.ArrayType(LINE))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = StretchHasher()
@@ -93,8 +103,7 @@ def document_figures(documents: DataFrame, id_column: str, text_column: str,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + size)), batch.column(0).slice(done, size),
                      *[pa.array(found[name], pa.int64()) for name in FIGURES],
-                     pa.array(found["lines"], pa.list_(pa.int64())),
-                     pa.array(found["line_words"], pa.list_(pa.int32()))], schema.names)
+                     found["lines"]], schema.names)
                 done += size
                 row += size
 
@@ -102,23 +111,49 @@ def document_figures(documents: DataFrame, id_column: str, text_column: str,
                             F.xxhash64(host_column)).mapInArrow(measure, schema)
 
 
-def boilerplate_words(figures: DataFrame, line_limit: int) -> DataFrame:
-    """Words in lines above the limit: ``row``, ``n_common_words``; rows without any are left out."""
-    smallest = F.array_min("lines")
-    next_smallest = F.array_min(F.filter("lines", lambda line: line != smallest))
-    # Both are taken once for each document, before its lines become rows.
-    known = figures.select("row", smallest.alias("smallest"), next_smallest.alias("next_smallest"),
-                           F.arrays_zip("lines", "line_words").alias("x"))
-    lines = known.select("row", "smallest", "next_smallest", F.explode("x").alias("x")).select(
-        "row", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"),
-        F.when(F.col("x.lines") == F.col("smallest"), F.col("next_smallest"))
-        .otherwise(F.col("smallest")).alias("known_by"))
-    many = lines.groupBy("line").count().where(F.col("count") > line_limit).select("line")
-    held = stored(join_stored(lines, stored(many, "frequent-lines"), "line"), "held-lines")
-    common = (held.select("line", "known_by").distinct().groupBy("line").count()
-              .where(F.col("count") > line_limit).select("line"))
-    return (join_stored(held, stored(common, "common-lines"), "line")
-            .groupBy("row").agg(F.sum("n_words").alias("n_common_words")))
+def above(lines: DataFrame, limit: int) -> DataFrame:
+    """The lines that occur in more rows than the limit."""
+    return lines.groupBy("line").count().where(F.col("count") > limit).select("line")
+
+
+def with_own_text(shared: DataFrame) -> DataFrame:
+    """Lines and ``own``, which tells their texts apart, from the shared lines of each text."""
+    in_text = Window.partitionBy("text").orderBy("number")
+
+    def between(after: Column, before: Column) -> Column:
+        return F.pmod(before - after, F.lit(SUMS))
+
+    gaps = stored(shared.select(
+        "text", "number", "line",
+        between(F.lag("after", 1, 0).over(in_text), F.col("before")).alias("gap_before"),
+        between(F.col("after"), F.coalesce(F.lead("before").over(in_text), "whole")).alias("gap_after"),
+        F.lead("line").over(in_text).isNull().alias("is_last")), "own-text")
+    usual = gaps.groupBy("line").agg(
+        (F.avg((F.col("gap_before") != 0).cast("int")) > 0.5).alias("opens"),
+        (F.avg((F.col("gap_after") != 0).cast("int")) > 0.5).alias("closes"))
+    known = join_stored(gaps, stored(usual, "usual-gaps"), "line")
+    last_gap = F.when(F.col("is_last"), F.col("gap_after")).otherwise(0)
+    counted = known.select(
+        "text", "line", (F.col("gap_before") + last_gap).alias("gaps"),
+        (F.when(F.col("opens") & F.lag("closes", 1, True).over(in_text), F.col("gap_before")).otherwise(0)
+         + F.when(F.col("closes"), last_gap).otherwise(0)).alias("own"))
+    whole_text = Window.partitionBy("text")
+    # A text of shared lines alone has no gaps; it is one more text for each of its lines.
+    return counted.select("line", F.when(F.sum("gaps").over(whole_text) == 0, F.col("text"))
+                          .otherwise(F.sum("own").over(whole_text)).alias("own"))
+
+
+def boilerplate(figures: DataFrame, line_limit: int) -> DataFrame:
+    """Lines above the limit: ``row``, ``n_common_words``; rows without any are left out."""
+    lines = figures.select(
+        "row", F.xxhash64("lines.line").alias("text"),
+        F.try_element_at("lines.after", F.lit(-1)).alias("whole"),
+        F.posexplode("lines").alias("number", "x")).select("row", "text", "whole", "number", "x.*")
+    held = stored(join_stored(lines, stored(above(lines, line_limit), "frequent-lines"), "line"), "held-lines")
+    shared = stored(above(held.select("line", "text").distinct(), line_limit), "shared-lines")
+    texts = join_stored(held, shared, "line").drop("row", "n_words", "place").distinct()
+    common = stored(above(with_own_text(texts).distinct(), line_limit), "common-lines")
+    return join_stored(held, common, "line").groupBy("row").agg(F.sum("n_words").alias("n_common_words"))
 
 
 def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -133,11 +168,11 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     Repeated rows and NULL ids stay. An empty table gives no rows.
     """
     figures = stored(document_figures(documents, id_column, text_column, host_column), "figures")
-    common = stored(boilerplate_words(figures, line_limit), "common-words")
+    common = stored(boilerplate(figures, line_limit), "common-words")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     left = F.col("n_words") - F.col("n_common_words")
-    return (figures.drop("lines", "line_words").join(common, "row", "left").drop("row")
+    return (figures.drop("lines").join(common, "row", "left").drop("row")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= min_left * F.col("n_words"))))
