@@ -2,7 +2,7 @@
 
 Menus, notices and other boilerplate repeat from page to page. Every line is normalised and hashed,
 and the distinct documents of each host that hold it are counted. Lines above the limit are taken
-out, and a document that then has too little text left is rejected.
+out, and a document that then has too little text left is rejected; the others are kept without them.
 
 A group of copied documents shares all its lines too, yet its text is no boilerplate. So documents
 are told apart by what is their own: the text between the lines that many texts of the host share.
@@ -83,12 +83,17 @@ def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) ->
     }
 
 
+def text_key(text: Column, host: Column) -> Column:
+    """Equal texts of a host have the same common lines, so these are found again by this key."""
+    return F.xxhash64(host, text)
+
+
 def document_figures(documents: DataFrame, id_column: str, text_column: str,
                      host_column: str) -> DataFrame:
-    """One row per document: ``row`` (its number), id, figures and ``lines``."""
+    """One row per document: ``row`` (its number), id, ``key`` of its text, figures and ``lines``."""
     schema = T.StructType([
         T.StructField("row", T.LongType()), T.StructField(id_column, documents.schema[id_column].dataType),
-        *[T.StructField(name, T.LongType()) for name in FIGURES],
+        T.StructField("key", T.LongType()), *[T.StructField(name, T.LongType()) for name in FIGURES],
         T.StructField("lines", T.ArrayType(LINE))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +107,14 @@ def document_figures(documents: DataFrame, id_column: str, text_column: str,
                 found = text_figures(group, hosts[done:done + size], hasher)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + size)), batch.column(0).slice(done, size),
-                     *[pa.array(found[name], pa.int64()) for name in FIGURES],
+                     batch.column(3).slice(done, size), *[pa.array(found[name], pa.int64()) for name in FIGURES],
                      found["lines"]], schema.names)
                 done += size
                 row += size
 
-    return documents.select(id_column, text_column,
-                            F.xxhash64(host_column)).mapInArrow(measure, schema)
+    return documents.select(
+        id_column, text_column, F.xxhash64(host_column),
+        text_key(F.col(text_column), F.col(host_column))).mapInArrow(measure, schema)
 
 
 def above(lines: DataFrame, limit: int) -> DataFrame:
@@ -144,7 +150,7 @@ def with_own_text(shared: DataFrame) -> DataFrame:
 
 
 def boilerplate(figures: DataFrame, line_limit: int) -> DataFrame:
-    """Lines above the limit: ``row``, ``n_common_words``; rows without any are left out."""
+    """Lines above the limit: ``row``, ``n_common_words``, ``common_places``; rows without any are left out."""
     lines = figures.select(
         "row", F.xxhash64("lines.line").alias("text"),
         F.try_element_at("lines.after", F.lit(-1)).alias("whole"),
@@ -153,7 +159,22 @@ def boilerplate(figures: DataFrame, line_limit: int) -> DataFrame:
     shared = stored(above(held.select("line", "text").distinct(), line_limit), "shared-lines")
     texts = join_stored(held, shared, "line").drop("row", "n_words", "place").distinct()
     common = stored(above(with_own_text(texts).distinct(), line_limit), "common-lines")
-    return join_stored(held, common, "line").groupBy("row").agg(F.sum("n_words").alias("n_common_words"))
+    return join_stored(held, common, "line").groupBy("row").agg(
+        F.sum("n_words").alias("n_common_words"), F.collect_list("place").alias("common_places"))
+
+
+def verdicts(documents: DataFrame, id_column: str, text_column: str, host_column: str,
+             line_limit: int = LINE_LIMIT, min_left: float = MIN_LEFT) -> DataFrame:
+    """The rows of ``judge_documents`` with the ``key`` of each text and the places of its common lines."""
+    figures = stored(document_figures(documents, id_column, text_column, host_column), "figures")
+    common = stored(boilerplate(figures, line_limit), "common-words")
+    failed = ((F.col("n_words") < MIN_WORDS)
+              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    left = F.col("n_words") - F.col("n_common_words")
+    return (figures.drop("lines").join(common, "row", "left").drop("row")
+            .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (left >= min_left * F.col("n_words"))))
 
 
 def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -167,24 +188,27 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     over half of them repeated) and kept. NULL and empty texts fail. A NULL host is a host of its own.
     Repeated rows and NULL ids stay. An empty table gives no rows.
     """
-    figures = stored(document_figures(documents, id_column, text_column, host_column), "figures")
-    common = stored(boilerplate(figures, line_limit), "common-words")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    left = F.col("n_words") - F.col("n_common_words")
-    return (figures.drop("lines").join(common, "row", "left").drop("row")
-            .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (left >= min_left * F.col("n_words"))))
+    return verdicts(documents, id_column, text_column, host_column, line_limit,
+                    min_left).drop("key", "common_places")
 
 
 def keep_good_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         host_column: str = "source") -> DataFrame:
-    """The documents whose verdict is ``kept``, with all their columns.
+    """The documents whose verdict is ``kept``, with all their columns and without their common lines.
 
     Rows with equal ids count as one document, which is rejected if any of them is. Documents without
     an id can't be matched to their verdict and stay.
     """
-    verdicts = judge_documents(documents, id_column, text_column, host_column)
-    rejected = stored(verdicts.where(~F.col("kept")).select(id_column).distinct(), "rejected")
-    return join_stored(documents, rejected, id_column, "left_anti")
+    judged = stored(verdicts(documents, id_column, text_column, host_column)
+                    .select(F.col(id_column).alias("id"), "key", "kept", "common_places"), "verdicts")
+    rejected = stored(judged.where(~F.col("kept")).select(F.col("id").alias(id_column)).distinct(), "rejected")
+    common = stored(judged.where("common_places is not null and (kept or id is null)")
+                    .select("key", "common_places").dropDuplicates(["key"]), "common-places")
+    good = join_stored(documents, rejected, id_column, "left_anti").select(
+        F.struct("*").alias("document"), text_key(F.col(text_column), F.col(host_column)).alias("key"))
+    text = F.col("document")[text_column]
+    own = F.array_join(F.filter(F.split(text, "\n"), lambda _, place: ~F.array_contains(
+        "common_places", place.cast("long"))), "\n")
+    left = F.when(F.col("common_places").isNull(), text).otherwise(own)
+    return join_stored(good, common, "key", "left").select(
+        *[(left if c == text_column else F.col("document")[c]).alias(c) for c in documents.columns])

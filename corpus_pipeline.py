@@ -14,7 +14,7 @@ from churnlens.llm.storage import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, without lines that fill many pages of their host."""
     return quality_rules.keep_good_documents(docs)
 
 
