@@ -1,10 +1,12 @@
-"""Finds licence notices in documents: exact phrases, and lines that hold most of a notice's words.
+"""Finds licence notices in documents: exact phrases, and blocks that hold most of a notice's words.
 
-The second part is an exact set-similarity join between lines and notice templates. A line matches a
-template if it holds at least ``CONTAINMENT`` of the template's distinct words. With words ordered
-from rare to frequent in the whole corpus, such a line must hold one of the first few words of the
-template (its prefix), have enough words, and have enough words left after the first common one. Only
-lines that pass these filters are compared in full, so no match is missed and few lines are compared.
+The second part is an exact set-similarity join between blocks and notice templates. Notices are often
+wrapped, so a block is a line and the words after it, up to the length of the notice: wherever a notice
+begins and however it is wrapped, some block holds all of it. A block matches a template if it holds at
+least ``CONTAINMENT`` of the template's distinct words. With words ordered from rare to frequent in the
+whole corpus, such a block must hold one of the first few words of the template (its prefix), have enough
+words, and have enough words left after the first common one. Only blocks that pass these filters are
+compared in full, so no match is missed and few blocks are compared.
 
 Everything runs in Spark expressions; words are runs of letters, digits and characters beyond ASCII,
 in lower case.
@@ -53,6 +55,10 @@ def distinct_words(text: str) -> list[str]:
     return list(dict.fromkeys(w for w in re.split(SEPARATORS, text.lower()) if w))
 
 
+def notice_length(text: str) -> int:
+    return sum(1 for w in re.split(SEPARATORS, text.lower()) if w)
+
+
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SEPARATORS), "")
 
@@ -91,7 +97,7 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """One row per document with the licences it names.
 
     Columns: the id, ``n_words``, ``phrases`` (label and start of every phrase found, in words from 0),
-    ``notices`` (label and containment of the templates found, the best line of each) . Both are empty
+    ``notices`` (label and containment of the templates found, the best block of each). Both are empty
     for NULL and empty texts. Repeated rows and NULL ids stay; other columns are not used. ``templates``
     is a short list of (label, notice) that travels with the query.
     """
@@ -102,37 +108,55 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     frequency = word_frequencies(texts, vocabulary)
     rank = {w: n for n, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
 
+    lengths = [notice_length(notice) for _, notice in templates]
+    further = max(lengths, default=1) - 1      # words after its first line that a notice may have
     postings = []          # a row for each prefix word: word, place, template, words needed
     for number, words in enumerate(words_by_template):
         ordered = sorted(rank[w] for w in words)
         needed = math.ceil(containment * len(ordered) - 1e-9)
-        postings += [(word, place, number, templates[number][0], needed, ordered)
+        postings += [(word, place, number, templates[number][0], needed, ordered, lengths[number] - 1)
                      for place, word in enumerate(ordered[:len(ordered) - needed + 1])]
     by_rank = sorted(vocabulary, key=rank.get)
     prefixes = F.array(*[F.lit(by_rank[w]) for w in sorted({p[0] for p in postings})])
 
     found = texts.select("id", "text", words_of(F.col("text")).alias("words"))
     starts = [labelled(phrase_starts(F.col("words"), phrase), label) for phrase, label in PHRASES.items()]
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(words_of(line), prefixes))
+    lines = F.filter(F.transform(F.split("text", "\n"), words_of), lambda line: F.size(line) > 0)
+    known = F.array(*map(F.lit, vocabulary))
+
+    def block(line: Column, number: Column) -> Column:
+        after = F.flatten(F.slice("lines", number + 2, further))
+        return F.struct(F.array_intersect(line, known).alias("line"), F.slice(after, 1, further).alias("after"))
+
     found = stored(found.select(
         F.monotonically_increasing_id().alias("row"), "id", F.size("words").alias("n_words"),
         F.concat(*starts).alias("phrases"),
-        F.when(F.arrays_overlap("words", prefixes), lines).alias("lines")), "licence-lines")
+        F.when(F.arrays_overlap("words", prefixes), lines).alias("lines")).select(
+        "row", "id", "n_words", "phrases", F.filter(F.transform("lines", block), lambda b: (
+            F.size(b["line"]) > 0) & (F.arrays_overlap(b["line"], prefixes) | F.arrays_overlap(
+                b["after"], prefixes))).alias("blocks")), "licence-blocks")
 
     ranks = F.create_map(*[x for w, n in rank.items() for x in (F.lit(w), F.lit(n))])
-    known = F.array_intersect(words_of(F.col("line")), F.array(*map(F.lit, vocabulary)))
+
+    def ranked(words: Column) -> Column:
+        return F.transform(words, lambda w: ranks[w])
+
     table = documents.sparkSession.createDataFrame(
-        postings, "word int, place int, template int, label string, needed int, words array<int>")
-    candidates = (found.select("row", F.explode("lines").alias("line"))
-                  .select("row", F.array_sort(F.transform(known, lambda w: ranks[w])).alias("held"))
-                  .select("row", "held", F.posexplode("held").alias("line_place", "word"))
+        postings, "word int, place int, template int, label string, needed int, words array<int>, "
+                  "further int")
+    # Words that no template has get no rank; they keep their places after the line.
+    candidates = (found.select("row", F.explode("blocks").alias("block"))
+                  .select("row", ranked(F.col("block.line")).alias("line"), ranked(F.col("block.after")).alias("after"))
+                  .select("row", "line", "after", F.array_sort(F.array_compact(F.array_union("line", "after"))).alias("held"))
+                  .select("row", "line", "after", "held", F.posexplode("held").alias("block_place", "word"))
                   .join(F.broadcast(table), "word")
                   .where((F.size("held") >= F.col("needed"))
-                         & (F.least(F.size("words") - F.col("place"), F.size("held") - F.col("line_place"))
-                            + F.least("place", "line_place") >= F.col("needed"))))
-    share = F.size(F.array_intersect("held", "words")) / F.size("words")
-    notices = (candidates.withColumn("score", share)
-               .where(F.size(F.array_intersect("held", "words")) >= F.col("needed"))
+                         & (F.least(F.size("words") - F.col("place"), F.size("held") - F.col("block_place"))
+                            + F.least("place", "block_place") >= F.col("needed"))))
+    within = F.array_union("line", F.slice("after", F.lit(1), F.col("further")))
+    notices = (candidates.withColumn("common", F.size(F.array_intersect("words", within)))
+               .where(F.col("common") >= F.col("needed"))
+               .withColumn("score", F.col("common") / F.size("words"))
                .groupBy("row", "label").agg(F.max("score").alias("score"))
                .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("label", "score"))).alias("notices")))
     return found.join(notices, "row", "left").select(
