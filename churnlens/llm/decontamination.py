@@ -137,7 +137,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     window (the first of several) and its ``similarity``. Words are runs of ASCII letters and digits
     and of all other characters beyond ASCII; case does not count. Items of fewer than five words are
     too short to tell and are never found; NULL texts count as empty. Repeated documents and items
-    are reported each. Items are searched ``ITEMS_AT_ONCE`` at a time, each time over all documents.
+    are reported each. Items are searched ``ITEMS_AT_ONCE`` at a time, each time over all documents, and
+    what is found is stored before the next are read, so only that many texts are in memory at once.
     """
     schema = T.StructType([
         T.StructField(id_column, documents.schema[id_column].dataType),
@@ -161,7 +162,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
         return documents.select(id_column, text_column).mapInArrow(search, schema)
 
     rows = benchmark.select(item_column, text_column).toLocalIterator()
-    groups = [search_for([(r[0], r[1] or "") for r in group]) for group in batched(rows, ITEMS_AT_ONCE)]
+    groups = [stored(search_for([(r[0], r[1] or "") for r in group]), "benchmark-items")
+              for group in batched(rows, ITEMS_AT_ONCE)]
     result = documents.sparkSession.createDataFrame([], schema)
     for group in groups:
         result = result.union(group)
