@@ -29,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_stored(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_stored(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a large table with a stored table of a few narrow columns.
 
     The stored table is counted first: up to ``BROADCAST_ROWS`` rows it is sent to every executor,
