@@ -46,8 +46,9 @@ def test_equals_scoring_every_pair(spark, rows, monkeypatch):
     assert set(map(tuple, got)) == plain_negatives(rows)
 
 
-def test_far_cells_are_not_visited():
+def test_far_cells_are_not_visited(monkeypatch):
     """In well-parted clusters the search ends long before all cells are read."""
+    monkeypatch.setattr(hard_negatives, "VISIT_ROWS", 8)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(8, 16)) * 10
     vectors = np.repeat(centres, 50, axis=0) + rng.normal(size=(400, 16)) * 0.1
