@@ -4,10 +4,8 @@ Menus, notices and other boilerplate repeat from page to page. Every line is nor
 and the distinct documents of each host that hold it are counted. Lines above the limit are taken
 out, and a document that then has too little text left is rejected; the others are kept without them.
 
-A group of copied documents shares all its lines too, yet its text is no boilerplate. So documents
-are told apart by what is their own: the text between the lines that many texts of the host share.
-Where most of these texts go on with a shared line, a line of another kind is an edit of a copied
-text and doesn't count. Pages of a menu and one line of their own thus differ, edited copies don't.
+Equal texts are one document. Edited copies of a page are distinct documents, so a host's large group of
+them is rejected like a menu, unless the caller names a column that tells which rows are copies.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,13 +31,10 @@ MAX_REPEAT_PERCENT = 50
 LINE_LIMIT = 50            # distinct documents of a host that may hold a line
 MIN_LEFT = 0.3             # share of a document's words that must be left
 
-SUMS = 1 << 40             # sums of line hashes are kept modulo this, so that they can be added up
-
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# A line's hash (with the host), words and place in the text, and the sums of hashes before and after it.
-LINE = T.StructType([T.StructField(name, T.LongType())
-                     for name in ("line", "n_words", "place", "before", "after")])
+# A line's hash (with the host), words and place in the text.
+LINE = T.StructType([T.StructField(name, T.LongType()) for name in ("line", "n_words", "place")])
 
 
 def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) -> dict[str, np.ndarray | pa.Array]:
@@ -69,9 +64,7 @@ def text_figures(texts: list[str], hosts: np.ndarray, hasher: StretchHasher) ->
 
     lines = hasher(words.hashes(hasher, lower=True), first, last) ^ hosts[line_text]
     edges = np.searchsorted(line_text, np.arange(count + 1))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines)))
-    before, after = ((x - sums[edges[line_text]]) % np.uint64(SUMS) for x in (sums[:-1], sums[1:]))
-    columns = [lines.view(np.int64), last - first, places, before, after]
+    columns = [lines.view(np.int64), last - first, places]
     return {
         "n_words": np.bincount(words.text, minlength=count),
         "word_chars": words.total(words.in_word & LEADING[words.data]),
@@ -122,52 +115,31 @@ def above(lines: DataFrame, limit: int) -> DataFrame:
     return lines.groupBy("line").count().where(F.col("count") > limit).select("line")
 
 
-def with_own_text(shared: DataFrame) -> DataFrame:
-    """Lines and ``own``, which tells their texts apart, from the shared lines of each text."""
-    in_text = Window.partitionBy("text").orderBy("number")
-
-    def between(after: Column, before: Column) -> Column:
-        return F.pmod(before - after, F.lit(SUMS))
-
-    gaps = stored(shared.select(
-        "text", "number", "line",
-        between(F.lag("after", 1, 0).over(in_text), F.col("before")).alias("gap_before"),
-        between(F.col("after"), F.coalesce(F.lead("before").over(in_text), "whole")).alias("gap_after"),
-        F.lead("line").over(in_text).isNull().alias("is_last")), "own-text")
-    usual = gaps.groupBy("line").agg(
-        (F.avg((F.col("gap_before") != 0).cast("int")) > 0.5).alias("opens"),
-        (F.avg((F.col("gap_after") != 0).cast("int")) > 0.5).alias("closes"))
-    known = join_stored(gaps, stored(usual, "usual-gaps"), "line")
-    last_gap = F.when(F.col("is_last"), F.col("gap_after")).otherwise(0)
-    counted = known.select(
-        "text", "line", (F.col("gap_before") + last_gap).alias("gaps"),
-        (F.when(F.col("opens") & F.lag("closes", 1, True).over(in_text), F.col("gap_before")).otherwise(0)
-         + F.when(F.col("closes"), last_gap).otherwise(0)).alias("own"))
-    whole_text = Window.partitionBy("text")
-    # A text of shared lines alone has no gaps; it is one more text for each of its lines.
-    return counted.select("line", F.when(F.sum("gaps").over(whole_text) == 0, F.col("text"))
-                          .otherwise(F.sum("own").over(whole_text)).alias("own"))
-
-
 def boilerplate(figures: DataFrame, line_limit: int) -> DataFrame:
-    """Lines above the limit: ``row``, ``n_common_words``, ``common_places``; rows without any are left out."""
-    lines = figures.select(
-        "row", F.xxhash64("lines.line").alias("text"),
-        F.try_element_at("lines.after", F.lit(-1)).alias("whole"),
-        F.posexplode("lines").alias("number", "x")).select("row", "text", "whole", "number", "x.*")
+    """Lines above the limit: ``row``, ``n_common_words``, ``common_places``; rows without any are left out.
+
+    ``copies`` tells which rows are one document; where it is NULL, rows with the same lines are.
+    """
+    document = F.coalesce("copies", F.xxhash64("lines.line"))
+    lines = figures.select("row", document.alias("document"), F.explode("lines").alias("x")).select("row", "document", "x.*")
+    # Only lines in more rows than the limit can be in more documents.
     held = stored(join_stored(lines, stored(above(lines, line_limit), "frequent-lines"), "line"), "held-lines")
-    shared = stored(above(held.select("line", "text").distinct(), line_limit), "shared-lines")
-    texts = join_stored(held, shared, "line").drop("row", "n_words", "place").distinct()
-    common = stored(above(with_own_text(texts).distinct(), line_limit), "common-lines")
+    common = stored(above(held.select("line", "document").distinct(), line_limit), "common-lines")
     return join_stored(held, common, "line").groupBy("row").agg(
         F.sum("n_words").alias("n_common_words"), F.collect_list("place").alias("common_places"))
 
 
 def verdicts(documents: DataFrame, id_column: str, text_column: str, host_column: str,
-             line_limit: int = LINE_LIMIT, min_left: float = MIN_LEFT) -> DataFrame:
+             line_limit: int = LINE_LIMIT, min_left: float = MIN_LEFT, copies: DataFrame | None = None) -> DataFrame:
     """The rows of ``judge_documents`` with the ``key`` of each text and the places of its common lines."""
     figures = stored(document_figures(documents, id_column, text_column, host_column), "figures")
-    common = stored(boilerplate(figures, line_limit), "common-words")
+    counted = figures.withColumn("copies", F.lit(None).cast("long"))
+    if copies is not None:
+        same, group = copies.columns
+        named = stored(copies.where(F.col(same).isNotNull()).select(
+            F.col(same).alias(id_column), F.xxhash64(group).alias("copies")).dropDuplicates([id_column]), "copies")
+        counted = join_stored(figures, named, id_column, "left")
+    common = stored(boilerplate(counted, line_limit), "common-words")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     left = F.col("n_words") - F.col("n_common_words")
@@ -179,27 +151,31 @@ def verdicts(documents: DataFrame, id_column: str, text_column: str, host_column
 
 def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     host_column: str = "source", line_limit: int = LINE_LIMIT,
-                    min_left: float = MIN_LEFT) -> DataFrame:
+                    min_left: float = MIN_LEFT, copies: DataFrame | None = None) -> DataFrame:
     """One row per document with its figures and verdict.
 
     Words are parted by ASCII white space. Columns: the id, n_words, word_chars (characters in words),
     n_symbols, n_dup_lines (lines equal to an earlier one), n_repeat_words (words in runs of three
-    that occur again), n_common_words (in lines above the limit), base_failed (fewer than 50 words, or
-    over half of them repeated) and kept. NULL and empty texts fail. A NULL host is a host of its own.
-    Repeated rows and NULL ids stay. An empty table gives no rows.
+    that occur again), n_common_words (in lines that more than ``line_limit`` documents of the host hold),
+    base_failed (fewer than 50 words, or over half of them repeated) and kept. NULL and empty texts fail. A
+    NULL host is a host of its own. Repeated rows and NULL ids stay. An empty table gives no rows.
+
+    ``copies``, if given, has two columns: ids, and the group of copies each belongs to. A group then counts as
+    one document for its lines. Without it, only equal texts do, so that the lines of a large group of edited
+    copies are above the limit and all its members are rejected.
     """
-    return verdicts(documents, id_column, text_column, host_column, line_limit,
-                    min_left).drop("key", "common_places")
+    return verdicts(documents, id_column, text_column, host_column, line_limit, min_left,
+                    copies).drop("key", "common_places")
 
 
 def keep_good_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        host_column: str = "source") -> DataFrame:
+                        host_column: str = "source", copies: DataFrame | None = None) -> DataFrame:
     """The documents whose verdict is ``kept``, with all their columns and without their common lines.
 
     Rows with equal ids count as one document, which is rejected if any of them is. Documents without
-    an id can't be matched to their verdict and stay.
+    an id can't be matched to their verdict and stay. ``copies`` is as in ``judge_documents``.
     """
-    judged = stored(verdicts(documents, id_column, text_column, host_column)
+    judged = stored(verdicts(documents, id_column, text_column, host_column, copies=copies)
                     .select(F.col(id_column).alias("id"), "key", "kept", "common_places"), "verdicts")
     rejected = stored(judged.where(~F.col("kept")).select(F.col("id").alias(id_column)).distinct(), "rejected")
     common = stored(judged.where("common_places is not null and (kept or id is null)")
