@@ -14,8 +14,12 @@ from churnlens.llm.storage import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, without lines that fill many pages of their host."""
-    return quality_rules.keep_good_documents(docs)
+    """Documents that pass the quality rules, without lines that fill many pages of their host.
+
+    Near duplicates are still among them; for the rules, a group of them is one page.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs, shingle=4, distance=4)
+    return quality_rules.keep_good_documents(docs, copies=groups.select("doc_id", "component_id"))
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
