@@ -147,3 +147,49 @@ def risk_segment_backtest(scored: DataFrame, horizon: int = 3,
             .agg(F.count(F.lit(1)).alias("n_customers"),
                  F.count_if(to_churn <= horizon).alias("n_cancelled"))
             .withColumn("cancel_rate", F.col("n_cancelled") / F.col("n_customers")))
+
+
+def usage_by_plan_held(scored: DataFrame, plan_history: DataFrame) -> DataFrame:
+    """Each row of the scored usage with the ``plan`` its customer held in that month.
+
+    Of several plans held in a month the last counts. ``is_subscribed`` is false, and the plan NULL, for months
+    in which the customer held none. ``plan_history`` is as from ``customer_plan_history``.
+
+    A customer's few stays are gathered in one array, and each usage row looks its month up there. So this
+    is an equality join on the customer, which the scored usage is dealt by already, and not one on a range.
+    """
+    stays = plan_history.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "plan"))).alias("stays"))
+    month = F.col("usage_month")
+
+    def in_month(stay: Column) -> Column:
+        begun = stay["valid_from"].isNull() | (stay["valid_from"] < F.add_months(month, 1))
+        return begun & (stay["valid_to"].isNull() | (stay["valid_to"] > month))
+
+    held = F.filter("stays", in_month)
+    return (scored.join(stays, "customer_id", "left")
+            .withColumn("stay", F.try_element_at(held, F.lit(-1)))
+            .select("customer_id", "usage_month", "monthly_logins", "active_users", "support_tickets",
+                    "health_score", F.col("stay.plan").alias("plan"), F.col("stay").isNotNull().alias("is_subscribed")))
+
+
+def repeated_event_groups(staged: DataFrame, days_apart: int = 7) -> DataFrame:
+    """Plan changes and cancellations of a customer that were booked more than once.
+
+    Events are linked if they have the same direction and the same plans, whatever their case, and are at most
+    ``days_apart`` days apart; a group is what such links connect, so it can last longer. Undated events are left out.
+    """
+    by = ["customer_id", "derived_direction", "plan_from", "plan_to"]
+    # One row for each event id and day, however often it was sent.
+    booked = (staged.where(F.col("event_date").isNotNull())
+              .withColumns({"plan_from": F.lower("plan_from"), "plan_to": F.lower("plan_to")})
+              .groupBy(*by, "event_date", "event_id").agg(F.count("*").alias("n")))
+    dated = Window.partitionBy(*by).orderBy(F.unix_date("event_date"))
+    day_before = F.max("event_date").over(dated.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.coalesce(F.datediff("event_date", "_before") > days_apart, F.lit(True)), F.col("event_date"))
+    rows = (booked.withColumn("_before", day_before).withColumn("_start", starts)
+            .withColumn("first_event_date", F.max("_start").over(dated)))
+    return (rows.groupBy(*by, "first_event_date")
+            .agg(F.max("event_date").alias("last_event_date"), F.sum("n").alias("n_events"),
+                 F.count_distinct("event_id").alias("n_event_ids"))
+            .where(F.col("n_events") > 1))

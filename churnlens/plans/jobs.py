@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT
-from churnlens.operators import analyses, cleaning, history, lifecycle, marts, models, quality, usage
+from churnlens.operators import analyses, change_points, cleaning, history, lifecycle, marts, models, quality, usage
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
@@ -264,6 +264,20 @@ def risk_segment_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return history.risk_segment_backtest(m.scored_with_flag, settings=m.settings)
 
 
+def usage_by_plan_held(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return history.usage_by_plan_held(
+        m.customer_month_usage, history.customer_plan_history(m.lifecycle, m.staged_events, m.settings))
+
+
+def repeated_event_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return history.repeated_event_groups(_model(spark, folder).staged_events)
+
+
+def login_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return change_points.login_change_points(_model(spark, folder).customer_month_usage)
+
+
 # ---------------------------------------------------------------- data quality
 
 def _tested_model(spark: SparkSession, folder: str) -> Model:
