@@ -22,6 +22,7 @@ from churnlens.plans.model import Model
 from churnlens.session import output_root
 from churnlens.sources.marts import current_version
 from churnlens.streaming import jobs as streams
+from churnlens.streaming import silence
 
 
 log = logging.getLogger(__name__)
@@ -362,14 +363,8 @@ def usage_correction_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- builds
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the six marts into a fresh folder under the session's output root.
-
-    The dirty feeds fail several error-level tests by design, so this entry point records the
-    test results beside the marts instead of raising; ``warehouse.build_warehouse`` raises by
-    default.
-    """
-    return warehouse.build_warehouse(spark, folder, root=_job_root(spark, "warehouse", folder),
-                                     fail_on_error=False)
+    """Rebuild the six marts into a fresh folder under the session's output root."""
+    return warehouse.build_warehouse(spark, folder, root=_job_root(spark, "warehouse", folder))
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +374,7 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = _job_root(spark, "warehouse", folder)
     if current_version(spark, root) is None:
-        warehouse.build_warehouse(spark, folder, root=root, fail_on_error=False)
+        warehouse.build_warehouse(spark, folder, root=root)
     return warehouse.refresh_dashboard(spark, root)
 
 
@@ -461,6 +456,10 @@ def stream_mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
     return streams.mrr_stream(spark, folder, _job_root(spark, "stream-mrr", folder))
 
 
+def stream_silent_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return silence.silent_account_stream(spark, folder, _job_root(spark, "stream-silence", folder))
+
+
 # ---------------------------------------------------------------- learned views
 
 def churn_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,13 +46,13 @@ def build_marts(model: Model, root: str) -> dict[str, str]:
 
 
 def build_warehouse(spark: SparkSession, folder: str, root: str | None = None,
-                    settings: Settings = DEFAULT, fail_on_error: bool = True,
+                    settings: Settings = DEFAULT, fail_on_error: bool = False,
                     fmt: str = "parquet") -> DataFrame:
     """Read the feeds, rebuild and publish the six marts, register them as views, run the data
     tests over the staged tables and stored marts, and return row counts per mart.
 
-    The test results are stored beside the marts. With ``fail_on_error`` an error-level failure
-    raises ``DataTestFailure`` after the marts are published, as a build tool would.
+    The test results are stored beside the marts, whatever they are. With ``fail_on_error`` an error-level failure
+    also raises ``DataTestFailure`` after the marts are published, as a build tool would.
     """
     root = root or output_root(spark, f"warehouse-{uuid.uuid4().hex[:12]}")
     model = Model(spark, read_feeds(spark, folder, fmt), settings)

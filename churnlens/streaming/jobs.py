@@ -16,15 +16,17 @@ folder, so a restarted query resumes where it stopped without losing or repeatin
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
 from churnlens.session import stored
 from churnlens.sources.feeds import SCHEMAS, read_feed
-from churnlens.sources.marts import _hadoop_fs
+from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
 
 BUCKET = "_bucket"
 # Customer hash buckets of maintained tables; a micro-batch rewrites only those it touches.
@@ -71,14 +73,17 @@ def _live(df: DataFrame) -> DataFrame:
     return df.where(F.col("customer_id").isNotNull()).drop(BUCKET)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _hadoop_fs(spark, path)
+    return fs.exists(at)
+
+
 def _read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """The table at ``path``, or None if it has not been written yet."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _run(query) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -102,7 +107,7 @@ def dedupe_event_stream(spark: SparkSession, folder: str, root: str,
     q = (distinct.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .trigger(availableNow=True).start(out))
-    _run(q)
+    run_to_end(q)
     return spark.read.parquet(out)
 
 
@@ -149,6 +154,41 @@ def alerts_from_scores(scored: DataFrame, lifecycle_df: DataFrame,
             .agg(F.min("health_score").alias("alert_score")))
 
 
+def subscription_lifecycle(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The customer lifecycle from the whole customer and event feeds."""
+    customers = cleaning.clean_customers(read_feed(spark, os.path.join(
+        folder, "customers.parquet"), "customers"))
+    staged = cleaning.stage_subscription_events(read_feed(spark, os.path.join(
+        folder, "subscription_events.parquet"), "subscription_events"), settings)
+    return lifecycle.customer_lifecycle(customers, lifecycle.event_summary(staged), settings)
+
+
+def _run_with_customers(spark: SparkSession, root: str, landed: str, customers: DataFrame,
+                        start: Callable[[], StreamingQuery], recompute: Callable[[list[int]], None]) -> None:
+    """Run a stream whose results also depend on a table of customers, then bring results up to date with it.
+
+    ``customers`` is compared, bucket by bucket, with its state at the end of the last run, and the buckets
+    that changed are recomputed, with or without new rows in the stream. If the last run didn't
+    reach its end, nobody knows which customers its results are from, so all buckets are.
+    """
+    states, progress = os.path.join(root, "customer_states"), os.path.join(root, "_run.txt")
+    finished = _read_text(spark, progress) == "finished"
+    has_landed = path_exists(spark, landed)
+    before = _read_buckets(spark, states) if finished else None
+    _write_text(spark, progress, "running")
+    run_to_end(start())
+    now = stored(customers.groupBy(_bucket().alias(BUCKET)).agg(
+        F.sum(F.xxhash64(*customers.columns).cast("decimal(38,0)")).alias("state")), "customer-states")
+    if before is not None:
+        changed = now.join(before.withColumnRenamed("state", "old"), BUCKET, "full").where(
+            ~F.col("state").eqNullSafe(F.col("old"))).select(BUCKET).collect()
+        recompute(sorted(r[0] for r in changed))
+    elif has_landed:
+        recompute(list(range(BUCKETS)))
+    now.write.mode("overwrite").parquet(states)
+    _write_text(spark, progress, "finished")
+
+
 def score_usage_stream(spark: SparkSession, folder: str, root: str,
                        settings: Settings = DEFAULT, with_alerts: bool = False,
                        max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
@@ -157,50 +197,43 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
     Customers and events are read in full. Late or corrected usage rows change the baseline,
     slope and score of other months of the same customer, so each batch recomputes the whole
     history of the customers in the buckets it touches. Buckets whose customers changed since the
-    last run, for example by a cancellation, are recomputed too, with or without new usage.
+    last run, for example by a cancellation, are recomputed too, with or without new usage. Without any
+    usage the tables are empty.
     """
-    customers = cleaning.clean_customers(read_feed(spark, os.path.join(
-        folder, "customers.parquet"), "customers"))
-    staged = cleaning.stage_subscription_events(read_feed(spark, os.path.join(
-        folder, "subscription_events.parquet"), "subscription_events"), settings)
-    lc = stored(lifecycle.customer_lifecycle(customers, lifecycle.event_summary(staged), settings),
-                "lifecycle")
+    lc = stored(subscription_lifecycle(spark, folder, settings), "lifecycle")
     landed = os.path.join(root, "landed_usage")
     scored_path = os.path.join(root, "customer_month_usage")
     alerts_path = os.path.join(root, "risk_alerts")
 
+    def scored_rows(history: DataFrame) -> DataFrame:
+        return usage.score_usage(usage.align_usage(cleaning.clean_usage(history), lc), settings)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, landed)
         score(_touched_buckets(spark, landed, batch_id))
 
     def score(buckets: list[int]) -> None:
-        if not buckets:
+        if not buckets or not path_exists(spark, landed):
             return
-        history = _landed_rows(spark, landed, buckets)
-        aligned = usage.align_usage(cleaning.clean_usage(history), lc)
-        scored = stored(usage.score_usage(aligned, settings), "scored")
+        scored = stored(scored_rows(_landed_rows(spark, landed, buckets)), "scored")
         _overwrite_buckets(_with_sentinels(scored, buckets), scored_path)
         if with_alerts:
             alerts = alerts_from_scores(scored, lc)
             _overwrite_buckets(_with_sentinels(alerts, buckets), alerts_path)
 
-    src = read_feed_stream(spark, folder, "usage_events", max_files_per_trigger)
-    q = (src.writeStream.foreachBatch(process)
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .trigger(availableNow=True).start())
-    _run(q)
-    states = os.path.join(root, "lifecycle_states")
-    now = stored(lc.groupBy(_bucket().alias(BUCKET)).agg(
-        F.sum(F.xxhash64(*lc.columns).cast("decimal(38,0)")).alias("state")), "lifecycle-states")
-    before = _read_buckets(spark, states)
-    if before is not None:
-        changed = now.join(before.withColumnRenamed("state", "old"), BUCKET, "full").where(
-            ~F.col("state").eqNullSafe(F.col("old"))).select(BUCKET).collect()
-        score(sorted(r[0] for r in changed))
-    now.write.mode("overwrite").parquet(states)
-    out = {"customer_month_usage": _live(spark.read.parquet(scored_path))}
+    def start() -> StreamingQuery:
+        src = read_feed_stream(spark, folder, "usage_events", max_files_per_trigger)
+        return (src.writeStream.foreachBatch(process)
+                .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+                .trigger(availableNow=True).start())
+
+    _run_with_customers(spark, root, landed, lc, start, score)
+    found = _read_buckets(spark, scored_path)
+    scores = _live(found) if found is not None else scored_rows(spark.createDataFrame([], SCHEMAS["usage_events"]))
+    out = {"customer_month_usage": scores}
     if with_alerts:
-        out["risk_alerts"] = _live(spark.read.parquet(alerts_path))
+        found = _read_buckets(spark, alerts_path)
+        out["risk_alerts"] = _live(found) if found is not None else alerts_from_scores(scores, lc)
     return out
 
 
@@ -211,44 +244,49 @@ def mrr_stream(spark: SparkSession, folder: str, root: str, settings: Settings =
     """Maintain monthly MRR movements from the event stream, customers read in full.
 
     A late cancellation can turn a customer's earlier events into after-churn events, so each
-    batch recomputes the event contributions of the customers in the buckets it touches from
-    every event landed so far (deduplicated as in staging), then re-aggregates the movements.
+    batch recomputes the events of the customers in the buckets it touches from every event landed so
+    far (deduplicated as in staging). What is kept of a bucket are its sums by month and movement, so the
+    movements of all customers are quickly added up. Customers that changed since the last run are
+    taken into account with or without new events.
     """
     customers = stored(cleaning.clean_customers(read_feed(spark, os.path.join(
         folder, "customers.parquet"), "customers")), "customers")
     landed = os.path.join(root, "landed_events")
-    contrib_path = os.path.join(root, "event_contributions")
+    sums_path = os.path.join(root, "event_movements")
     moves_path = os.path.join(root, "mrr_movements")
-    new_business = analyses.new_business_contributions(customers, settings)
+    new_business = stored(analyses.mrr_movements(
+        analyses.new_business_contributions(customers, settings)), "new-business")
+
+    def recompute(buckets: list[int]) -> None:
+        if buckets and path_exists(spark, landed):
+            staged = cleaning.stage_subscription_events(_landed_rows(spark, landed, buckets), settings)
+            lc = lifecycle.customer_lifecycle(_rows_of_buckets(customers, buckets),
+                                              lifecycle.event_summary(staged), settings)
+            events = analyses.event_contributions(marts.subscription_event_fact(staged, lc, settings))
+            sums = events.groupBy(_bucket().alias(BUCKET), "month", "movement").agg(
+                F.sum("mrr_change").alias("mrr_change"))
+            # A row without a movement stands for each bucket, so that an emptied one is rewritten too.
+            marks = spark.createDataFrame([(b, None, None, None) for b in buckets],
+                                          f"{BUCKET} long, month string, movement string, mrr_change long")
+            _overwrite_buckets(stored(sums.unionByName(marks), "event-movements"), sums_path)
+        publish()
+
+    def publish() -> None:
+        sums = _read_buckets(spark, sums_path)
+        moves = new_business if sums is None else new_business.unionByName(
+            sums.where("movement is not null").select(*new_business.columns))
+        analyses.mrr_movements(moves).write.mode("overwrite").parquet(moves_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, landed)
-        buckets = _touched_buckets(spark, landed, batch_id)
-        if not buckets:
-            return
-        events = _landed_rows(spark, landed, buckets)
-        staged = cleaning.stage_subscription_events(events, settings)
-        cust = _rows_of_buckets(customers, buckets)
-        lc = lifecycle.customer_lifecycle(cust, lifecycle.event_summary(staged), settings)
-        fact = marts.subscription_event_fact(staged, lc, settings)
-        contrib = stored(_with_sentinels(analyses.event_contributions(fact), buckets), "contributions")
-        _overwrite_buckets(contrib, contrib_path)
-        analyses.mrr_movements(_contributions(spark, contrib_path, new_business)) \
-            .write.mode("overwrite").parquet(moves_path)
+        recompute(_touched_buckets(spark, landed, batch_id))
 
-    src = read_feed_stream(spark, folder, "subscription_events", max_files_per_trigger)
-    q = (src.writeStream.foreachBatch(process)
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .trigger(availableNow=True).start())
-    _run(q)
-    moves = _read_buckets(spark, moves_path)
-    if moves is None:
-        moves = analyses.mrr_movements(_contributions(spark, contrib_path, new_business))
-    return moves
-
-
-def _contributions(spark: SparkSession, contrib_path: str, new_business: DataFrame) -> DataFrame:
-    contrib = _read_buckets(spark, contrib_path)
-    if contrib is None:
-        return new_business
-    return _live(contrib).unionByName(new_business)
+    def start() -> StreamingQuery:
+        src = read_feed_stream(spark, folder, "subscription_events", max_files_per_trigger)
+        return (src.writeStream.foreachBatch(process)
+                .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+                .trigger(availableNow=True).start())
+
+    _run_with_customers(spark, root, landed, customers, start, recompute)
+    publish()
+    return spark.read.parquet(moves_path)

@@ -146,5 +146,5 @@ def test_warehouse_is_replaced_and_answers_the_dashboard(spark, company, tmp_pat
     assert {question for question, _, _ in answers} == {
         "cohort_retention", "mrr_movement", "churn_risk", "churn_risk_top"}
     with pytest.raises(DataTestFailure):
-        build_warehouse(spark, company, root=str(tmp_path / "strict"))
+        build_warehouse(spark, company, root=str(tmp_path / "strict"), fail_on_error=True)
     assert len(USAGE) == 16

@@ -1,5 +1,6 @@
 """Streams end equal to the batch jobs whatever the batch split, arrival order or restarts."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.plans import jobs
+from churnlens.sources.feeds import SCHEMAS
+from churnlens.streaming import silence
 from churnlens.streaming import jobs as streams
 from churnlens.testing import compare_frames
 
@@ -67,3 +70,104 @@ def test_mrr_stream_matches_batch(spark, small_folder):
     got = streams.mrr_stream(spark, folder, root, max_files_per_trigger=1)
     want = jobs.mrr_movements(spark, small_folder)
     assert compare_frames(got.toPandas(), want.toPandas()) is None
+
+
+def feeds_folder(spark, customers=(), events=(), usage=()):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for feed, rows in (("customers", customers), ("subscription_events", events), ("usage_events", usage)):
+        add_rows(spark, folder, feed, rows)
+    return folder
+
+
+def add_rows(spark, folder, feed, rows):
+    (spark.createDataFrame(list(rows), SCHEMAS[feed]).coalesce(1).write.mode("append")
+     .parquet(os.path.join(folder, f"{feed}.parquet")))
+
+
+SOON = dt.datetime(2025, 1, 1)
+
+
+def customer(name, plan="Pro"):
+    return name, "2024-01-10", plan, "Outbound", "Media", 3
+
+
+def usage_row(name, month, logins):
+    return name, month, logins, 1, 0, SOON
+
+
+def cancelled(name, day="2024-05-02"):
+    return f"E{name}", name, day, "cancellation", "Pro", None, "Price", SOON
+
+
+def test_silent_accounts_equal_the_batch(spark, small_folder):
+    folder = landing_folder(spark, small_folder, "usage_events", 3, [2, 0, 1])
+    root = tempfile.mkdtemp(prefix="silence-")
+    last = os.path.join(folder, "usage_events", sorted(os.listdir(os.path.join(folder, "usage_events")))[-1])
+    shutil.move(last, os.path.join(folder, "held-back.parquet"))
+    silence.silent_account_stream(spark, folder, root, max_files_per_trigger=1)
+    shutil.move(os.path.join(folder, "held-back.parquet"), last)
+    got = silence.silent_account_stream(spark, folder, root, max_files_per_trigger=1)
+    want = jobs.silent_churn_customers(spark, small_folder).select(
+        "customer_id", "last_active_month", F.add_months("last_active_month", 3).alias("alert_month"))
+    assert want.count() > 0
+    assert compare_frames(got.toPandas(), want.toPandas()) is None
+
+
+def test_silence_alerts_are_raised_by_others_and_withdrawn(spark):
+    folder = feeds_folder(spark, [customer(c) for c in "ABCD"], [cancelled("C")],
+                          [usage_row(c, "2024-02", 5) for c in "ABC"] + [usage_row("D", "2024-02", 0), usage_row("X", "2025-05", 5)])
+    root = tempfile.mkdtemp(prefix="silence-")
+
+    def alerts():
+        return {(r[0], str(r[1]), str(r[2])) for r in silence.silent_account_stream(spark, folder, root).collect()}
+
+    assert alerts() == set()
+    add_rows(spark, folder, "usage_events", [usage_row("B", "2024-05", 1)])     # A sends nothing
+    assert alerts() == {("A", "2024-02-01", "2024-05-01")}
+    assert alerts() == {("A", "2024-02-01", "2024-05-01")}
+    add_rows(spark, folder, "usage_events", [usage_row("A", "2024-04", 2)])     # late logins
+    assert alerts() == set()
+    add_rows(spark, folder, "usage_events", [usage_row("B", "2024-07", 0), usage_row("A", "2024-01", 9)])
+    assert alerts() == {("A", "2024-04-01", "2024-07-01")}
+    changes = spark.read.parquet(os.path.join(root, "alert_changes")).where("customer_id = 'A'")
+    assert [r.is_silent for r in changes.orderBy("change").collect()] == [True, False, True]
+
+
+def test_empty_usage_gives_empty_tables(spark):
+    folder = feeds_folder(spark, [customer("A")], [cancelled("A")])
+    out = streams.score_usage_stream(spark, folder, tempfile.mkdtemp(prefix="empty-"), with_alerts=True)
+    assert out["customer_month_usage"].columns == jobs.customer_month_usage(spark, folder).columns
+    assert [df.count() for df in out.values()] == [0, 0]
+    assert silence.silent_account_stream(spark, folder, tempfile.mkdtemp(prefix="empty-")).count() == 0
+
+
+def test_mrr_stream_follows_changed_customers(spark):
+    folder = feeds_folder(spark, [customer("A")], [cancelled("A"), cancelled("B", "2024-06-01")])
+    root = tempfile.mkdtemp(prefix="mrr-")
+    for added in ([], [customer("B"), customer("C", "Starter")]):
+        add_rows(spark, folder, "customers", added)
+        got = streams.mrr_stream(spark, folder, root)
+        assert compare_frames(got.toPandas(), jobs.mrr_movements(spark, folder).toPandas()) is None
+
+
+def test_a_stopped_run_leaves_no_outdated_scores(spark, monkeypatch):
+    """The first run stops between two batches; a cancellation arrives before the next run."""
+    folder = feeds_folder(spark, [customer("A"), customer("B")], usage=[usage_row("A", f"2024-0{m}", 9) for m in range(1, 8)])
+    add_rows(spark, folder, "usage_events", [usage_row("B", "2024-03", 4)])
+    root = tempfile.mkdtemp(prefix="stopped-")
+    land = streams._land
+
+    def stop_at_second(batch, batch_id, path):
+        if batch_id:
+            raise RuntimeError("stopped")
+        land(batch, batch_id, path)
+
+    monkeypatch.setattr(streams, "_land", stop_at_second)
+    with pytest.raises(Exception, match="stopped"):
+        streams.score_usage_stream(spark, folder, root, max_files_per_trigger=1)
+    monkeypatch.setattr(streams, "_land", land)
+    add_rows(spark, folder, "subscription_events", [cancelled("A")])
+    out = streams.score_usage_stream(spark, folder, root, max_files_per_trigger=1)
+    want = jobs.customer_month_usage(spark, folder)
+    assert want.where("is_churned").count() == 7
+    assert compare_frames(out["customer_month_usage"].toPandas(), want.toPandas()) is None
