@@ -8,6 +8,9 @@ whole corpus, such a block must hold one of the first few words of the template
 words, and have enough words left after the first common one. Only blocks that pass these filters are
 compared in full, so no match is missed and few blocks are compared.
 
+Short notices of different licences share most of their words. So a block must also hold the words that tell
+the template's licence from others, and none that make it another licence.
+
 Everything runs in Spark expressions; words are runs of letters, digits and characters beyond ASCII,
 in lower case.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +36,43 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+
+
+@dataclass(frozen=True)
+class Template:
+    """A notice, the words that tell its licence from others, and words that make it another licence."""
+
+    label: str
+    notice: str
+    needs: tuple[str, ...]
+    without: tuple[str, ...] = ()
+
+
 # Notices as they commonly stand in texts.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms "
-            "of the GNU General Public License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution License"),
-    ("all-rights-reserved", "All rights reserved"),
+    Template("mit", "Released under the MIT License", ("mit",)),
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                    "software and associated documentation files", ("permission", "granted", "charge")),
+    Template("apache-2", "Licensed under the Apache License, Version 2.0", ("apache", "2")),
+    Template("bsd", "Released under the BSD License", ("bsd",)),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
+                    "permitted", ("redistribution", "binary")),
+    Template("gpl", "This work is licensed under the GNU General Public License", ("gnu", "general"),
+             ("lesser", "affero")),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms "
+                    "of the GNU General Public License", ("gnu", "general"), ("lesser", "affero")),
+    Template("lgpl", "This work is licensed under the GNU Lesser General Public License", ("gnu", "lesser")),
+    Template("agpl", "This work is licensed under the GNU Affero General Public License", ("gnu", "affero")),
+    Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+             ("mozilla", "2")),
+    Template("mpl-2", "Licensed under the Mozilla Public License, Version 2.0", ("mozilla", "2")),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc", "by", "nc")),
+    Template("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial License",
+             ("creative", "noncommercial")),
+    Template("cc-by", "Licensed under CC BY 4.0", ("cc", "by"), ("nc", "noncommercial")),
+    Template("cc-by", "This work is licensed under a Creative Commons Attribution License",
+             ("creative", "attribution"), ("nc", "noncommercial")),
+    Template("all-rights-reserved", "All rights reserved", ("all", "rights", "reserved")),
 ]
 
 
@@ -91,7 +116,7 @@ def word_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in rows}
 
 
-def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+def find_licenses(documents: DataFrame, templates: list[Template] = TEMPLATES,
                   containment: float = CONTAINMENT, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """One row per document with the licences it names.
@@ -99,22 +124,24 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     Columns: the id, ``n_words``, ``phrases`` (label and start of every phrase found, in words from 0),
     ``notices`` (label and containment of the templates found, the best block of each). Both are empty
     for NULL and empty texts. Repeated rows and NULL ids stay; other columns are not used. ``templates``
-    is a short list of (label, notice) that travels with the query.
+    is a short list that travels with the query.
     """
     texts = documents.select(F.col(id_column).alias("id"),
                              F.lower(F.coalesce(text_column, F.lit(""))).alias("text"))
-    words_by_template = [distinct_words(notice) for _, notice in templates]
-    vocabulary = sorted({w for words in words_by_template for w in words})
+    words_by_template = [distinct_words(t.notice) for t in templates]
+    vocabulary = sorted({w for words in [*words_by_template, *[t.needs + t.without for t in templates]] for w in words})
     frequency = word_frequencies(texts, vocabulary)
     rank = {w: n for n, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
 
-    lengths = [notice_length(notice) for _, notice in templates]
+    lengths = [notice_length(t.notice) for t in templates]
     further = max(lengths, default=1) - 1      # words after its first line that a notice may have
     postings = []          # a row for each prefix word: word, place, template, words needed
     for number, words in enumerate(words_by_template):
         ordered = sorted(rank[w] for w in words)
         needed = math.ceil(containment * len(ordered) - 1e-9)
-        postings += [(word, place, number, templates[number][0], needed, ordered, lengths[number] - 1)
+        template = templates[number]
+        marks = [[rank[w] for w in template.needs], [rank[w] for w in template.without]]
+        postings += [(word, place, number, template.label, needed, ordered, lengths[number] - 1, *marks)
                      for place, word in enumerate(ordered[:len(ordered) - needed + 1])]
     by_rank = sorted(vocabulary, key=rank.get)
     prefixes = F.array(*[F.lit(by_rank[w]) for w in sorted({p[0] for p in postings})])
@@ -143,7 +170,7 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
 
     table = documents.sparkSession.createDataFrame(
         postings, "word int, place int, template int, label string, needed int, words array<int>, "
-                  "further int")
+                  "further int, needs array<int>, without array<int>")
     # Words that no template has get no rank; they keep their places after the line.
     candidates = (found.select("row", F.explode("blocks").alias("block"))
                   .select("row", ranked(F.col("block.line")).alias("line"), ranked(F.col("block.after")).alias("after"))
@@ -155,7 +182,8 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
                             + F.least("place", "block_place") >= F.col("needed"))))
     within = F.array_union("line", F.slice("after", F.lit(1), F.col("further")))
     notices = (candidates.withColumn("common", F.size(F.array_intersect("words", within)))
-               .where(F.col("common") >= F.col("needed"))
+               .where((F.col("common") >= F.col("needed")) & (F.size(F.array_intersect("without", within)) == 0)
+                      & (F.size(F.array_except("needs", within)) == 0))
                .withColumn("score", F.col("common") / F.size("words"))
                .groupBy("row", "label").agg(F.max("score").alias("score"))
                .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("label", "score"))).alias("notices")))

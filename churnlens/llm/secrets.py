@@ -4,7 +4,7 @@ Running every rule's pattern over every text is slow, and most texts hold no sec
 first turned into a Boolean query over trigrams: the strings of three characters that a match must
 contain. For all trigrams of all rules an index says in which documents they stand. It is kept as one
 bit per trigram beside each text, so that intersecting the trigrams' postings is an AND of bits and needs
-no shuffle. The pattern itself runs only over the documents that the query leaves. A rule whose
+no shuffle, however many rules there are. The pattern itself runs only over the documents that the query leaves. A rule whose
 pattern demands no trigram is run over all of them.
 
 Everything runs in Spark expressions.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import batched, product
 from re import _constants as regex_names
 from re import _parser as regex_parser
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_STRINGS = 64
+WORD_BITS = 63            # trigrams in one word of the index
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ RULES = [
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to the line that ends the key, or to the end of the text if there is none.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?s:.*?)(?:-----END [A-Z ]*PRIVATE KEY-----|(?!(?s:.)))"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 ]
@@ -136,24 +138,27 @@ def with_secrets(documents: DataFrame, rules: list[Rule] = RULES, text_column: s
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for clauses in queries.values() for sets in clauses for s in sets for t in s})
-    bit = {t: 1 << n for n, t in enumerate(trigrams)}
-    if len(trigrams) > 63:
-        raise ValueError("the rules need more trigrams than one index word holds")
-
     index = unused_name(documents, "trigrams")
     text = F.coalesce(F.col(text_column), F.lit(""))
     lower = F.lower(text)
-    postings = reduce(lambda a, b: a.bitwiseOR(b), [
-        F.when(F.contains(lower, F.lit(t)), F.lit(b)).otherwise(F.lit(0)).cast("long")
-        for t, b in bit.items()], F.lit(0).cast("long"))
+
+    def posted(word: tuple[str, ...]) -> Column:
+        """One bit for each trigram of a word that the text holds."""
+        return reduce(lambda a, b: a.bitwiseOR(b), [
+            F.when(F.contains(lower, F.lit(t)), F.lit(1 << n)).otherwise(F.lit(0)).cast("long")
+            for n, t in enumerate(word)])
+
+    words = list(batched(trigrams, WORD_BITS))
+    postings = F.array(*map(posted, words)) if words else F.array().cast("array<long>")
+
+    def holds(wanted: frozenset[str]) -> Column:
+        masks = [sum(1 << n for n, t in enumerate(word) if t in wanted) for word in words]
+        return reduce(lambda a, b: a & b, [
+            F.col(index)[n].bitwiseAND(F.lit(m).cast("long")) == m for n, m in enumerate(masks) if m])
 
     def candidate(rule: Rule) -> Column:
-        held = F.lit(True)
-        for sets in queries[rule]:
-            masks = [sum(bit[t] for t in s) for s in sets]
-            held &= reduce(lambda a, b: a | b, [
-                F.col(index).bitwiseAND(F.lit(m).cast("long")) == m for m in sorted(masks)])
-        return held
+        return reduce(lambda a, b: a & b, [
+            reduce(lambda a, b: a | b, map(holds, sorted(sets, key=sorted))) for sets in queries[rule]], F.lit(True))
 
     # A rule that demands no trigram reads every text, but takes positions only where it matches.
     found = [F.when(candidate(rule) & F.rlike(text, F.lit(rule.pattern)), match_spans(text, rule))
