@@ -25,7 +25,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEMES = ["http://", "https://", "ftp://"]
 ADDRESS = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s<>\"']*)?")
 ACCOUNT_WORDS = ["iban", "account", "acct", "passport", "ssn"]
-ACCOUNT = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ :#]{1,3}([A-Za-z]{0,2}[0-9](?:[ -]?[A-Za-z0-9]){5,33})\b")
+ANNOUNCED = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ :#]{1,3}")
+# A number goes on as long as its words have a digit.
+GROUP = r"(?=[A-Za-z-]*[0-9])[A-Za-z0-9]+(?:-[A-Za-z0-9]+)*"
+NUMBER = re.compile(rf"{GROUP}(?: {GROUP})*")
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 ES24 FI18 FO18 FR27 "
+    "GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IS26 IT27 JO30 KW30 KZ20 LB28 LI21 LT20 LU20 LV21 MC27 MD24 "
+    "ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SE24 SI19 SK24 SM27 TN24 TR26 UA29 "
+    "VG24 XK20").split()}
 
 Parser = Callable[[str, int, int], tuple[int, int, bool] | None]
 
@@ -73,13 +82,29 @@ def url(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     """``at`` is the last slash of a scheme."""
     found = ADDRESS.match(text, at + 1)
     start = max(at + 1 - len(scheme) for scheme in SCHEMES if text.endswith(scheme, 0, at + 1))
-    return found and (start, found.end(), True)
+    return (start, found.end(), True) if found and start >= free else None
+
+
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN that begins at ``at`` ends, if its length and check digits are right."""
+    size = IBAN_LENGTHS.get(text[at:at + 2].upper())
+    found = size and re.compile(rf"[A-Za-z0-9](?: ?[A-Za-z0-9]){{{size - 1}}}(?![A-Za-z0-9])").match(text, at)
+    if not found:
+        return None
+    code = found[0].replace(" ", "").upper()
+    return found.end() if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else None
 
 
 def account(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     """``at`` is the last letter of an announcing word; the span is the number after it."""
-    found = ACCOUNT.match(text, at + 1)
-    return found and (found.start(1), found.end(1), sum(c in DIGITS for c in found[1]) >= 6)
+    announced = ANNOUNCED.match(text, at + 1)
+    if not announced:
+        return None
+    start = announced.end()
+    if end := iban_end(text, start):
+        return start, end, True
+    found = NUMBER.match(text, start)
+    return found and (start, found.end(), sum(c in DIGITS for c in found[0]) >= 6 and len(found[0]) <= 34)
 
 
 def anchors() -> ahocorasick.Automaton:
