@@ -3,6 +3,7 @@
 import pytest
 
 from churnlens.plans import jobs
+from churnlens.session import RECOMMENDED_CONF
 
 CORE = ["customer_lifecycle", "customer_month_usage", "customer_dimension",
         "customer_month_fact", "subscription_event_fact", "monthly_cohort_retention",
@@ -22,3 +23,17 @@ def test_plan_has_no_python_or_cartesian(spark, small_folder, name):
 def test_marts_scan_the_usage_feed_once_beside_its_summary(spark, small_folder, name):
     df = getattr(jobs, name)(spark, small_folder)
     assert df._jdf.queryExecution().executedPlan().toString().count("usage_events.parquet") == 1
+
+
+def test_month_fact_keeps_the_usage_dealt_by_customer(spark, small_folder):
+    """The recommended setting saves the shuffles by customer and month, of the usage and of the month spine."""
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffles = []
+    for value in ("true", RECOMMENDED_CONF[setting]):
+        spark.conf.set(setting, value)
+        plan = jobs.customer_month_fact(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning"))
+    spark.conf.unset(setting)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles[1] == shuffles[0] - 2
