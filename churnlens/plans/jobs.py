@@ -11,12 +11,14 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT
-from churnlens.operators import analyses, change_points, cleaning, history, lifecycle, marts, models, quality, usage
+from churnlens.operators import (active_periods, analyses, change_points, cleaning, history, lifecycle, marts, models,
+                                 plan_paths, quality, survival, usage)
 from churnlens.plans import incremental, warehouse
 from churnlens.plans.model import Model
 from churnlens.session import output_root
@@ -279,6 +281,27 @@ def login_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return change_points.login_change_points(_model(spark, folder).customer_month_usage)
 
 
+def channel_survival_test(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.channel_survival_test(_model(spark, folder).lifecycle)
+
+
+def churn_hazard_model(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.churn_hazard_model(_model(spark, folder).scored_with_flag)
+
+
+def paths_to_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder).store("staged_events", "lifecycle")
+    return plan_paths.paths_to_cancellation(m.lifecycle, m.staged_events, settings=m.settings)
+
+
+def active_customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise every month in a new store and answer all periods from it."""
+    m = _model(spark, folder)
+    store = output_root(spark, f"active-customers-{uuid.uuid4().hex}")
+    return active_periods.active_customers_any_period(
+        active_periods.add_months(m.customer_dimension, m.customer_month_fact, store), m.settings)
+
+
 # ---------------------------------------------------------------- data quality
 
 def _tested_model(spark: SparkSession, folder: str) -> Model:
