@@ -163,6 +163,26 @@ def check_usage_before_signup(usage_clean: DataFrame, customers_clean: DataFrame
             .select("customer_id", "usage_month", "signup_date"))
 
 
+def usage_test_counts(usage_clean: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Failures of every test on staged usage, one column each, from one pass over it.
+
+    Usage is first counted by customer and month, so a customer joins with few rows however many it has.
+    """
+    months = usage_clean.groupBy("customer_id", "usage_month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("active_users").isNull()).alias("n_unknown"))
+    signups = customers_clean.groupBy("customer_id").agg(F.collect_list("signup_date").alias("signups"))
+    early = F.size(F.filter("signups", lambda day: F.col("usage_month") < first_of_month(day)))
+    failures = {
+        "clean_usage.customer_id.not_null": F.when(F.col("customer_id").isNull(), F.col("n_rows")),
+        "clean_usage.usage_month.not_null": F.when(F.col("usage_month").isNull(), F.col("n_rows")),
+        "clean_usage.active_users.not_null": F.col("n_unknown"),
+        "usage_month_unique": (F.col("n_rows") > 1).cast("long"),
+        "usage_before_signup": F.when(F.col("signups").isNotNull(), early * F.col("n_rows")),
+    }
+    return months.join(signups, "customer_id", "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in failures.items()])
+
+
 def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: DataFrame,
                    dimension: DataFrame, month_fact: DataFrame, event_fact: DataFrame,
                    settings: Settings = DEFAULT) -> DataFrame:
@@ -198,15 +218,11 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
         ("subscription_event_fact.event_id.unique", "error", unique(event_fact, "event_id")),
         ("subscription_event_fact.customer_id.relationships", "error",
          check_relationship(event_fact, dimension, "customer_id")),
-        ("usage_month_unique", "error", check_usage_month_unique(usage_clean)),
         ("events_before_signup", "warn", check_events_before_signup(staged, customers_clean)),
-        ("usage_before_signup", "warn", check_usage_before_signup(usage_clean,
-                                                                 customers_clean)),
     ]
     required = {
         "clean_customers": (customers_clean, ("customer_id", "signup_date")),
         "stage_subscription_events": (staged, ("event_id", "event_date")),
-        "clean_usage": (usage_clean, ("customer_id", "usage_month", "active_users")),
         "customer_dimension": (dimension, ("customer_id",)),
         "customer_month_fact": (month_fact, ("customer_month_key",)),
         "subscription_event_fact": (event_fact, ("event_id",)),
@@ -222,6 +238,10 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
               .select(F.lit(name).alias("test_name"), F.lit(sev).alias("severity"), "failures")
               for name, sev, df in tests]
     counts += [missing(table, *what) for table, what in required.items()]
+    on_usage = usage_test_counts(usage_clean, customers_clean)
+    counts.append(on_usage.unpivot([], [f"`{c}`" for c in on_usage.columns], "test_name", "failures").select(
+        "test_name", F.when(F.col("test_name") == "usage_before_signup", "warn").otherwise("error").alias("severity"),
+        "failures"))
     out = _union(counts)
     status = (F.when(F.col("failures") == 0, F.lit("pass"))
               .when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail")))

@@ -19,7 +19,7 @@ def test_plan_has_no_python_or_cartesian(spark, small_folder, name):
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
-@pytest.mark.parametrize("name", ["usage_recency", "customer_dimension", "customer_month_fact"])
+@pytest.mark.parametrize("name", ["usage_recency", "customer_dimension", "customer_month_fact", "run_data_tests"])
 def test_marts_scan_the_usage_feed_once_beside_its_summary(spark, small_folder, name):
     df = getattr(jobs, name)(spark, small_folder)
     assert df._jdf.queryExecution().executedPlan().toString().count("usage_events.parquet") == 1
