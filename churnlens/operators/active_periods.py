@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
+from churnlens.operators.skew import never_broadcast
 
 # 2^15 registers, 32 KB a sketch: a standard error of about 0.6%.
 LOG_REGISTERS = 15
@@ -30,7 +31,7 @@ def add_months(dimension: DataFrame, month_fact: DataFrame, path: str) -> DataFr
                  .select("calendar_month").distinct().collect()]         # at most the calendar's months
         active = active.where(~F.col("calendar_month").isin(known)) if known else active
     member = F.when(F.col("calendar_month").isNotNull(), F.col("customer_id"))
-    (dimension.select("customer_id", "acquisition_channel").join(active, "customer_id", "left")
+    (dimension.select("customer_id", "acquisition_channel").join(never_broadcast(active), "customer_id", "left")
      .groupBy("calendar_month", "acquisition_channel").agg(F.hll_sketch_agg(member, LOG_REGISTERS).alias("customers"))
      .write.mode("append").partitionBy("calendar_month").parquet(path))
     return read_summaries(dimension.sparkSession, path)

@@ -14,6 +14,7 @@ from churnlens.functions import first_of_month, month_diff, month_label
 from churnlens.operators import cleaning
 from churnlens.operators.analyses import event_amount, event_movement
 from churnlens.operators.marts import mrr_delta, plan_price, risk_segment
+from churnlens.operators.skew import never_broadcast
 from churnlens.operators.usage import LAST_OF_MONTH
 
 
@@ -37,7 +38,7 @@ def customer_plan_history(lifecycle: DataFrame, staged: DataFrame,
               .groupBy("customer_id", "event_date")
               .agg(F.max(F.struct("event_id", "plan_to")).alias("_change")))
     customers = lifecycle.select("customer_id", "signup_date", "initial_plan", "churn_date")
-    changes = (by_day.join(customers, "customer_id")
+    changes = (by_day.join(never_broadcast(customers), "customer_id")
                .where(F.col("churn_date").isNull() | (F.col("event_date") < F.col("churn_date")))
                .select("customer_id", "churn_date",
                        F.greatest("event_date", "signup_date").alias("valid_from"), "event_date",
@@ -78,7 +79,7 @@ def cohort_mrr_retention(lifecycle: DataFrame, event_contributions: DataFrame,
     monthly = (event_contributions.where(F.col("month").isNotNull())
                .groupBy("customer_id", "month").agg(F.sum("mrr_change").alias("change")))
     age = month_diff(F.col("cohort_month"), F.concat("month", F.lit("-01")).cast("date"))
-    changes = (monthly.join(cohort, "customer_id")
+    changes = (monthly.join(never_broadcast(cohort), "customer_id")
                .groupBy("cohort_month", F.greatest(age, F.lit(0)).alias("months_since_signup"))
                .agg(F.sum("change").alias("change")))
     so_far = Window.partitionBy("cohort_month").orderBy("months_since_signup")
@@ -114,7 +115,7 @@ def mrr_restatement(events: DataFrame, customers_clean: DataFrame, closing_day:
     earlier = (Window.partitionBy("customer_id").orderBy(F.unix_date("event_date"))
                .rangeBetween(Window.unboundedPreceding, -1))
     ended_at = F.min(F.when(F.col("known"), F.col("cancelled_at"))).over(earlier)
-    counted = (by_day.join(known, "customer_id", "left").withColumn("ended_at", ended_at)
+    counted = (by_day.join(never_broadcast(known), "customer_id", "left").withColumn("ended_at", ended_at)
                .withColumns({"now": F.col("ended_at").isNull(),
                              "then": F.col("in_time") & (F.col("ended_at").isNull()
                                                          | (F.col("ended_at") >= F.col("closed")))})
@@ -167,7 +168,7 @@ def usage_by_plan_held(scored: DataFrame, plan_history: DataFrame) -> DataFrame:
         return begun & (stay["valid_to"].isNull() | (stay["valid_to"] > month))
 
     held = F.filter("stays", in_month)
-    return (scored.join(stays, "customer_id", "left")
+    return (scored.join(never_broadcast(stays), "customer_id", "left")
             .withColumn("stay", F.try_element_at(held, F.lit(-1)))
             .select("customer_id", "usage_month", "monthly_logins", "active_users", "support_tickets",
                     "health_score", F.col("stay.plan").alias("plan"), F.col("stay").isNotNull().alias("is_subscribed")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
+from churnlens.operators.skew import never_broadcast
 from churnlens.session import stored
 
 
@@ -25,7 +26,7 @@ def customer_moves(lifecycle: DataFrame, staged: DataFrame, settings: Settings =
     changes = staged.where(F.col("derived_direction").isin("upgrade", "downgrade") & F.col("event_date").isNotNull()) \
         .select("customer_id", F.struct("event_date", "event_id", move.alias("move")).alias("change"))
     held = lifecycle.select("customer_id", "is_churned", "churn_date")
-    return (changes.join(held, "customer_id")
+    return (changes.join(never_broadcast(held), "customer_id")
             .where(F.col("churn_date").isNull() | (F.col("change.event_date") <= F.col("churn_date")))
             .groupBy("customer_id", "is_churned").agg(F.sort_array(F.collect_set("change")).alias("changes"))
             .groupBy(F.col("changes.move").alias("moves"))

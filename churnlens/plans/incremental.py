@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning, quality
+from churnlens.operators.skew import never_broadcast
 from churnlens.session import stored
 from churnlens.sources.feeds import USAGE_SCHEMA, Feeds, read_feeds, require_load_times
 from churnlens.sources.marts import CURRENT, _hadoop_fs, _read_text, _write_text
@@ -170,7 +171,7 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
         if landed_dirs:
             seen = (spark.read.parquet(*landed_dirs).groupBy("_fp")
                     .agg(F.sum("_copies").alias("_seen")))
-            rows = (rows.join(seen, "_fp", "left")
+            rows = (rows.join(never_broadcast(seen), "_fp", "left")
                     .withColumn("_copies", F.col("_copies") - F.coalesce("_seen", F.lit(0)))
                     .where(F.col("_copies") > 0).drop("_seen"))
         landed_path = os.path.join(root, "landed", name, f"run={run}")
@@ -181,7 +182,7 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
             raw = new.select(*RAW_EVENT_COLUMNS).distinct().withColumn("_raw_key", key)
             if landed_dirs:
                 before = spark.read.parquet(*landed_dirs).select(key.alias("_raw_key"))
-                raw = raw.join(before, "_raw_key", "left_anti")
+                raw = raw.join(never_broadcast(before), "_raw_key", "left_anti")
             cleaning.derive_direction(cleaning.clean_distinct_events(raw)).write.mode("overwrite").parquet(
                 os.path.join(root, "staged_events", f"run={run}"))
         else:

@@ -1,5 +1,7 @@
 """Physical plans stay inside the JVM, never form Cartesian products and read the usage feed once."""
 
+import re
+
 import pytest
 
 from churnlens.plans import jobs
@@ -37,3 +39,17 @@ def test_month_fact_keeps_the_usage_dealt_by_customer(spark, small_folder):
     spark.conf.unset(setting)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffles[1] == shuffles[0] - 2
+
+
+def broadcast_customer_joins(df) -> list[str]:
+    """Joins on the customer alone that send one side to every machine because its files are small."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"BroadcastHashJoin \[customer_id#\d+\], \[customer_id#\d+\], (?:Inner|LeftOuter|LeftSemi).*", plan)
+
+
+@pytest.mark.parametrize("name", ["churn_signal_by_channel"])
+def test_customers_are_never_broadcast(spark, small_folder, name):
+    """Small files can hold millions of customers."""
+    found = broadcast_customer_joins(getattr(jobs, name)(spark, small_folder))
+    # Only customers among the hundred heaviest ids are.
+    assert [x for x in found if "LeftSemi" not in x] == [] and len(found) <= 1
