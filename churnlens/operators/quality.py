@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.config import DATE_FORMATS, DEFAULT, EVENT_TYPES, Settings
 from churnlens.functions import first_of_month, month_index, parse_mixed_date, strip_blank
 from churnlens.functions.dates import format_matches
-from churnlens.operators.skew import skew_safe_join
+from churnlens.operators.skew import never_broadcast, skew_safe_join
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -135,7 +135,7 @@ def check_usage_customer_exists(usage_clean: DataFrame, customers_clean: DataFra
         F.min("usage_month").alias("first_month"),
         F.max("usage_month").alias("last_month"))
     known = customers_clean.select("customer_id").distinct()
-    return per_id.join(known, "customer_id", "left_anti")
+    return per_id.join(never_broadcast(known), "customer_id", "left_anti")
 
 
 def check_usage_month_unique(usage_clean: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def usage_test_counts(usage_clean: DataFrame, customers_clean: DataFrame) -> Dat
         "usage_month_unique": (F.col("n_rows") > 1).cast("long"),
         "usage_before_signup": F.when(F.col("signups").isNotNull(), early * F.col("n_rows")),
     }
-    return months.join(signups, "customer_id", "left").agg(
+    return months.join(never_broadcast(signups), "customer_id", "left").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in failures.items()])
 
 
@@ -293,8 +293,8 @@ def data_quality_profile(customers: DataFrame, events: DataFrame, usage: DataFra
 
     per_pair = usage.groupBy("customer_id", "usage_month").agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_pair.groupBy("customer_id").agg(F.sum("_n").alias("_n"))
-    unknown = per_id.join(customers_clean.select("customer_id").distinct(), "customer_id",
-                          "left_anti").agg(F.sum("_n")).scalar()
+    unknown = per_id.join(never_broadcast(customers_clean.select("customer_id").distinct()),
+                          "customer_id", "left_anti").agg(F.sum("_n")).scalar()
     n_pairs = per_pair.agg(F.count(F.lit(1))).scalar()
     us = usage.agg(F.count(F.lit(1)).alias("rows"),
                    F.count_if(F.col("monthly_logins").isNull()).alias("null_logins")) \
@@ -367,7 +367,7 @@ def split_usage(usage: DataFrame, customers_clean: DataFrame) -> DataFrame:
                                             F.lit(True).alias("_repeated")))
     reason = (F.when(F.col("_repeated").isNotNull(), F.lit("repeated_month"))
               .when(F.col("active_users").isNull(), F.lit("null_active_users")))
-    return unknown.unionByName(rest.join(pairs, ["customer_id", "usage_month"], "left")
+    return unknown.unionByName(rest.join(never_broadcast(pairs), ["customer_id", "usage_month"], "left")
                                .select(*columns, reason.alias("reason")))
 
 
@@ -382,7 +382,7 @@ def split_events(deduped: DataFrame, customers_clean: DataFrame) -> DataFrame:
     flagged = skew_safe_join(deduped, known, "customer_id", "left")
     ids = (deduped.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1).select("event_id", F.lit(True).alias("_repeated")))
-    flagged = flagged.join(ids, "event_id", "left")
+    flagged = flagged.join(never_broadcast(ids), "event_id", "left")
     etype = F.lower(strip_blank("event_type"))
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
               .when(parse_mixed_date("event_date").isNull(), F.lit("unparsed_date"))

@@ -53,3 +53,8 @@ def test_customers_are_never_broadcast(spark, small_folder, name):
     found = broadcast_customer_joins(getattr(jobs, name)(spark, small_folder))
     # Only customers among the hundred heaviest ids are.
     assert [x for x in found if "LeftSemi" not in x] == [] and len(found) <= 1
+
+
+def test_unknown_usage_is_found_without_broadcasting_customers(spark, small_folder):
+    plan = jobs.check_usage_customer_exists(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
