@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from churnlens.operators import models
 from churnlens.plans import jobs
+from churnlens.plans.model import Model
 from churnlens.session import RECOMMENDED_CONF
 
 CORE = ["customer_lifecycle", "customer_month_usage", "customer_dimension",
@@ -55,6 +57,11 @@ def test_customers_are_never_broadcast(spark, small_folder, name):
     assert [x for x in found if "LeftSemi" not in x] == [] and len(found) <= 1
 
 
+def test_model_features_never_broadcast_customers(spark, small_folder):
+    m = Model.from_folder(spark, small_folder).store("scored_with_flag", "lifecycle")
+    assert broadcast_customer_joins(models.point_in_time_features(m.customer_month_usage, m.lifecycle)) == []
+
+
 def test_unknown_usage_is_found_without_broadcasting_customers(spark, small_folder):
     plan = jobs.check_usage_customer_exists(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
