@@ -60,6 +60,8 @@ def test_customers_are_never_broadcast(spark, small_folder, name):
 def test_model_features_never_broadcast_customers(spark, small_folder):
     m = Model.from_folder(spark, small_folder).store("scored_with_flag", "lifecycle")
     assert broadcast_customer_joins(models.point_in_time_features(m.customer_month_usage, m.lifecycle)) == []
+    users = m.lifecycle.select("customer_id", m.lifecycle.lifetime_months.alias("baseline_users"))
+    assert broadcast_customer_joins(models.health_components(m.customer_month_usage, users)) == []
 
 
 def test_unknown_usage_is_found_without_broadcasting_customers(spark, small_folder):
