@@ -49,7 +49,8 @@ def broadcast_customer_joins(df) -> list[str]:
     return re.findall(r"BroadcastHashJoin \[customer_id#\d+\], \[customer_id#\d+\], (?:Inner|LeftOuter|LeftSemi).*", plan)
 
 
-@pytest.mark.parametrize("name", ["churn_signal_by_channel"])
+@pytest.mark.parametrize("name", ["churn_signal_by_channel", "monthly_cohort_retention", "quarterly_cohort_retention",
+                                  "customer_dimension", "customer_month_fact"])
 def test_customers_are_never_broadcast(spark, small_folder, name):
     """Small files can hold millions of customers."""
     found = broadcast_customer_joins(getattr(jobs, name)(spark, small_folder))
