@@ -68,3 +68,9 @@ def test_model_features_never_broadcast_customers(spark, small_folder):
 def test_unknown_usage_is_found_without_broadcasting_customers(spark, small_folder):
     plan = jobs.check_usage_customer_exists(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
+
+
+def test_segments_compute_the_usage_once(spark, small_folder):
+    """Scaling, clustering and the result read stored trajectories."""
+    plan = jobs.usage_segment_clusters(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Join" not in plan and "Aggregate" not in plan
