@@ -35,7 +35,9 @@ Codebooks = tuple[np.ndarray, np.ndarray]
 
 
 def fit_codebook(points: np.ndarray, codewords: int, rounds: int = 8) -> np.ndarray:
-    """k-means centres, beginning with evenly chosen points."""
+    """k-means centres, beginning with evenly chosen points; none without points."""
+    if not len(points):
+        return points
     centres = points[np.linspace(0, len(points) - 1, min(codewords, len(points))).astype(int)]
     for _ in range(rounds):
         nearest = nearest_codeword(points, centres)
