@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.storage import stored
+from churnlens.operators.skew import never_broadcast
 
 BITS = 64
 SEED = 42
@@ -106,12 +107,16 @@ def near(a: str, b: str, distance: int) -> Column:
 
 
 def fingerprint_groups(fingerprints: DataFrame, distance: int, segments: int) -> DataFrame:
-    """Distinct ``fingerprint`` values as ``node``, with the ``component`` each belongs to."""
+    """Distinct ``fingerprint`` values as ``node``, with the ``component`` each belongs to.
+
+    Spark takes the keys for as small as the fingerprints they come from, although there are dozens for each.
+    So the joins are told never to broadcast them.
+    """
     layout = segment_layout(distance, segments)
     table = fingerprints.select("fingerprint", F.explode(table_keys(layout)).alias("key"))
     lookups = fingerprints.select("fingerprint", F.explode(lookup_keys(layout)).alias("key"))
     heads = table.groupBy("key").agg(F.min("fingerprint").alias("head"))
-    links = (lookups.join(heads, "key")
+    links = (lookups.join(never_broadcast(heads), "key")
              .where((F.col("fingerprint") != F.col("head")) & near("fingerprint", "head", distance))
              .select("fingerprint", "head"))
     first = stored(connected_components(links, "fingerprint", "head"), "first-groups")
@@ -122,7 +127,7 @@ def fingerprint_groups(fingerprints: DataFrame, distance: int, segments: int) ->
     left = marked.select("fingerprint", "component", F.explode(lookup_keys(layout)).alias("key"))
     right = marked.select(F.col("fingerprint").alias("other"), F.col("component").alias("other_component"),
                           F.explode(table_keys(layout)).alias("key"))
-    rest = (left.join(right, (left.key == right.key) & (left.component != right.other_component)
+    rest = (left.join(never_broadcast(right), (left.key == right.key) & (left.component != right.other_component)
                       & near("fingerprint", "other", distance))
             .select("component", "other_component"))
     second = connected_components(rest, "component", "other_component")
@@ -167,5 +172,5 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 4, distance: int
     groups = near_duplicate_groups(documents, shingle, distance, id_column=id_column,
                                    text_column=text_column)
     heads = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    kept = documents.join(stored(heads, "kept"), id_column, "left_semi").dropDuplicates([id_column])
+    kept = documents.join(never_broadcast(stored(heads, "kept")), id_column, "left_semi").dropDuplicates([id_column])
     return kept.unionByName(documents.where(F.col(id_column).isNull()))

@@ -143,7 +143,7 @@ def verdicts(documents: DataFrame, id_column: str, text_column: str, host_column
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     left = F.col("n_words") - F.col("n_common_words")
-    return (figures.drop("lines").join(common, "row", "left").drop("row")
+    return (join_stored(figures.drop("lines"), common, "row", "left").drop("row")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= min_left * F.col("n_words"))))

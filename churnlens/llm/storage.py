@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.operators.skew import never_broadcast
+
 BROADCAST_ROWS = 500_000
 
 
@@ -36,4 +38,4 @@ def join_stored(left: DataFrame, right: DataFrame, on: str | list[str], how: str
     and the large side is not shuffled; beyond that both sides are.
     """
     small = right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return left.join(F.broadcast(right) if small else right, on, how)
+    return left.join(F.broadcast(right) if small else never_broadcast(right), on, how)

@@ -79,3 +79,16 @@ def test_components_of_paths_and_stars(spark):
     found = {r.node: r.component for r in
              connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {n: 1 for n in range(1, 61)} | {n: 100 for n in range(100, 160)}
+
+
+def test_lookup_keys_are_never_broadcast(spark, monkeypatch):
+    """Each fingerprint has dozens of them, which Spark doesn't count when it judges a table's size."""
+    plans = []
+
+    def watched(links, a, b):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links, a, b)
+
+    monkeypatch.setattr(nd, "connected_components", watched)
+    nd.fingerprint_groups(spark.createDataFrame([(n,) for n in range(20)], "fingerprint long"), 4, 3)
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)
