@@ -123,19 +123,35 @@ def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
 RAW_EVENT_COLUMNS = cleaning.EVENT_COLUMNS
 
 
-def _copies(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows with ``_fp`` (SHA-256 of every column) and ``_copies``, their count.
+def _day_sums(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Number of rows and sums of their hashes for each day of loading: equal if the day has the same rows."""
+    # A hash skips NULLs, so it is also told where they are.
+    values = [*columns, *[F.isnull(c) for c in columns]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")) for seed in (1, 2)]
+    return rows.groupBy("_day").agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
 
-    Counting copies is an aggregate that combines map-side, so even a group of identical rows
-    holding a large share of the feed never has to be numbered row by row in one task.
+
+def not_landed(feed: DataFrame, landed: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The feed's rows beyond those landed, with ``_copies``, how often each of them is to be landed.
+
+    A day of loading of which nothing has landed is taken as it is, and a day that still has the same rows is left
+    out. Only the rows of days that changed since are counted one by one. That count combines map-side, so even a
+    group of identical rows holding a large share of a day is never in one task.
     """
-    # Times enter as microseconds, so that the session's time zone makes no difference.
-    fp = F.sha2(F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c)
-                                     for c in columns])), 256)
-    return (df.select(*columns).withColumn("_fp", fp)
-            .groupBy("_fp").agg(F.first(F.struct(*columns)).alias("_row"),
-                                F.count(F.lit(1)).alias("_copies"))
-            .select("_fp", "_row.*", "_copies"))
+    day = F.expr("unix_micros(loaded_at) div 86400000000").alias("_day")
+    one = F.lit(1).cast("long")
+    rows = feed.select(*columns, day)
+    if landed is None:
+        return rows.select(*columns, one.alias("_copies"))
+    old = expand_copies(landed.select(*columns, "_copies")).select(*columns, day)
+    days = stored(_day_sums(rows, columns, "now").join(_day_sums(old, columns, "before"), "_day", "left")
+                  .where(~F.col("now").eqNullSafe(F.col("before")))
+                  .select("_day", F.col("before").isNull().alias("is_new")), "changed-days")
+    changed = days.where(~F.col("is_new"))
+    counted = (rows.join(changed, "_day", "left_semi").withColumn("_copies", one)
+               .unionByName(old.join(changed, "_day", "left_semi").withColumn("_copies", -one))
+               .groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0"))
+    return rows.join(days.where("is_new"), "_day", "left_semi").select(*columns, one.alias("_copies")).unionByName(counted)
 
 
 def _committed_runs(spark: SparkSession, root: str) -> list[int]:
@@ -152,9 +168,8 @@ def expand_copies(df: DataFrame) -> DataFrame:
 def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> DataFrame:
     """Land feed rows with ``loaded_at`` up to ``cutoff`` that no committed run has processed.
 
-    The durable record of processed rows is the number of copies of each distinct row landed by
-    committed runs, so rows arriving late with an old ``loaded_at`` are still picked up and no
-    copy is landed twice. Staged events are deduplicated against everything staged before on
+    The durable record of processed rows is the rows that committed runs landed (see ``not_landed``),
+    so rows arriving late with an old ``loaded_at`` are still picked up and no copy is landed twice. Staged events are deduplicated against everything staged before on
     the seven raw columns; staged usage keeps repeats, as full staging does.
     Returns row counts of the two staged tables.
     """
@@ -166,14 +181,9 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
                                              "active_users", "support_tickets", "loaded_at"])}
     for name, (df, cols) in tables.items():
         require_load_times(df, name)
-        rows = _copies(df.where(F.col("loaded_at") <= cut), cols)
         landed_dirs = [os.path.join(root, "landed", name, f"run={r}") for r in runs]
-        if landed_dirs:
-            seen = (spark.read.parquet(*landed_dirs).groupBy("_fp")
-                    .agg(F.sum("_copies").alias("_seen")))
-            rows = (rows.join(never_broadcast(seen), "_fp", "left")
-                    .withColumn("_copies", F.col("_copies") - F.coalesce("_seen", F.lit(0)))
-                    .where(F.col("_copies") > 0).drop("_seen"))
+        landed = spark.read.parquet(*landed_dirs) if landed_dirs else None
+        rows = not_landed(df.where(F.col("loaded_at") <= cut), landed, cols)
         landed_path = os.path.join(root, "landed", name, f"run={run}")
         rows.write.mode("overwrite").parquet(landed_path)
         new = spark.read.parquet(landed_path)
@@ -181,12 +191,12 @@ def ingest_increment(spark: SparkSession, feeds: Feeds, cutoff, root: str) -> Da
             key = F.sha2(F.to_json(F.struct(*RAW_EVENT_COLUMNS)), 256)
             raw = new.select(*RAW_EVENT_COLUMNS).distinct().withColumn("_raw_key", key)
             if landed_dirs:
-                before = spark.read.parquet(*landed_dirs).select(key.alias("_raw_key"))
+                before = landed.select(key.alias("_raw_key"))
                 raw = raw.join(never_broadcast(before), "_raw_key", "left_anti")
             cleaning.derive_direction(cleaning.clean_distinct_events(raw)).write.mode("overwrite").parquet(
                 os.path.join(root, "staged_events", f"run={run}"))
         else:
-            cleaning.clean_usage(expand_copies(new).drop("_fp")) \
+            cleaning.clean_usage(expand_copies(new)) \
                 .write.mode("overwrite").parquet(os.path.join(root, "staged_usage",
                                                               f"run={run}"))
     _write_text(spark, os.path.join(root, "_commits", f"{run}.json"),

@@ -1,5 +1,6 @@
 """Incremental jobs: order-independent upserts, exactly-once ingestion, refresh equals rebuild."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -63,6 +64,27 @@ def test_ingestion_survives_a_stopped_run(spark, small_folder):
     assert again == out
 
 
+def test_only_new_copies_of_late_rows_are_landed(spark):
+    """Rows made up for the test: a day that is complete, one that changed, and a new one."""
+    schema = "customer_id string, monthly_logins int, active_users int, loaded_at timestamp"
+
+    def feed(*rows):
+        return spark.createDataFrame([(c, a, b, dt.datetime(2024, 1, day)) for c, a, b, day in rows], schema)
+
+    done, old = ("a", 1, None, 1), ("b", 2, None, 2)
+    landed = feed(done, old).withColumn("_copies", F.lit(2).cast("long"))
+    now = feed(done, done, old, old, old, ("b", None, 2, 2), ("c", 3, 3, 3), ("c", 3, 3, 3))
+    new = incremental.not_landed(now, landed, landed.columns[:-1])
+    found = sorted((r.customer_id, r.monthly_logins or 0, r.active_users or 0) for r in incremental.expand_copies(new).collect())
+    assert found == [("b", 0, 2), ("b", 2, 0), ("c", 3, 3), ("c", 3, 3)]
+
+
+def test_first_landing_shuffles_nothing(spark, small_folder):
+    usage = read_feeds(spark, small_folder).usage_events
+    plan = incremental.not_landed(usage, None, usage.columns)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_quarantine_splits_every_row_once(spark, odd_folder):
     feeds = read_feeds(spark, odd_folder)
     customers = cleaning.clean_customers(feeds.customers)
