@@ -30,17 +30,18 @@ def test_marts_scan_the_usage_feed_once_beside_its_summary(spark, small_folder,
 
 
 def test_month_fact_keeps_the_usage_dealt_by_customer(spark, small_folder):
-    """The recommended setting saves the shuffles by customer and month, of the usage and of the month spine."""
+    """With or without the recommended setting, neither usage nor month spine is shuffled by customer and month."""
     setting = "spark.sql.requireAllClusterKeysForCoPartition"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffles = []
     for value in ("true", RECOMMENDED_CONF[setting]):
         spark.conf.set(setting, value)
         plan = jobs.customer_month_fact(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Exchange hashpartitioning\([^)]*month", plan)
         shuffles.append(plan.count("Exchange hashpartitioning"))
     spark.conf.unset(setting)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert shuffles[1] == shuffles[0] - 2
+    assert shuffles[1] == shuffles[0]
 
 
 def broadcast_customer_joins(df) -> list[str]:
