@@ -14,7 +14,7 @@ from churnlens.config import DEFAULT, MOVEMENTS, RISK_SEGMENTS, Settings
 from churnlens.functions import first_of_month, month_index, month_label, round_half_away
 from churnlens.functions import title_case, strip_blank
 from churnlens.operators.marts import plan_price
-from churnlens.operators.skew import never_broadcast, skew_safe_join
+from churnlens.operators.skew import looked_up, never_broadcast, skew_safe_join
 
 RISK_COLUMNS = ("customer_id", "acquisition_channel", "current_plan", "risk_segment",
                 "latest_health_score", "latest_logins_slope_3m", "company_size_employees",
@@ -36,7 +36,7 @@ def pre_churn_login_index(dimension: DataFrame, month_fact: DataFrame, horizon:
     offset = month_index("churn_date") - month_index("calendar_month")
     rows = (month_fact.where(F.col("monthly_logins").isNotNull())
             .select("customer_id", "calendar_month", "monthly_logins")
-            .join(never_broadcast(churned), "customer_id", "inner")
+            .join(looked_up(churned), "customer_id", "inner")
             .withColumn("months_before_churn", offset)
             .where(F.col("months_before_churn").between(0, horizon)))
     in_base = F.col("months_before_churn").between(*base)
@@ -119,7 +119,7 @@ def _cohort_retention(dimension: DataFrame, month_fact: DataFrame, cohort: Colum
     ages = (month_fact.where(F.col("months_since_signup") <= max_age)
             .groupBy("customer_id", "months_since_signup")
             .agg(F.max("is_active").alias("_active")))
-    cells = (ages.join(never_broadcast(cust), "customer_id", "inner")
+    cells = (ages.join(looked_up(cust), "customer_id", "inner")
              .groupBy(cohort_name, "months_since_signup")
              .agg(F.count_if(F.col("_active")).alias("active_customers")))
     return (cells.join(sizes, cohort_name, "inner")

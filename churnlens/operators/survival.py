@@ -31,11 +31,15 @@ def months_at_risk(scored: DataFrame, first_age: int = 3, until: dt.date = dt.da
     ``scored`` carries the flag for a month's last row (``score_usage(..., keep_last_flag=True)``).
     ``event`` tells whether the customer cancelled in the following month.
     """
+    return _followed_months(scored, first_age, until).dropna(subset=list(COVARIATES))
+
+
+def _followed_months(scored: DataFrame, first_age: int = 3, until: dt.date = dt.date(2025, 5, 1)) -> DataFrame:
+    """``months_at_risk`` with the months in which a covariate is not known."""
     ahead = month_diff(F.col("usage_month"), F.col("churn_date"))
     return scored.where(
         F.col(LAST_OF_MONTH) & (F.col("months_since_signup") >= first_age) & (F.col("usage_month") <= F.lit(until))
         & (F.col("churn_date").isNull() | (ahead > 0))
-        & F.col("health_score").isNotNull() & F.col("logins_slope_3m").isNotNull()
     ).select("usage_month", F.col("months_since_signup").alias("age"), F.coalesce(ahead == 1, F.lit(False)).alias("event"),
              "health_score", (F.col("logins_slope_3m") / F.col("baseline_logins")).alias("relative_slope"))
 
@@ -131,7 +135,8 @@ def churn_hazard_model(scored: DataFrame, fit_until: dt.date = dt.date(2024, 12,
     A Cox model with usage that changes over time is fitted on months up to ``fit_until``; later months test how
     well it ranks customers. All figures are NULL where the likelihood has no single finite maximum.
     """
-    rows = stored(months_at_risk(scored), "months-at-risk")
+    # Dropped after storing: Spark would compute the covariates twice, in code too long for the JVM to compile.
+    rows = stored(_followed_months(scored), "months-at-risk").dropna(subset=list(COVARIATES))
     fitted = fit_hazard(rows.where(F.col("usage_month") <= F.lit(fit_until)))
     out = [(n, None, None, None) for n in COVARIATES]
     if fitted:
