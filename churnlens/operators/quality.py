@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import DATE_FORMATS, DEFAULT, EVENT_TYPES, Settings
 from churnlens.functions import first_of_month, month_index, parse_mixed_date, strip_blank
 from churnlens.functions.dates import format_matches
-from churnlens.operators.skew import never_broadcast, skew_safe_join
+from churnlens.operators.skew import looked_up, never_broadcast, orphan_hot_keys, skew_safe_join
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -114,8 +114,12 @@ def check_event_customer_exists(staged: DataFrame, customers_clean: DataFrame) -
 
 def check_fact_customer_exists(month_fact: DataFrame, event_fact: DataFrame,
                                dimension: DataFrame) -> DataFrame:
-    """Fact rows whose customer is missing from the customer dimension."""
-    m = check_relationship(month_fact, dimension, "customer_id").select(
+    """Fact rows whose customer is missing from the customer dimension.
+
+    A customer has few rows in the month fact, which is dealt by customer already: it is joined as it is.
+    """
+    known = looked_up(dimension.select("customer_id").distinct())
+    m = month_fact.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti").select(
         F.lit("customer_month_fact.customer_id").alias("check"),
         F.col("customer_month_key").alias("record_key"), "customer_id")
     e = check_relationship(event_fact, dimension, "customer_id").select(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from churnlens.operators import models
-from churnlens.plans import jobs
+from churnlens.plans import incremental, jobs
 from churnlens.plans.model import Model
 from churnlens.session import RECOMMENDED_CONF
 
@@ -66,6 +66,28 @@ def test_model_features_never_broadcast_customers(spark, small_folder):
     assert broadcast_customer_joins(models.health_components(m.customer_month_usage, users)) == []
 
 
+def test_each_window_function_of_the_score_is_computed_once(spark, small_folder):
+    plan = jobs.customer_month_usage(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 1 and windows[0].count("lag(") == 4 and windows[0].count("avg(") == 2
+
+
+@pytest.mark.parametrize("name", ["customer_month_usage", "quarterly_cohort_retention", "retention_by_channel",
+                                  "check_fact_customer_exists", "quarantine_usage_rows"])
+def test_usage_is_not_sorted_to_find_its_customers(spark, small_folder, name, monkeypatch):
+    """Customers are looked up in a hash table, so usage rows are sorted for windows only."""
+    plans = []
+    monkeypatch.setattr(incremental, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    plans.append(getattr(jobs, name)(spark, small_folder))
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+
+
+def test_fact_check_computes_the_month_fact_once(spark, small_folder):
+    plan = jobs.check_fact_customer_exists(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Window \[[^\n]*lag\(", plan)) <= 2      # the fact itself and the dimension's recency
+
+
 def test_unknown_usage_is_found_without_broadcasting_customers(spark, small_folder):
     plan = jobs.check_usage_customer_exists(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
