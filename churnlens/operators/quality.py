@@ -363,16 +363,15 @@ def split_usage(usage: DataFrame, customers_clean: DataFrame) -> DataFrame:
                "loaded_at"]
     known = customers_clean.select("customer_id").distinct()
     # Set aside first: the placeholder id has a large share of all rows in few months.
-    unknown = skew_safe_join(usage.select(*columns), known, "customer_id", "left_anti") \
-        .withColumn("reason", F.lit("unknown_customer"))
-    rest = skew_safe_join(usage.select(*columns), known, "customer_id", "left_semi")
-    pairs = (rest.groupBy("customer_id", "usage_month").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 1).select("customer_id", "usage_month",
-                                            F.lit(True).alias("_repeated")))
-    reason = (F.when(F.col("_repeated").isNotNull(), F.lit("repeated_month"))
+    placeholders = F.broadcast(orphan_hot_keys(rows, known, "customer_id"))
+    aside = rows.join(placeholders, "customer_id", "left_semi").withColumn("reason", F.lit("unknown_customer"))
+    rest = rows.join(placeholders, "customer_id", "left_anti") \
+        .join(looked_up(known.withColumn("_known", F.lit(True))), "customer_id", "left") \
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "usage_month")))
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
+              .when(F.col("usage_month").isNotNull() & (F.col("_n") > 1), F.lit("repeated_month"))
               .when(F.col("active_users").isNull(), F.lit("null_active_users")))
-    return unknown.unionByName(rest.join(never_broadcast(pairs), ["customer_id", "usage_month"], "left")
-                               .select(*columns, reason.alias("reason")))
+    return aside.unionByName(rest.select(*columns, reason.alias("reason")))
 
 
 def split_events(deduped: DataFrame, customers_clean: DataFrame) -> DataFrame:
