@@ -198,9 +198,16 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
     plans = tuple(p[0] for p in settings.plans)
 
     def unique(df: DataFrame, col: str) -> DataFrame:
-        return (df.where(F.col(col).isNotNull()).groupBy(col)
+        # Only counted, so 128 bits stand for a key that may be a long text.
+        digest = [F.xxhash64(F.lit(seed), col).alias(f"_{seed}") for seed in (1, 2)]
+        return (df.where(F.col(col).isNotNull()).groupBy(*digest)
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
 
+    def orphans(df: DataFrame, parent: DataFrame) -> DataFrame:
+        # Counted by customer first, which combines before the shuffle however many rows a customer has.
+        rows = df.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+        return rows.join(never_broadcast(parent.select("customer_id").distinct()), "customer_id", "left_anti")
+
     def accepted(df: DataFrame, col: str, values: tuple[str, ...]) -> DataFrame:
         return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values)).select(col) \
             .distinct()
@@ -211,17 +218,17 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
          accepted(customers_clean, "initial_plan", plans)),
         ("stage_subscription_events.event_id.unique", "error", unique(staged, "event_id")),
         ("stage_subscription_events.customer_id.relationships", "error",
-         check_relationship(staged, customers_clean, "customer_id")),
+         orphans(staged, customers_clean)),
         ("stage_subscription_events.event_type.accepted_values", "error",
          accepted(staged, "event_type", EVENT_TYPES)),
         ("customer_dimension.customer_id.unique", "error", unique(dimension, "customer_id")),
         ("customer_month_fact.customer_month_key.unique", "error",
          unique(month_fact, "customer_month_key")),
         ("customer_month_fact.customer_id.relationships", "error",
-         check_relationship(month_fact, dimension, "customer_id")),
+         orphans(month_fact, dimension)),
         ("subscription_event_fact.event_id.unique", "error", unique(event_fact, "event_id")),
         ("subscription_event_fact.customer_id.relationships", "error",
-         check_relationship(event_fact, dimension, "customer_id")),
+         orphans(event_fact, dimension)),
         ("events_before_signup", "warn", check_events_before_signup(staged, customers_clean)),
     ]
     required = {
@@ -238,7 +245,10 @@ def run_data_tests(customers_clean: DataFrame, staged: DataFrame, usage_clean: D
             F.concat(F.lit(f"{table}."), "column", F.lit(".not_null")).alias("test_name"),
             F.lit("error").alias("severity"), "failures")
 
-    counts = [df.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+    def failures(name: str) -> Column:
+        return F.coalesce(F.sum("_n"), F.lit(0)) if name.endswith(".relationships") else F.count(F.lit(1))
+
+    counts = [df.agg(failures(name).cast("long").alias("failures"))
               .select(F.lit(name).alias("test_name"), F.lit(sev).alias("severity"), "failures")
               for name, sev, df in tests]
     counts += [missing(table, *what) for table, what in required.items()]
@@ -361,6 +371,7 @@ def split_usage(usage: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """
     columns = ["customer_id", "usage_month", "monthly_logins", "active_users", "support_tickets",
                "loaded_at"]
+    rows = usage.select(*columns)
     known = customers_clean.select("customer_id").distinct()
     # Set aside first: the placeholder id has a large share of all rows in few months.
     placeholders = F.broadcast(orphan_hot_keys(rows, known, "customer_id"))

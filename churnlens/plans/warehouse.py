@@ -1,7 +1,7 @@
 """Full warehouse build, the data tests after it, and answering the dashboard from stored marts.
 
-The build writes each mart once. The two layers every mart reads (the customer lifecycle and the
-scored monthly usage) are stored first, so the five consumers read them instead of computing them
+The build writes each mart once. The layers that several marts read (staged events, the customer lifecycle and the
+scored monthly usage) are stored first, so their consumers read them instead of computing them
 again, and a lost executor re-reads files instead of replaying the whole lineage. Cohort retention is computed from the marts as written.
 """
 
@@ -29,16 +29,21 @@ class DataTestFailure(RuntimeError):
         self.failed = failed
 
 
+def _by_customer(fact: DataFrame) -> DataFrame:
+    """A stored fact dealt by customer, which serves both its distinct ages and its join with the customers."""
+    return fact.repartition("customer_id")
+
+
 def build_marts(model: Model, root: str) -> dict[str, str]:
     """Compute and write the six marts under ``root``; return the published table paths."""
     spark = model.spark
-    model.store("lifecycle", "scored_with_flag")
+    model.store("staged_events", "lifecycle", "scored_with_flag")
     first = model.marts()
     del first["monthly_cohort_retention"]
     version = new_version()
     paths = write_marts(spark, first, root, version=version, publish_now=False)
     retention = marts.monthly_cohort_retention(spark.read.parquet(paths["customer_dimension"]),
-                                               spark.read.parquet(paths["customer_month_fact"]))
+                                               _by_customer(spark.read.parquet(paths["customer_month_fact"])))
     paths.update(write_marts(spark, {"monthly_cohort_retention": retention}, root,
                              version=version, publish_now=False))
     publish(spark, root, version, paths)
@@ -91,7 +96,7 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
                 .select(F.lit(question).alias("question"), "item", "metric", "value"))
 
     pre = analyses.pre_churn_login_index(dim, fact)
-    ret = analyses.quarterly_cohort_retention(dim, fact)
+    ret = analyses.quarterly_cohort_retention(dim, _by_customer(fact))
     bridge = analyses.mrr_bridge(analyses.mrr_movements(
         analyses.mrr_contributions(dim, event_fact)))
     risk = analyses.churn_risk_list(dim)

@@ -94,7 +94,8 @@ def write_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str,
         if name not in marts:
             continue
         path = os.path.join(root, f"v={version}", name)
-        writer = marts[name].write.mode("overwrite")
+        # Hex keys fill much of a mart; Spark's default codec leaves them at twice their size.
+        writer = marts[name].write.mode("overwrite").option("compression", "zstd")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(path)

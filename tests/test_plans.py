@@ -7,7 +7,7 @@ import pytest
 from churnlens.operators import models
 from churnlens.plans import incremental, jobs
 from churnlens.plans.model import Model
-from churnlens.session import RECOMMENDED_CONF
+from churnlens.session import RECOMMENDED_CONF, stored
 
 CORE = ["customer_lifecycle", "customer_month_usage", "customer_dimension",
         "customer_month_fact", "subscription_event_fact", "monthly_cohort_retention",
