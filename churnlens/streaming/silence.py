@@ -1,59 +1,41 @@
 """Alerts on accounts that have gone silent, raised while usage streams in.
 
-An account is silent because nothing arrives, so no row of its own can raise the alert. Each customer's state
-holds the last month with logins and a timer. The clock is the latest month received from any
-customer: Spark's watermark, so another customer's rows can set the timer off.
+An account is silent because nothing arrives, so no row of its own can raise the alert. The clock is the latest
+month received from any customer. After each micro-batch, every account's last month with logins is compared with
+it, so another customer's rows can raise an alert, and late logins withdraw one however late they are.
 
-Spark drops rows that are older than the watermark, but usage may arrive many months late and then
-withdraws an alert. So the watermark, and every timer with it, runs ``LATENESS_DAYS`` behind the clock.
+What is kept of an account is one row. A batch is first reduced to one row for each of its customers, which combines
+before the shuffle, and merged with the accounts as the batch before left them. Two folders are written in turn, and
+the changes of alerts go to a folder named by the batch, so a batch that is run again gives the same tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import cleaning
+from churnlens.operators.skew import looked_up
+from churnlens.session import stored
 from churnlens.sources.feeds import read_feed
-from churnlens.streaming.jobs import path_exists, read_feed_stream, run_to_end, subscription_lifecycle
+from churnlens.streaming.jobs import _hadoop_list, read_feed_stream, run_to_end, subscription_lifecycle
 
-LATENESS_DAYS = 7300
-DAY_MS = 86_400_000
+# ``alerted_month`` is the last month with logins for which the account's alert stands, NULL without an alert.
+ACCOUNTS = "customer_id string, last_active_month date, last_month date, alerted_month date"
 
-ALERTS = "customer_id string, change long, last_active_month date, is_silent boolean"
-STATE = "last_active int, is_silent boolean, changes long"        # months are counted from year 0
 
+def _last_months(usage_clean: DataFrame) -> DataFrame:
+    """The last month with logins and the last month at all of each customer id."""
+    return usage_clean.groupBy("customer_id").agg(
+        F.max(F.when(F.col("monthly_logins") > 0, F.col("usage_month"))).alias("last_active_month"),
+        F.max("usage_month").alias("last_month"))
 
-def month_start(month: int) -> dt.date:
-    return dt.date(month // 12, month % 12 + 1, 1)
 
-
-def watch_account(silent_months: int):
-    """What to do when a customer's rows arrive or its timer goes off: returns changes of its alert."""
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, was_silent, changes = state.get if state.exists else (-1, False, 0)
-        newest = max([last, *[int(b["active"].max()) for b in batches if len(b)]])      # a timer brings no rows
-        if newest < 0:
-            return
-        due = (month_start(newest + silent_months) - dt.date(1970, 1, 1)).days - LATENESS_DAYS
-        # The watermark is that of the batches before this one; timers make up for what this one adds.
-        silent = due * DAY_MS <= state.getCurrentWatermarkMs()
-        changed = silent != was_silent or (silent and newest != last)
-        state.update((newest, silent, changes + changed))
-        if not silent:
-            state.setTimeoutTimestamp(due * DAY_MS - 1)      # goes off once the watermark is past it
-        if changed:
-            yield pd.DataFrame({"customer_id": [key[0]], "change": [changes + 1],
-                                "last_active_month": [month_start(newest)], "is_silent": [silent]})
-
-    return watch
+def _is_due(clock: Column, silent_months: int) -> Column:
+    return F.add_months("last_active_month", silent_months) <= clock
 
 
 def silent_account_stream(spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULT,
@@ -64,22 +46,42 @@ def silent_account_stream(spark: SparkSession, folder: str, root: str, settings:
     holds every change of an alert: raised, moved to a later month, or withdrawn because late logins arrived.
     Returns the alerts that stand. Usage of ids without a customer record neither moves the clock nor raises alerts.
     """
-    customers = cleaning.clean_customers(read_feed(spark, os.path.join(folder, "customers.parquet"), "customers"))
-    usage = cleaning.clean_usage(read_feed_stream(spark, folder, "usage_events", max_files_per_trigger))
-    month = F.col("usage_month")
-    active = F.when(F.col("monthly_logins") > 0, F.year(month) * 12 + F.month(month) - 1).otherwise(-1)
-    seen = (usage.join(customers.select("customer_id"), "customer_id", "left_semi")
-            .select("customer_id", active.alias("active"),
-                    F.timestamp_seconds(F.unix_date(month).cast("long") * 86_400).alias("clock"))
-            .withWatermark("clock", f"{LATENESS_DAYS} days"))
-    changes = seen.groupBy("customer_id").applyInPandasWithState(
-        watch_account(silent_months), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out = os.path.join(root, "alert_changes")
-    run_to_end(changes.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start(out))
-    found = spark.read.schema(ALERTS).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], ALERTS)
+    changes = os.path.join(root, "alert_changes")
+
+    def accounts_after(batch_id: int) -> str:
+        return os.path.join(root, "accounts", f"turn-{batch_id % 2}")
+
+    def known(session: SparkSession) -> DataFrame:
+        path = os.path.join(folder, "customers.parquet")
+        return looked_up(read_feed(session, path, "customers").select("customer_id").distinct())
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = _last_months(cleaning.clean_usage(batch)).withColumn("alerted_month", F.lit(None).cast("date"))
+        if batch_id:
+            rows = rows.unionByName(session.read.schema(ACCOUNTS).parquet(accounts_after(batch_id - 1)))
+        merged = rows.groupBy("customer_id").agg(
+            *[F.max(c).alias(c) for c in ("last_active_month", "last_month", "alerted_month")])
+        seen = stored(merged.join(known(session).withColumn("is_known", F.lit(True)), "customer_id", "left"), "accounts")
+        clock = F.lit(seen.where("is_known").agg(F.max("last_month")).first()[0]).cast("date")
+        alert = F.when(F.col("is_known") & _is_due(clock, silent_months), F.col("last_active_month"))
+        now = seen.withColumn("_now", alert)
+        now.select("customer_id", "last_active_month", "last_month", F.col("_now").alias("alerted_month")) \
+            .write.mode("overwrite").parquet(accounts_after(batch_id))
+        now.where(~F.col("_now").eqNullSafe(F.col("alerted_month"))).select(
+            "customer_id", F.lit(batch_id).cast("long").alias("change"), "last_active_month",
+            F.col("_now").isNotNull().alias("is_silent")) \
+            .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+
+    src = read_feed_stream(spark, folder, "usage_events", max_files_per_trigger)
+    run_to_end(src.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "_checkpoint"))
+               .trigger(availableNow=True).start())
+    batches = [int(name.split("=")[1]) for name in _hadoop_list(spark, changes) if name.startswith("batch=")]
+    accounts = (spark.read.schema(ACCOUNTS).parquet(accounts_after(max(batches))) if batches
+                else spark.createDataFrame([], ACCOUNTS))
+    # Customers may have changed since the last batch, with or without new usage.
+    clock = accounts.join(known(spark), "customer_id", "left_semi").agg(F.max("last_month")).scalar()
     subscribed = subscription_lifecycle(spark, folder, settings).where(~F.col("is_churned")).select("customer_id")
-    standing = found.groupBy("customer_id").agg(F.max_by(F.struct("last_active_month", "is_silent"), "change").alias("now"))
-    return (standing.where("now.is_silent").join(subscribed, "customer_id", "left_semi")
-            .select("customer_id", "now.last_active_month",
-                    F.add_months("now.last_active_month", silent_months).alias("alert_month")))
+    return (accounts.where(_is_due(clock, silent_months)).join(looked_up(subscribed), "customer_id", "left_semi")
+            .select("customer_id", "last_active_month",
+                    F.add_months("last_active_month", silent_months).alias("alert_month")))

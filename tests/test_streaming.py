@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.plans import jobs
+from churnlens.session import stored
 from churnlens.sources.feeds import SCHEMAS
 from churnlens.streaming import silence
 from churnlens.streaming import jobs as streams
@@ -133,6 +134,17 @@ def test_silence_alerts_are_raised_by_others_and_withdrawn(spark):
     assert [r.is_silent for r in changes.orderBy("change").collect()] == [True, False, True]
 
 
+def test_silence_is_found_without_python_for_each_customer(spark, monkeypatch):
+    """All that runs per customer stays inside Spark, and a customer record that comes later counts too."""
+    folder = feeds_folder(spark, [customer("A")], usage=[usage_row("A", "2024-02", 5), usage_row("B", "2024-06", 5)])
+    root, plans = tempfile.mkdtemp(prefix="silence-"), []
+    monkeypatch.setattr(silence, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    assert silence.silent_account_stream(spark, folder, root).count() == 0
+    add_rows(spark, folder, "customers", [customer("B")])
+    assert [r.customer_id for r in silence.silent_account_stream(spark, folder, root).collect()] == ["A"]
+    assert plans and "Pandas" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_usage_gives_empty_tables(spark):
     folder = feeds_folder(spark, [customer("A")], [cancelled("A")])
     out = streams.score_usage_stream(spark, folder, tempfile.mkdtemp(prefix="empty-"), with_alerts=True)
