@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from churnlens.operators import models
+from churnlens.operators import models, skew
 from churnlens.plans import incremental, jobs
 from churnlens.plans.model import Model
 from churnlens.session import RECOMMENDED_CONF, stored
+from churnlens.testing import compare_frames
 
 CORE = ["customer_lifecycle", "customer_month_usage", "customer_dimension",
         "customer_month_fact", "subscription_event_fact", "monthly_cohort_retention",
@@ -97,3 +98,13 @@ def test_segments_compute_the_usage_once(spark, small_folder):
     """Scaling, clustering and the result read stored trajectories."""
     plan = jobs.usage_segment_clusters(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and "Join" not in plan and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["customer_month_fact", "quarterly_cohort_retention"])
+def test_large_usage_is_dealt_to_more_tasks(spark, small_folder, name, monkeypatch):
+    """What a task holds then doesn't grow with the feed; the rows are the same."""
+    want = getattr(jobs, name)(spark, small_folder).toPandas()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    got = getattr(jobs, name)(spark, small_folder)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert compare_frames(got.toPandas(), want) is None
