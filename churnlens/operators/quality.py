@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.config import DATE_FORMATS, DEFAULT, EVENT_TYPES, Settings
 from churnlens.functions import first_of_month, month_index, parse_mixed_date, strip_blank
 from churnlens.functions.dates import format_matches
-from churnlens.operators.skew import looked_up, never_broadcast, orphan_hot_keys, skew_safe_join
+from churnlens.operators.skew import dealt, looked_up, never_broadcast, orphan_hot_keys, skew_safe_join
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -143,8 +143,12 @@ def check_usage_customer_exists(usage_clean: DataFrame, customers_clean: DataFra
 
 
 def check_usage_month_unique(usage_clean: DataFrame) -> DataFrame:
-    """Customer-months with more than one usage row (error level)."""
-    return (usage_clean.groupBy("customer_id", "usage_month")
+    """Customer-months with more than one usage row (error level).
+
+    Nearly every row is a customer-month of its own, so a large feed is dealt out before it is grouped.
+    """
+    months = usage_clean.select("customer_id", "usage_month")
+    return (dealt(months, usage_clean.count(), *months.columns).groupBy(*months.columns)
             .agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
             .where(F.col("n_rows") > 1))
 
