@@ -15,6 +15,7 @@ folder, so a restarted query resumes where it stopped without losing or repeatin
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.config import DEFAULT, Settings
 from churnlens.operators import analyses, cleaning, lifecycle, marts, usage
+from churnlens.operators.skew import ROWS_PER_TASK, looked_up
 from churnlens.session import stored
 from churnlens.sources.feeds import SCHEMAS, read_feed
 from churnlens.sources.marts import _hadoop_fs, _read_text, _write_text
@@ -54,6 +56,13 @@ def _bucket(col: str = "customer_id") -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(BUCKETS))
 
 
+def _by_bucket(df: DataFrame, n_rows: int) -> DataFrame:
+    """A bucketed table dealt so that each task writes one file of one bucket, with about ``ROWS_PER_TASK`` rows at most."""
+    parts = math.ceil(n_rows / ROWS_PER_TASK / BUCKETS) or 1
+    part = F.col(BUCKET) * parts + F.pmod(F.hash("customer_id"), F.lit(parts))
+    return df.repartitionById(BUCKETS * parts, part.cast("int"))
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
@@ -145,13 +154,12 @@ def alerts_from_scores(scored: DataFrame, lifecycle_df: DataFrame,
                        below: float = 60.0) -> DataFrame:
     """First month a subscribed customer's health falls below ``below``, with that month's
     lowest score."""
-    low = scored.where(F.col("health_score") < below).join(
-        lifecycle_df.where(~F.col("is_churned")).select("customer_id"), "customer_id", "left_semi")
-    first = low.groupBy("customer_id").agg(F.min("usage_month").alias("first_alert_month"))
-    return (low.join(first, "customer_id")
-            .where(F.col("usage_month") == F.col("first_alert_month"))
-            .groupBy("customer_id", "first_alert_month")
-            .agg(F.min("health_score").alias("alert_score")))
+    low = scored.where((F.col("health_score") < below) & F.col("usage_month").isNotNull())
+    first = low.groupBy("customer_id").agg(F.min(F.struct("usage_month", "health_score")).alias("_first"))
+    subscribed = lifecycle_df.where(~F.col("is_churned")).select("customer_id")
+    return first.join(looked_up(subscribed), "customer_id", "left_semi").select(
+        "customer_id", F.col("_first.usage_month").alias("first_alert_month"),
+        F.col("_first.health_score").alias("alert_score"))
 
 
 def subscription_lifecycle(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -209,17 +217,20 @@ def score_usage_stream(spark: SparkSession, folder: str, root: str,
         return usage.score_usage(usage.align_usage(cleaning.clean_usage(history), lc), settings)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, batch_id, landed)
+        # Scores don't depend on the time of loading, which would fill half of what is landed.
+        _land(batch.drop("loaded_at"), batch_id, landed)
         score(_touched_buckets(spark, landed, batch_id))
 
     def score(buckets: list[int]) -> None:
         if not buckets or not path_exists(spark, landed):
             return
-        scored = stored(scored_rows(_landed_rows(spark, landed, buckets)), "scored")
-        _overwrite_buckets(_with_sentinels(scored, buckets), scored_path)
+        history = _landed_rows(spark, landed, buckets)
+        n_rows = history.count()
+        _overwrite_buckets(_by_bucket(_with_sentinels(scored_rows(history), buckets), n_rows), scored_path)
         if with_alerts:
-            alerts = alerts_from_scores(scored, lc)
-            _overwrite_buckets(_with_sentinels(alerts, buckets), alerts_path)
+            scored = _live(spark.read.parquet(scored_path).where(F.col(BUCKET).isin(buckets)))
+            alerts = _with_sentinels(alerts_from_scores(scored, lc), buckets)
+            _overwrite_buckets(_by_bucket(alerts, 0), alerts_path)
 
     def start() -> StreamingQuery:
         src = read_feed_stream(spark, folder, "usage_events", max_files_per_trigger)

@@ -65,6 +65,21 @@ def test_usage_scoring_stream_revises_history(spark, small_folder):
     assert again["customer_month_usage"].count() == want.count()
 
 
+def test_streamed_scores_are_written_once_by_bucket(spark, monkeypatch):
+    """Tasks that hold few rows of one bucket write them; nothing is stored first and sorted again."""
+    months = [usage_row(c, f"2024-0{m}", 9 - m) for c in "ABC" for m in range(1, 9)]
+    folder, root = feeds_folder(spark, [customer(c) for c in "ABC"], usage=months), tempfile.mkdtemp(prefix="scoring-")
+    kept = []
+    monkeypatch.setattr(streams, "stored", lambda df, name: kept.append(df.columns) or stored(df, name))
+    monkeypatch.setattr(streams, "ROWS_PER_TASK", 0.1)
+    out = streams.score_usage_stream(spark, folder, root, with_alerts=True)
+    assert out["customer_month_usage"].count() == 24 and out["risk_alerts"].count() == 3
+    assert kept and not any("health_score" in columns for columns in kept)
+    low = out["customer_month_usage"].where("health_score < 60").select("customer_id", "usage_month", "health_score").collect()
+    want = {c: min((r.usage_month, r.health_score) for r in low if r.customer_id == c) for c in "ABC"}
+    assert {r.customer_id: (r.first_alert_month, r.alert_score) for r in out["risk_alerts"].collect()} == want
+
+
 def test_mrr_stream_matches_batch(spark, small_folder):
     folder = landing_folder(spark, small_folder, "subscription_events", 4, [3, 1, 0, 2])
     root = tempfile.mkdtemp(prefix="mrr-")
