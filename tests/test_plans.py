@@ -101,7 +101,8 @@ def test_segments_compute_the_usage_once(spark, small_folder):
 
 
 @pytest.mark.parametrize("name", ["customer_month_fact", "quarterly_cohort_retention",
-                                  "check_usage_month_unique", "check_unique_keys", "retention_by_channel"])
+                                  "check_usage_month_unique", "check_unique_keys", "retention_by_channel",
+                                  "retention_matrix"])
 def test_large_usage_is_dealt_to_more_tasks(spark, small_folder, name, monkeypatch):
     """What a task holds then doesn't grow with the feed; the rows are the same."""
     want = getattr(jobs, name)(spark, small_folder).toPandas()
